@@ -7,10 +7,10 @@ difference between ``7``, ``"7"`` and ``7.5``, on which validation depends.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.text import WHITE_SPACE
+from starmill.functions.text import text_map
 from starmill.functions.times import epoch_time, parse_time
 
-_WHOLE_NUMBER = rf"\A[{WHITE_SPACE}]*([+-]?[0-9]+)(?:\.0+)?[{WHITE_SPACE}]*\z"
+_WHOLE_NUMBER = r"\A\p{IsWhite_Space}*([+-]?[0-9]+)(?:\.0+)?\p{IsWhite_Space}*\z"
 
 # JSON types by the start of the SQL type of a variant. Every other SQL type is a number.
 _JSON_TYPES = {
@@ -22,12 +22,11 @@ _JSON_TYPES = {
 }
 
 
-def with_json(rows: DataFrame, text: Column, **views: str) -> DataFrame:
-    """Parse ``text`` once, and add the flag ``is_json`` and one column per view.
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Parse ``text`` once into the column ``document``, which is null unless it is valid JSON.
 
-    A view is the document cast to an SQL type, such as ``array<variant>``. It is null if the text
-    is not JSON or the document has another shape. Of repeated members the last counts; Spark
-    offers that only as a session setting, which this function turns on.
+    ``part`` reads from a document. Of repeated members the last counts; Spark offers that only as
+    a session setting, which this function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
@@ -35,14 +34,15 @@ def with_json(rows: DataFrame, text: Column, **views: str) -> DataFrame:
     # [text, marker] instead proves that the text was one value and nothing more.
     marker = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]"))
-    ends_at_marker = F.try_variant_get("_wrapped", "$[1]", "bigint").eqNullSafe(marker)
-    is_json = ends_at_marker & F.try_variant_get("_wrapped", "$[2]", "variant").isNull()
-    columns = {
-        name: F.when(is_json, F.try_variant_get("_wrapped", "$[0]", sql_type))
-        for name, sql_type in views.items()
-    }
+    ends_at_marker = F.try_variant_get("_wrapped", "$[1]", "bigint") == marker
     parsed = rows.withColumn("_wrapped", F.try_parse_json(wrapped))
-    return computed_once(parsed, is_json=is_json, **columns).drop("_wrapped")
+    document = F.when(ends_at_marker, F.col("_wrapped"))
+    return computed_once(parsed, document=document).drop("_wrapped")
+
+
+def part(sql_type: str, member: str | None = None) -> Column:
+    """The ``document``, or one top-level member, as an SQL type; null if it has another shape."""
+    return F.try_variant_get("document", f"$[0].{member}" if member else "$[0]", sql_type)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -55,11 +55,10 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(row)))
 
 
-def json_type(value: Column) -> Column:
+def type_name(value: Column) -> Column:
     """The name of a variant's JSON type; null for an absent value."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return F.when(value.isNotNull(), F.coalesce(names[sql_type], F.lit("number")))
+    return F.when(value.isNotNull(), F.coalesce(text_map(_JSON_TYPES)[sql_type], F.lit("number")))
 
 
 def is_missing(value: Column) -> Column:

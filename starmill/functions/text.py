@@ -26,6 +26,12 @@ def fold_case(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A constant map from text to text."""
+    keys_and_values = (F.lit(text) for entry in entries.items() for text in entry)
+    return F.create_map(*keys_and_values).cast("map<string, string>")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; empty if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.sizing import fits_broadcast
 from starmill.session import shuffle_partitions
 from starmill.sources.files import materialize
 
@@ -48,18 +49,13 @@ def lookup(
     return _join(spread.drop("_salts"), copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
     most_salts = 8 * shuffle_partitions(rows.sparkSession)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
     counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
     hottest = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"))
-    return materialize(hottest.limit(MAX_HOT_KEYS).select("_key_hash", salts.alias("_salts")), "hot")
+    bounded = hottest.limit(MAX_HOT_KEYS).select("_key_hash", salts.alias("_salts"))
+    return materialize(bounded, "hot-keys")
 
 
 def _join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:

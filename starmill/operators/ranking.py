@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import descending
 from starmill.operators.joins import lookup
-from starmill.operators.windows import SlicedWindow, sum_before
+from starmill.operators.windows import SLICE, SlicedWindow, sum_before
 from starmill.sources.files import materialize
 
 
@@ -45,7 +45,7 @@ def top_ranked(
 def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows, with their ``place`` from 1 by bigint expressions that leave no ties."""
     counted = SlicedWindow(rows, [], order).scan(rows, place=sum_before(F.lit(1)))
-    return counted.withColumn("place", F.col("place") + 1)
+    return counted.withColumn("place", F.col("place") + 1).drop(SLICE)
 
 
 def leaderboard(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:

@@ -7,6 +7,7 @@ work: any cuts give the same result, and a recomputed task uses the same ones.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from starmill.session import shuffle_partitions
 
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 20_000
+
+# The column that numbers a cut group's slices. It is null in all other groups.
+SLICE = "_slice"
 
 # Bounds the sample, the cut points in the plan, and the broadcast summary (two rows per cut).
 MAX_SLICES = 8192
@@ -65,8 +69,8 @@ def following(value: Column) -> Scan:
 class SlicedWindow:
     """Like ``Window.partitionBy(*group).orderBy(*order)``, cut to suit the rows in ``like``.
 
-    ``order`` is a list of bigint expressions, ascending with nulls first, that has no ties within
-    a group. Without ``group`` all rows form one group.
+    ``order`` is a list of bigint expressions, ascending with nulls first. Rows that tie in it share
+    a slice, so there should be no large ties. Without ``group`` all rows form one group.
     """
 
     def __init__(
@@ -83,29 +87,37 @@ class SlicedWindow:
         self._cuts = self._choose_cuts(like, min_slice_rows)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan to ``rows``."""
+        """Add one column per scan to ``rows``.
+
+        The result may keep the column ``SLICE``, which lets a further scan do without a shuffle.
+        """
         if not self._cuts:
             return rows.withColumns(self._within(self._group, scans))
 
-        sliced = rows.withColumn("_slice", F.when(self._is_cut(), self._slice_number()))
-        scanned = sliced.withColumns(self._within([*self._group, "_slice"], scans))
+        sliced = rows
+        if SLICE not in rows.columns:
+            sliced = rows.withColumn(SLICE, F.when(self._is_cut(), self._slice_number()))
+        scanned = sliced.withColumns(self._within([*self._group, SLICE], scans))
         carried = self._carried(sliced.where(self._is_cut()), scans)
         joined = scanned.join(F.broadcast(carried), self._slice_key() == carried["_key"], "left")
         combined = {
             name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
         }
-        return joined.withColumns(combined).drop("_slice", "_key", "_carried")
+        return joined.withColumns(combined).drop("_key", "_carried")
 
     def _choose_cuts(self, like: DataFrame, min_slice_rows: int) -> list[list[int | None]]:
         total = like.count()
         slices = min(total // min_slice_rows, 8 * shuffle_partitions(like.sparkSession), MAX_SLICES)
-        if slices < 2:
+        if slices < 3:
             return []
         fraction = min(1.0, slices * _SAMPLES_PER_SLICE / total)
         sample = like.select(self._position.alias("position")).sample(fraction, seed=0)
         positions = sample.agg(F.sort_array(F.collect_list("position"))).first()[0]
         stride = max(1, len(positions) // slices)
-        return positions[stride::stride][: slices - 1]
+        cuts = positions[stride::stride][: slices - 1]
+        # A group that only one cut hits is smaller than two slices, and can stay whole.
+        hits = Counter(cut[0] for cut in cuts)
+        return [cut for cut in cuts if hits[cut[0]] > 1]
 
     def _within(self, partition: Sequence[str], scans: dict[str, Scan]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*self._order)
@@ -113,15 +125,17 @@ class SlicedWindow:
 
     def _carried(self, cut_rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """Per slice of a cut group, what each scan takes over from the group's other slices."""
-        summaries = cut_rows.groupBy(*self._group, "_slice").agg(
-            *(scan.summarize(scan.value, self._position).alias(name) for name, scan in scans.items())
+        parts = (scan.summarize(scan.value, self._position) for scan in scans.values())
+        summaries = cut_rows.groupBy(*self._group, SLICE).agg(
+            *(part.alias(name) for name, part in zip(scans, parts))
         )
-        across = Window.partitionBy(*self._group).orderBy("_slice")
+        across = Window.partitionBy(*self._group).orderBy(SLICE)
         values = (scan.over(F.col(name), across).alias(name) for name, scan in scans.items())
-        return summaries.select(self._slice_key().alias("_key"), F.struct(*values).alias("_carried"))
+        carried = F.struct(*values).alias("_carried")
+        return summaries.select(self._slice_key().alias("_key"), carried)
 
     def _slice_key(self) -> Column:
-        return F.struct(*self._group, "_slice")
+        return F.struct(*self._group, SLICE)
 
     def _is_cut(self) -> Column:
         return self._group_hash.isin(sorted({cut[0] for cut in self._cuts}))

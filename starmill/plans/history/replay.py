@@ -93,7 +93,7 @@ def backfill_language_stats(
     columns = ["language", "stargazers_count", "forks_count"]
     spans = gold.language_totals(version_spans(line_up(spark, source), period, columns), *_SPAN)
     totals = _each_day(spans).groupBy("load_date", "language").agg(*gold.combined_totals())
-    stats = gold.published_stats(totals, "load_date")
+    stats = gold.with_means(totals).select("load_date", *gold.STATS_COLUMNS)
 
     path = Warehouse(spark, warehouse).path(DAILY_STATS_FOLDER)
     writer = stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.operators.latest import latest
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.schemas import REPO_FIELDS, UPDATE_ARRIVAL, VALUE_FIELDS
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import read_input, with_origin
 from starmill.sources.table import DELETED
 from starmill.sources.warehouse import Warehouse
 
@@ -19,9 +18,7 @@ def corrections(repos: DataFrame, updates: DataFrame, faulty_runs: DataFrame) ->
     the remaining deliveries or from ``repos``, or ``delete`` for an id that only those runs knew.
     """
     flags = faulty_runs.select("run_id", F.lit(True).alias("is_faulty"))
-    # Only a run's last delivery of an id can matter; keeping that also removes copies.
-    deliveries = latest(updates, ["id", "run_id"], UPDATE_ARRIVAL, updates.columns)
-    flagged = lookup(deliveries, flags, ["run_id"], "left", spread_by=["id"], counted_on=updates)
+    flagged = lookup(with_origin(updates), flags, ["run_id"], "left", spread_by=["origin"])
 
     values, arrival = F.struct(*VALUE_FIELDS), F.struct(*UPDATE_ARRIVAL)
     states = (
@@ -50,7 +47,7 @@ def roll_back_feed(
     table.merge(last_arrivals(updates))
 
     faulty_runs = read_input(spark, source, "sync_runs").where(F.col("feed") == feed)
-    audit = store.table("audit/rollback", ["id"])
+    audit = store.table("audit/rollback")
     audit.replace(corrections(read_input(spark, source, "repos"), updates, faulty_runs))
     applied = audit.read()
     table.merge(applied.select(*REPO_FIELDS, (F.col("action") == "delete").alias(DELETED)))

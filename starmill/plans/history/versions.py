@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from starmill.operators.windows import SlicedWindow, following, max_before, previous, sum_before
 from starmill.schemas import REPO_FIELDS, UPDATE_ARRIVAL, VALUE_FIELDS
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import read_input, with_origin
 from starmill.sources.warehouse import Warehouse
 
 
 def line_up(spark: SparkSession, source: str) -> DataFrame:
     """The updates and the stored rows together. A stored row has no arrival, so it sorts first."""
-    updates = read_input(spark, source, "repo_updates").select(*UPDATE_ARRIVAL, *REPO_FIELDS)
+    updates = with_origin(read_input(spark, source, "repo_updates"))
     return updates.unionByName(read_input(spark, source, "repos"), allowMissingColumns=True)
 
 
 def repo_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store every version that the upsert overwrites, with the period in which it was current.
 
-    A row opens a version if it differs from the one before it. ``valid_from`` is null for the
-    stored row, and ``valid_to`` for the current version.
+    A row opens a version if it differs from the one before it, which a copy never does.
+    ``valid_from`` is null for the stored row, and ``valid_to`` for the current version.
     """
     rows = line_up(spark, source)
     by_arrival = _arrival_window(rows)
     values = F.struct(*VALUE_FIELDS)
-    compared = by_arrival.scan(rows.distinct(), before=previous(values))
+    compared = by_arrival.scan(rows, before=previous(values))
     openers = compared.where(~values.eqNullSafe(F.col("before"))).drop("before")
     versions = by_arrival.scan(
         openers, earlier=sum_before(F.lit(1)), valid_to=following(F.col("fetched_at"))
@@ -35,7 +35,7 @@ def repo_history(spark: SparkSession, source: str, warehouse: str | None = None)
         F.col("fetched_at").alias("valid_from"),
         "valid_to",
     )
-    table = Warehouse(spark, warehouse).table("silver/repo_history", ["id", "version_number"])
+    table = Warehouse(spark, warehouse).table("silver/repo_history")
     table.replace(history)
     return table.read()
 
@@ -45,16 +45,19 @@ def stale_overwrites(spark: SparkSession, source: str) -> DataFrame:
 
     ``is_last`` marks those that a plain upsert would keep.
     """
-    rows = line_up(spark, source).select("id", "updated_at", *UPDATE_ARRIVAL)
+    rows = line_up(spark, source)
     scanned = _arrival_window(rows).scan(
-        rows.distinct(),
+        rows,
         newest_known_at=max_before(F.col("updated_at")),
         next_update=following(F.col("update_id")),
     )
-    return scanned.where(F.col("updated_at") < F.col("newest_known_at")).select(
+    is_last_copy = ~F.col("next_update").eqNullSafe(F.col("update_id"))
+    return scanned.where(is_last_copy & (F.col("updated_at") < F.col("newest_known_at"))).select(
         "update_id", "id", "updated_at", "newest_known_at", F.isnull("next_update").alias("is_last")
     )
 
 
 def _arrival_window(rows: DataFrame) -> SlicedWindow:
-    return SlicedWindow(rows, ["id"], [F.unix_micros("fetched_at"), F.col("update_id")])
+    """Copies of an update follow each other. Their origin lets a cut fall among them."""
+    order = [F.unix_micros("fetched_at"), F.col("update_id"), F.col("origin")]
+    return SlicedWindow(rows, ["id"], order)

@@ -7,8 +7,9 @@ empty. Of several responses to one page the last decides.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.json import as_string, with_json
+from starmill.functions import json
 from starmill.operators.latest import latest
+from starmill.schemas import PAGE_RECORD_KEY
 from starmill.session import shuffle_partitions
 from starmill.sources.inputs import read_input
 from starmill.sources.warehouse import Warehouse
@@ -18,12 +19,10 @@ STATUS_OK = 200
 # Search endpoints serve at most this many pages.
 SEARCH_PAGE_CAP = 10
 
-PAGE_RECORD_KEY = ("run_id", "page", "pos")
-
 _PAGES_PER_BLOCK = 10_000
 
-# Enough digits in a row to be more than a double holds exactly.
-_LONG_NUMBER = r"[0-9.]{17}"
+# A decimal point with eight digits on one side: the number may have more than a double holds.
+_LONG_FRACTION = r"\.(?:\d{8}|(?<=\d{8}\.))"
 
 
 def is_search() -> Column:
@@ -37,14 +36,19 @@ def explode_records(responses: DataFrame) -> DataFrame:
     The other columns of ``responses`` are kept, except for ``status`` and ``body``.
     """
     kept = [name for name in responses.columns if name not in ("status", "body")]
-    pages = _with_records(responses).withColumn("texts", _record_texts(F.col("body")))
-    pairs = F.arrays_zip("records", F.coalesce("texts", F.array()).alias("texts"))
+    pages = _with_body(responses).withColumns(
+        {"objects": _records("struct<full_name: variant>"), "copied": _copied_texts()}
+    )
+    # Copying text is much faster than serialising variants, but it unquotes a bare string.
+    is_intact = F.isnull("copied.error") & F.forall("objects", F.isnotnull)
+    payloads = F.coalesce(
+        F.when(is_intact, F.coalesce("copied.items", "copied.data")),
+        F.transform(_records("variant"), lambda record: F.to_json(record)),
+    )
+    pairs = F.arrays_zip("objects", payloads.alias("payload"))
     records = pages.select(*kept, F.posexplode(pairs).alias("pos", "pair"))
-    value, text = F.col("pair.records"), F.col("pair.texts")
-    members = value.try_cast("struct<full_name: variant>")
-    payload = F.coalesce(F.when(members.isNotNull(), text), F.to_json(value))
-    full_name = as_string(members["full_name"])
-    return records.select(*kept, "pos", full_name.alias("full_name"), payload.alias("payload"))
+    full_name = json.as_string(F.col("pair.objects.full_name")).alias("full_name")
+    return records.select(*kept, "pos", full_name, "pair.payload")
 
 
 def page_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -73,18 +77,13 @@ def run_summary(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def land_page_records(source: str, warehouse: Warehouse) -> DataFrame:
-    """Merge the source's page records into the bronze table, and return them as stored."""
-    pages = read_input(warehouse.spark, source, "api_pages")
-    records = page_records(pages, read_input(warehouse.spark, source, "sync_runs"))
-    return warehouse.table("bronze/page_records", PAGE_RECORD_KEY).merge(records)
-
-
 def extract_page_records(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Unpack the landed pages into the bronze table: one row per record, valid or not."""
-    records = land_page_records(source, Warehouse(spark, warehouse))
+    pages, runs = read_input(spark, source, "api_pages"), read_input(spark, source, "sync_runs")
+    bronze = Warehouse(spark, warehouse).table("bronze/page_records")
+    records = bronze.merge(page_records(pages, runs))
     return records.select(*PAGE_RECORD_KEY, "fetched_at", "full_name", "payload")
 
 
@@ -98,27 +97,28 @@ def extract_run_summary(spark: SparkSession, source: str) -> DataFrame:
     return run_summary(pages, read_input(spark, source, "sync_runs"))
 
 
-def _with_records(responses: DataFrame) -> DataFrame:
-    """Add ``is_json`` and ``records``: the body's array, else its ``items``, else its ``data``."""
-    parsed = with_json(
-        responses,
-        F.when(F.col("status") == STATUS_OK, F.col("body")),
-        listing="array<variant>",
-        envelope="struct<items: variant, data: variant>",
-    )
-    enclosed = F.coalesce("envelope.items", "envelope.data").try_cast("array<variant>")
-    return parsed.withColumn("records", F.coalesce("listing", enclosed)).drop("listing", "envelope")
+def _with_body(responses: DataFrame) -> DataFrame:
+    """Add the ``document`` of each successful response."""
+    return json.with_document(responses, F.when(F.col("status") == STATUS_OK, F.col("body")))
 
 
-def _record_texts(body: Column) -> Column:
-    """The text of each record of a page, or null where only the variants have it right.
+def _records(element_type: str) -> Column:
+    """The document's array, else its ``items`` if it has that member, else its ``data``."""
+    array = f"array<{element_type}>"
+    data = F.when(json.part("variant", "items").isNull(), json.part(array, "data"))
+    return F.coalesce(json.part(array), json.part(array, "items"), data)
 
-    Copying text is several times faster than serialising variants. But it passes fractions through
-    doubles, and it drops the quotes of a bare string, so it is good only for objects.
-    """
-    members = (F.from_json(body, f"{name} array<string>")[name] for name in ("items", "data"))
-    listing = F.when(body.startswith("["), F.from_json(body, "array<string>"))
-    return F.when(~body.rlike(_LONG_NUMBER), F.coalesce(listing, *members))
+
+def _copied_texts() -> Column:
+    """The texts in a body's ``items`` and ``data``; null where copying might round a number."""
+    body = F.col("body")
+    enclosed = F.when(body.startswith("["), F.concat(F.lit('{"items":'), body, F.lit("}")))
+    members = F.from_json(
+        enclosed.otherwise(body),
+        "items array<string>, data array<string>, error string",
+        {"columnNameOfCorruptRecord": "error"},
+    )
+    return F.when(~body.rlike(_LONG_FRACTION), members)
 
 
 def _page_outcomes(pages: DataFrame) -> DataFrame:
@@ -133,9 +133,10 @@ def _page_outcomes(pages: DataFrame) -> DataFrame:
         values = (page, F.lit(None), F.lit("missing"), F.lit(0))
         return F.struct(*(value.alias(name) for name, value in zip(columns, values)))
 
-    count = F.array_size("records")
-    outcome = F.when(count > 0, "read").when(F.col("is_json"), "empty").otherwise("failed")
-    judged = _with_records(pages).withColumns({"outcome": outcome, "record_count": count})
+    # Read as booleans, the records are counted without being copied.
+    counted = _with_body(pages).withColumn("record_count", F.array_size(_records("boolean")))
+    outcome = F.when(F.isnull("document"), "failed").when(F.col("record_count") > 0, "read")
+    judged = counted.withColumn("outcome", outcome.otherwise("empty"))
     next_page = F.try_add("page", F.lit(1))
     entries = F.array(F.struct(*columns), placeholder(F.lit(1)), placeholder(next_page))
     candidates = judged.select("run_id", F.inline(entries)).where(F.col("page") >= 1)

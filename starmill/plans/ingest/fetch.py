@@ -1,26 +1,31 @@
-"""Fetching every feed's pages from the live API into a landing folder."""
+"""Fetching every feed's pages from the live API into the warehouse's landing folder."""
 
 import logging
+from collections.abc import Iterator, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.clock import DEFAULT_AS_OF, utc_date_of
+from starmill.functions.repos import POPULAR_STARS
+from starmill.functions.text import text_map
 from starmill.functions.times import format_time, utc_date
 from starmill.operators.latest import latest
 from starmill.operators.ranking import numbered
 from starmill.plans.ingest.extraction import SEARCH_PAGE_CAP, is_search
 from starmill.plans.ingest.watermarks import with_since
-from starmill.plans.reports.leaders import POPULAR_STARS
 from starmill.schemas import SCHEMAS
 from starmill.sources.api import Api, request_pages
-from starmill.sources.files import materialize, scratch_path
-from starmill.sources.inputs import has_input, input_path, read_input, read_optional_input
+from starmill.sources.files import materialize
+from starmill.sources.inputs import input_path, read_optional_input
 from starmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LANDING_FOLDER = "landing"
+
 # What a search endpoint is asked for.
 SEARCH_PARAMETERS = {"q": f"stars:>{POPULAR_STARS}", "sort": "updated"}
 
@@ -29,73 +34,108 @@ _WAVE_GROWTH = 32
 _WIDEST_WAVE = 32_768
 
 
-def fetch_api_pages(
-    spark: SparkSession,
+class FetchError(Exception):
+    """Some feeds could not be read to their end."""
+
+
+class Fetched(NamedTuple):
+    """The rows that one fetch added to ``api_pages`` and ``sync_runs``."""
+
+    pages: DataFrame
+    runs: DataFrame
+
+
+def fetch_feeds(
     source: str,
-    warehouse: str | None = None,
-    *,
+    warehouse: Warehouse,
     api: Api,
-    landing: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    full_refresh: bool = False,
-) -> DataFrame:
-    """Start a new run for every feed, fetch its pages, and return the landed responses.
+    feeds: Mapping[str, str],
+    as_of: datetime,
+    full_refresh: bool,
+) -> Fetched:
+    """Start a new run for every feed, and land the runs and all responses, failed ones included."""
+    spark, landing = warehouse.spark, warehouse.path(LANDING_FOLDER)
 
-    A feed's endpoint is that of its last run in the source, and its watermark comes from the
-    warehouse. The runs and all responses, failed ones included, are appended to ``sync_runs`` and
-    ``api_pages`` in ``landing``, which is then a source for the ingest.
-    """
-    landing = landing or scratch_path(spark, "landing")
-    last_run = _highest(spark, {source, landing}, "sync_runs", "run_id")
-    last_response = _highest(spark, {source, landing}, "api_pages", "response_id")
+    def landed(table: str) -> DataFrame:
+        return read_optional_input(spark, landing, table)
+
+    def known(table: str) -> DataFrame:
+        return read_optional_input(spark, source, table).union(landed(table))
 
-    state = Warehouse(spark, warehouse).stored_copy(source, "sync_state").read()
-    runs = _next_runs(read_input(spark, source, "sync_runs"), last_run, as_of)
+    last_run = known("sync_runs").agg(F.max("run_id")).first()[0] or 0
+    last_response = known("api_pages").agg(F.max("response_id")).first()[0] or 0
+
+    state = warehouse.stored_copy(source, "sync_state").read()
+    runs = _next_runs(known("sync_runs"), feeds, last_run, as_of)
     runs = with_since(runs, state.limit(0) if full_refresh else state, ["run_id"])
     runs = materialize(runs.withColumn("parameters", _query_parameters()), "runs")
     _land(runs, landing, "sync_runs")
 
     # Numbered by page, run and reply, so ids are unique and a retry has a higher one.
-    open_count = run_count = runs.count()
-    request = (F.col("page").cast("bigint") - 1) * run_count + F.col("run_id") - (last_run + 1)
+    request = (F.col("page").cast("bigint") - 1) * runs.count() + F.col("run_id") - (last_run + 1)
     response_id = last_response + 1 + request * api.most_replies + F.col("reply_number")
-
-    first, width = 1, _WAVE_GROWTH
-    while open_count:
-        last = first + width - 1
-        log.info("fetching pages %d to %d of %d feeds", first, last, open_count)
-        replies = materialize(request_pages(_requests(runs, first, last), api), "replies")
+    for replies in _waves(runs, api):
         _land(replies.withColumn("response_id", response_id), landing, "api_pages")
-        pages_read = replies.where("has_records").groupBy("run_id").count()
-        runs = runs.join(pages_read.where(F.col("count") == width), "run_id", "left_semi")
-        open_count = runs.count()
-        first, width = last + 1, min(width * _WAVE_GROWTH, _WIDEST_WAVE)
 
-    landed = read_optional_input(spark, landing, "api_pages")
-    return landed.where(F.col("response_id") > last_response)
+    is_new = F.col("run_id") > last_run
+    return Fetched(landed("api_pages").where(is_new), landed("sync_runs").where(is_new))
 
 
-def _highest(spark: SparkSession, folders: set[str], table: str, column: str) -> int:
-    tables = [read_input(spark, path, table) for path in folders if has_input(spark, path, table)]
-    return max((rows.agg(F.max(column)).first()[0] or 0 for rows in tables), default=0)
+def fetch_api_pages(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    api: Api,
+    feeds: Mapping[str, str] | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Fetch every feed's pages from the live API, and return the responses as they were landed.
 
+    A feed is asked at the endpoint of its last run for what changed since its watermark. ``feeds``
+    adds feeds or moves them to other endpoints. The warehouse's ``landing`` folder collects the
+    runs and responses, and is a source for the ingest and the feed reports.
+    """
+    store = Warehouse(spark, warehouse)
+    return fetch_feeds(source, store, api, feeds or {}, as_of, full_refresh).pages
 
-def _next_runs(runs: DataFrame, last_run: int, as_of: datetime) -> DataFrame:
+
+def _next_runs(
+    runs: DataFrame, feeds: Mapping[str, str], last_run: int, as_of: datetime
+) -> DataFrame:
     previous = latest(runs, ["feed"], ["started_at", "run_id"], runs.columns)
+    named = runs.sparkSession.range(1).select(F.explode(text_map(feeds)).alias("feed", "named"))
     is_retry = utc_date(F.col("started_at")) == utc_date_of(as_of)
-    return numbered(previous, [F.col("run_id")]).select(
+    return numbered(previous.join(named, "feed", "full"), [F.xxhash64("feed")]).select(
         (F.col("place") + last_run).alias("run_id"),
         "feed",
-        "endpoint",
+        F.coalesce("named", "endpoint").alias("endpoint"),
         F.lit(as_of).alias("started_at"),
         F.when(is_retry, F.col("try_number") + 1).otherwise(1).alias("try_number"),
     )
 
 
 def _query_parameters() -> Column:
-    search = F.create_map(*(F.lit(text) for pair in SEARCH_PARAMETERS.items() for text in pair))
     since = F.create_map(F.lit("since"), format_time(F.col("since")))
-    return F.when(is_search(), search).when(F.isnotnull("since"), since).otherwise(F.create_map())
+    search = F.when(is_search(), text_map(SEARCH_PARAMETERS))
+    return search.when(F.isnotnull("since"), since).otherwise(text_map({}))
+
+
+def _waves(runs: DataFrame, api: Api) -> Iterator[DataFrame]:
+    """The replies, wave by wave, until every run has met a page without records.
+
+    Each wave is stored before it is used, so a lost executor repeats only its current requests.
+    """
+    open_runs, first, width = runs, 1, _WAVE_GROWTH
+    while not open_runs.isEmpty():
+        last = first + width - 1
+        log.info("fetching pages %d to %d", first, last)
+        replies = materialize(request_pages(_requests(open_runs, first, last), api), "replies")
+        yield replies
+        pages_read = replies.where("has_records").groupBy("run_id").count()
+        open_runs = runs.join(pages_read.where(F.col("count") == width), "run_id", "left_semi")
+        first, width = last + 1, min(width * _WAVE_GROWTH, _WIDEST_WAVE)
 
 
 def _requests(runs: DataFrame, first: int, last: int) -> DataFrame:

@@ -1,8 +1,13 @@
-"""The nightly ingest: landed pages in, a checked repository table out."""
+"""The nightly ingest: API pages in, a checked repository table out.
+
+Every step is a merge by key, and a run always filters by the watermarks from before its own
+``as_of``. So a retry ends with the same table, wherever the first attempt stopped.
+"""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +15,13 @@ from pyspark.sql import functions as F
 from starmill.clock import DEFAULT_AS_OF, epoch_micros
 from starmill.functions.times import format_time
 from starmill.operators.latest import latest
-from starmill.plans.ingest.extraction import PAGE_RECORD_KEY, land_page_records
+from starmill.plans.ingest.extraction import page_records, run_summary
+from starmill.plans.ingest.fetch import FetchError, fetch_feeds
 from starmill.plans.ingest.validation import check_records, is_valid, rejects
 from starmill.plans.ingest.watermarks import is_new, with_since
-from starmill.plans.quality.checks import CheckResult, enforce, run_checks
-from starmill.schemas import PAGE_RECORD_ARRIVAL, REPO_FIELDS
+from starmill.plans.quality.checks import enforce, run_checks
+from starmill.schemas import PAGE_RECORD_ARRIVAL, PAGE_RECORD_KEY, REPO_FIELDS
+from starmill.sources.api import Api
 from starmill.sources.files import Tally, materialize, temporary_scratch
 from starmill.sources.inputs import read_input
 from starmill.sources.table import Batch
@@ -23,51 +30,60 @@ from starmill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class IngestReport:
+class LoadCounts(NamedTuple):
     """``loaded`` counts the valid records that passed their watermark."""
 
-    repos: DataFrame
     loaded: int
     valid: int
     invalid: int
-    checks: list[CheckResult]
-
 
-def ingest(
-    source: str, warehouse: Warehouse, as_of: datetime, full_refresh: bool = False
-) -> IngestReport:
-    """Extract, validate and upsert the landed pages, save the watermarks and check the table.
 
-    Every step is a merge by key, and a run always filters by the watermarks from before its own
-    ``as_of``. So a retry ends with the same table, wherever the first attempt stopped.
-    """
-    repos = warehouse.stored_copy(source, "repos")
-    state = warehouse.stored_copy(source, "sync_state")
-    quarantine = warehouse.table("quarantine/page_records", PAGE_RECORD_KEY)
-    run = Batch("ingest", epoch_micros(as_of))
-
-    records = land_page_records(source, warehouse)
-    is_loaded = is_valid()
-    if not full_refresh:
-        records = with_since(records, state.read(state.version_before(run)), PAGE_RECORD_KEY)
-        is_loaded &= is_new()
-    tally = Tally()
-    watched = tally.watch(check_records(records), valid=is_valid(), loaded=is_loaded)
-
-    with temporary_scratch(warehouse.spark):
-        checked = materialize(watched, "checked-records")
-        quarantine.merge(rejects(checked, PAGE_RECORD_KEY))
-        repos.merge(latest(checked.where(is_loaded), ["id"], PAGE_RECORD_ARRIVAL, REPO_FIELDS))
-
-    feeds = read_input(warehouse.spark, source, "sync_runs").select("feed").distinct()
-    synced = feeds.withColumn("synced_to", format_time(F.lit(as_of)))
-    state.merge(synced, None if state.includes(run) else run)
-
-    loaded, valid, invalid = tally["loaded"], tally["valid"], tally["rows"] - tally["valid"]
-    log.info("ingest: %d loaded, %d valid, %d invalid", loaded, valid, invalid)
-    stored = repos.read()
-    return IngestReport(stored, loaded, valid, invalid, run_checks({"repos": stored}, as_of))
+class Ingest:
+    """The steps of one night's run. Tables that the warehouse lacks start as the source's."""
+
+    def __init__(self, source: str, warehouse: Warehouse, as_of: datetime):
+        self._warehouse = warehouse
+        self._as_of = as_of
+        self._run = Batch("ingest", epoch_micros(as_of))
+        self._repos = warehouse.stored_copy(source, "repos")
+        self._state = warehouse.stored_copy(source, "sync_state")
+
+    def load(self, pages: DataFrame, runs: DataFrame, full_refresh: bool = False) -> LoadCounts:
+        """Keep the pages' records in bronze, quarantine the invalid ones and upsert the new ones."""
+        records = self._warehouse.table("bronze/page_records").merge(page_records(pages, runs))
+        is_loaded = is_valid()
+        if not full_refresh:
+            watermarks = self._state.read(self._state.version_before(self._run))
+            records = with_since(records, watermarks, PAGE_RECORD_KEY)
+            is_loaded &= is_new()
+        tally = Tally()
+        watched = tally.watch(check_records(records), valid=is_valid(), loaded=is_loaded)
+
+        with temporary_scratch(self._warehouse.spark):
+            checked = materialize(watched, "checked-records")
+            quarantine = self._warehouse.table("quarantine/page_records")
+            quarantine.merge(rejects(checked, PAGE_RECORD_KEY))
+            taken = checked.where(is_loaded)
+            self._repos.merge(latest(taken, ["id"], PAGE_RECORD_ARRIVAL, REPO_FIELDS))
+
+        counts = LoadCounts(tally["loaded"], tally["valid"], tally["rows"] - tally["valid"])
+        log.info("ingest: %d loaded, %d valid, %d invalid", *counts)
+        return counts
+
+    def save_watermarks(self, runs: DataFrame) -> None:
+        """Mark the feeds of some runs as loaded up to this run's time."""
+        feeds = runs.select("feed").distinct()
+        synced = feeds.withColumn("synced_to", format_time(F.lit(self._as_of)))
+        # A retry saves again, since it may have finished feeds that the first attempt did not.
+        self._state.merge(synced, None if self._state.includes(self._run) else self._run)
+
+    def checked_table(self, strict: bool) -> DataFrame:
+        """The stored table, once all quality checks have run on it."""
+        stored = self._repos.read().select(*REPO_FIELDS)
+        results = run_checks({"repos": stored}, self._as_of)
+        if strict:
+            enforce(results)
+        return stored
 
 
 def nightly_ingest(
@@ -76,17 +92,23 @@ def nightly_ingest(
     warehouse: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
+    after_run: int | None = None,
     full_refresh: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Load what is new in the landed pages, and return the stored table.
+    """Load what is new in the landed pages, save the watermarks, and return the checked table.
 
-    A failed quality check undoes nothing; with ``strict`` it raises ``QualityError`` at the end.
+    ``after_run`` skips the runs up to that id, and with them the files of earlier nights. A failed
+    quality check undoes nothing; with ``strict`` it raises ``QualityError`` at the end.
     """
-    report = ingest(source, Warehouse(spark, warehouse), as_of, full_refresh)
-    if strict:
-        enforce(report.checks)
-    return report.repos
+    is_wanted = F.lit(True) if after_run is None else F.col("run_id") > after_run
+    pages = read_input(spark, source, "api_pages").where(is_wanted)
+    runs = read_input(spark, source, "sync_runs").where(is_wanted)
+
+    ingest = Ingest(source, Warehouse(spark, warehouse), as_of)
+    ingest.load(pages, runs, full_refresh)
+    ingest.save_watermarks(runs)
+    return ingest.checked_table(strict)
 
 
 def full_refresh_ingest(
@@ -99,3 +121,36 @@ def full_refresh_ingest(
 ) -> DataFrame:
     """Run the ingest without watermarks: reload every landed page, and delete nothing."""
     return nightly_ingest(spark, source, warehouse, as_of=as_of, full_refresh=True, strict=strict)
+
+
+def sync_from_api(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    api: Api,
+    feeds: Mapping[str, str] | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    full_refresh: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Fetch every feed from the live API and ingest just those pages: the whole night in one job.
+
+    A feed that was cut short keeps its watermark, so the next run asks again for what it missed.
+    With ``strict`` that raises ``FetchError``, after all that did arrive is loaded and checked.
+    """
+    store = Warehouse(spark, warehouse)
+    ingest = Ingest(source, store, as_of)
+    pages, runs = fetch_feeds(source, store, api, feeds or {}, as_of, full_refresh)
+    ingest.load(pages, runs, full_refresh)
+
+    tally, is_cut_short = Tally(), F.col("stop_reason").isin("missing", "failed")
+    summary = materialize(tally.watch(run_summary(pages, runs), cut_short=is_cut_short), "runs")
+    ingest.save_watermarks(summary.where(~is_cut_short))
+    if cut_short := tally["cut_short"]:
+        log.warning("%d of %d feeds were cut short", cut_short, tally["rows"])
+
+    stored = ingest.checked_table(strict)
+    if strict and cut_short:
+        raise FetchError(f"{cut_short} of {tally['rows']} feeds were cut short")
+    return stored

@@ -6,22 +6,22 @@ be a string that fits its column, and unknown members are ignored.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import json
 from starmill.functions.text import names_where, strip
-from starmill.schemas import BIGINT, MAX_LENGTHS, REPO_FIELDS, REPO_TYPES, TEXT, TIME
+from starmill.operators.sizing import spread_if_small
+from starmill.schemas import MAX_LENGTHS, NUMBER_FIELDS, REPO_FIELDS, TIME_FIELDS
 from starmill.sources.inputs import read_input
-from starmill.sources.table import Table
 from starmill.sources.warehouse import Warehouse
 
 OPTIONAL_FIELDS = ("description", "language")
 STRIPPED_FIELDS = ("name", "full_name", "description")
 DESCRIPTION_LENGTH = 500
 
-_COERCIONS = {BIGINT: json.as_integer, TEXT: json.as_string, TIME: json.as_time}
 _RECORD_TYPE = "struct<" + ", ".join(f"{name}: variant" for name in REPO_FIELDS) + ">"
 
 
@@ -31,17 +31,19 @@ def check_records(records: DataFrame) -> DataFrame:
     ``bad_fields`` is null for a valid record, whose payload is then dropped. Otherwise it lists
     the fields that break a rule, or reads ``payload`` if there is no JSON object at all.
     """
-    parsed = json.with_json(records, F.col("payload"), record=_RECORD_TYPE)
-    cleaned = parsed.withColumns({name: _cleaned(name) for name in REPO_FIELDS})
-    broken = names_where({name: _is_broken(name) for name in REPO_FIELDS})
-    listed = F.when(F.isnull("record"), "payload").otherwise(broken)
+    cleaned = (
+        json.with_document(records, F.col("payload"))
+        .withColumn("record", json.part(_RECORD_TYPE))
+        .withColumns(_cleaned_fields())
+        .withColumns({name: F.col("numbers")[index] for index, name in enumerate(NUMBER_FIELDS)})
+    )
     is_invalid = F.col("listed") != ""
     verdict = {
         "bad_fields": F.when(is_invalid, F.col("listed")),
         "payload": F.when(is_invalid, F.col("payload")),
     }
-    judged = json.computed_once(cleaned, listed=listed).withColumns(verdict)
-    return judged.drop("is_json", "record", "listed")
+    judged = json.computed_once(cleaned, listed=_broken_fields()).withColumns(verdict)
+    return judged.drop("document", "record", "numbers", "listed")
 
 
 def is_valid() -> Column:
@@ -55,25 +57,21 @@ def rejects(checked: DataFrame, origin: Sequence[str] = ("record_id", "run_id"))
     return checked.where(~is_valid()).select(*origin, repo_id, "bad_fields", "payload")
 
 
-def record_quarantine(warehouse: Warehouse) -> Table:
-    return warehouse.table("quarantine/raw_records", ["record_id"])
-
-
 def validate_records(spark: SparkSession, source: str) -> DataFrame:
     """Turn raw JSON records into typed rows, skipping the invalid ones."""
-    checked = check_records(read_input(spark, source, "raw_records"))
+    checked = _checked_raw_records(spark, source)
     return checked.where(is_valid()).select("record_id", *REPO_FIELDS).distinct()
 
 
 def quarantine_records(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store every invalid raw record with the fields that made it invalid."""
-    checked = check_records(read_input(spark, source, "raw_records"))
-    return record_quarantine(Warehouse(spark, warehouse)).merge(rejects(checked).distinct())
+    invalid = rejects(_checked_raw_records(spark, source)).distinct()
+    return Warehouse(spark, warehouse).table("quarantine/raw_records").merge(invalid)
 
 
 def validation_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count each run's valid and invalid records; one that was delivered twice counts once."""
-    checked = check_records(read_input(spark, source, "raw_records"))
+    checked = _checked_raw_records(spark, source)
     verdicts = checked.select("run_id", "record_id", is_valid().alias("is_valid")).distinct()
     return verdicts.groupBy("run_id").agg(
         F.count_if("is_valid").alias("valid_count"),
@@ -81,13 +79,36 @@ def validation_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _checked_raw_records(spark: SparkSession, source: str) -> DataFrame:
+    return check_records(spread_if_small(read_input(spark, source, "raw_records")))
+
+
+@cache
+def _cleaned_fields() -> dict[str, Column]:
+    """The fields of a ``record``, each null if it cannot be read. The numbers form one array.
+
+    That lambda keeps the projection out of whole-stage code generation. There it would become a
+    single method that is too long for the JVM to compile.
+    """
+    numbers = F.array(*(f"record.{name}" for name in NUMBER_FIELDS))
+    others = {name: _cleaned(name) for name in REPO_FIELDS if name not in NUMBER_FIELDS}
+    return {"numbers": F.transform(numbers, json.as_integer), **others}
+
+
 def _cleaned(name: str) -> Column:
-    value = _COERCIONS[REPO_TYPES[name]](F.col(f"record.{name}"))
+    member = F.col(f"record.{name}")
+    if name in TIME_FIELDS:
+        return json.as_time(member)
+    text = json.as_string(member)
     if name in STRIPPED_FIELDS:
-        value = strip(value)
-    if name == "description":
-        value = F.substring(value, 1, DESCRIPTION_LENGTH)
-    return value
+        text = strip(text)
+    return F.substring(text, 1, DESCRIPTION_LENGTH) if name == "description" else text
+
+
+@cache
+def _broken_fields() -> Column:
+    broken = names_where({name: _is_broken(name) for name in REPO_FIELDS})
+    return F.when(F.isnull("record"), "payload").otherwise(broken)
 
 
 def _is_broken(name: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.numbers import rounded_quotient, unscaled, wide_sum
 from starmill.functions.repos import FORK_RATIO_DIGITS, filled_language, fork_ratio_units
 from starmill.operators.ranking import ranked, top_ranked
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 from starmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,8 @@ TOP_FOLDER = "gold/top_repos_by_language"
 
 TOP_RANKS = 3
 
+STATS_COLUMNS = ("language", "repo_count", "avg_stars", "max_stars", "avg_fork_ratio")
+
 # The totals that add up. The only other one is ``max_stars``.
 ADDITIVE_TOTALS = ("repo_count", "star_sum", "star_count", "ratio_sum", "ratio_count")
 
@@ -48,45 +50,46 @@ def combined_totals() -> list[Column]:
     return [*sums, F.max("max_stars").alias("max_stars")]
 
 
-def published_stats(totals: DataFrame, *by: str) -> DataFrame:
-    """The language statistics that follow from totals."""
-    mean_stars = rounded_quotient(F.col("star_sum"), F.col("star_count"))
-    mean_ratio = rounded_quotient(F.col("ratio_sum"), F.col("ratio_count"))
-    return totals.select(
-        *by,
-        "language",
-        "repo_count",
-        mean_stars.cast("double").alias("avg_stars"),
-        "max_stars",
-        unscaled(mean_ratio, FORK_RATIO_DIGITS).alias("avg_fork_ratio"),
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add the rounded means that follow from totals."""
+    stars = rounded_quotient(F.col("star_sum"), F.col("star_count"))
+    ratio = rounded_quotient(F.col("ratio_sum"), F.col("ratio_count"))
+    return totals.withColumns(
+        {"avg_stars": stars.cast("double"), "avg_fork_ratio": unscaled(ratio, FORK_RATIO_DIGITS)}
     )
 
 
+def stats_of(repos: DataFrame) -> DataFrame:
+    """The language statistics of a repository table."""
+    return with_means(language_totals(repos)).select(*STATS_COLUMNS)
+
+
 def top_repos(repos: DataFrame, top: int = TOP_RANKS) -> DataFrame:
     """Each language's repositories with a ``rank_in_language`` up to ``top``, ties included."""
     entries = repos.select(filled_language(), "id", "name", "stargazers_count")
     return top_ranked(entries, ["language"], "stargazers_count", "rank_in_language", top)
 
 
-def language_stats(spark: SparkSession, source: str) -> DataFrame:
+def language_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Report each language's repositories, mean and highest stars, and mean fork ratio."""
-    stats = published_stats(language_totals(read_input(spark, source, "repos")))
-    return stats.orderBy(F.desc("repo_count"), "language")
+    return stats_of(read_input(spark, source, "repos")).orderBy(F.desc("repo_count"), "language")
 
 
-def top_repos_by_language(spark: SparkSession, source: str, *, top: int = TOP_RANKS) -> DataFrame:
+def top_repos_by_language(
+    spark: SparkSession, source: Source, *, top: int = TOP_RANKS
+) -> DataFrame:
     """Report each language's most-starred repositories, ties included."""
     leaders = top_repos(read_input(spark, source, "repos"), top)
     return leaders.orderBy("language", "rank_in_language", "id").drop("id")
 
 
-def rank_in_language(spark: SparkSession, source: str) -> DataFrame:
+def rank_in_language(spark: SparkSession, source: Source) -> DataFrame:
     """Give every repository its star rank within its language, however large that is."""
     entries = read_input(spark, source, "repos").select("id", filled_language(), "stargazers_count")
     return ranked(entries, ["language"], "stargazers_count", "rank_in_language")
 
 
-def build_gold_tables(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def build_gold_tables(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Rebuild both gold tables as plain Parquet, and return the statistics as read back."""
     store = Warehouse(spark, warehouse)
     stats = store.overwrite(STATS_FOLDER, language_stats(spark, source))

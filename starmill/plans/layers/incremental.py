@@ -13,7 +13,7 @@ from starmill.clock import DEFAULT_AS_OF
 from starmill.functions.repos import filled_language
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.plans.layers import gold
-from starmill.plans.layers.silver import enrich, silver_table
+from starmill.plans.layers.silver import enrich
 from starmill.sources.files import Tally, materialize
 from starmill.sources.inputs import read_input
 from starmill.sources.table import DELETED, Batch, Changes, Table
@@ -32,7 +32,7 @@ def refresh_totals(repos: Table, totals: Table) -> None:
         return
     changes = repos.changes_between(seen, batch.number)
     if changes is None:
-        totals.replace(gold.language_totals(repos.read(batch.number)), batch)
+        totals.replace(gold.with_means(gold.language_totals(repos.read(batch.number))), batch)
         return
 
     tally = Tally()
@@ -42,7 +42,8 @@ def refresh_totals(repos: Table, totals: Table) -> None:
         by_language = repos.read(batch.number).groupBy(filled_language())
         maxima = by_language.agg(F.max("stargazers_count").alias("max_stars"))
         adjusted = adjusted.drop("max_stars").join(maxima, "language", "left")
-    totals.merge(adjusted.drop("lost_top").withColumn(DELETED, F.col("repo_count") == 0), batch)
+    refreshed = gold.with_means(adjusted.drop("lost_top"))
+    totals.merge(refreshed.withColumn(DELETED, F.col("repo_count") == 0), batch)
 
 
 def refresh_top_repos(repos: Table, ranking: Table, top: int = gold.TOP_RANKS) -> None:
@@ -72,14 +73,14 @@ def incremental_gold_refresh(
     The first run stores both layers for the source's repository table before it does so.
     """
     store = Warehouse(spark, warehouse)
-    silver, totals = silver_table(store), store.table("gold/language_totals", ["language"])
+    silver, totals = store.table("silver/repos"), store.table("gold/language_totals")
     if not silver.exists():
         silver.replace(enrich(read_input(spark, source, "repos"), as_of))
         refresh_totals(silver, totals)
 
     silver.merge(enrich(last_arrivals(read_input(spark, source, "repo_updates")), as_of))
     refresh_totals(silver, totals)
-    return gold.published_stats(totals.read())
+    return totals.read().select(*gold.STATS_COLUMNS)
 
 
 def _adjusted_totals(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:

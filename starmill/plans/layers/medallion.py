@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.clock import DEFAULT_AS_OF
 from starmill.operators.joins import lookup
 from starmill.operators.latest import latest
-from starmill.plans.ingest.validation import check_records, is_valid, record_quarantine, rejects
+from starmill.plans.ingest.validation import check_records, is_valid, rejects
 from starmill.plans.layers import gold
-from starmill.plans.layers.silver import enrich, silver_table
+from starmill.plans.layers.silver import enrich
 from starmill.plans.quality.checks import enforce, run_checks
 from starmill.schemas import RECORD_ARRIVAL, REPO_FIELDS
 from starmill.sources.files import Tally, materialize, temporary_scratch
@@ -38,22 +38,22 @@ def medallion_refresh(
     if strict:
         enforce(checks)
 
-    silver = silver_table(store)
+    silver = store.table("silver/repos")
     silver.replace(enrich(repos, as_of))
     enriched = silver.read()
-    stats = store.overwrite(gold.STATS_FOLDER, gold.published_stats(gold.language_totals(enriched)))
+    stats = store.overwrite(gold.STATS_FOLDER, gold.stats_of(enriched))
     leaders = store.overwrite(gold.TOP_FOLDER, gold.top_repos(enriched))
     return lookup(leaders, stats, ["language"], spread_by=["id"])
 
 
 def _load_raw_records(records: DataFrame, store: Warehouse) -> DataFrame:
     """Keep the records in bronze, quarantine or upsert each, and return the repository table."""
-    bronze = store.table("bronze/raw_records", ["record_id"]).merge(records.distinct())
-    repos = store.table("repos", ["id"])
+    bronze = store.table("bronze/raw_records").merge(records.distinct())
+    repos = store.table("repos")
     tally = Tally()
     with temporary_scratch(store.spark):
         checked = materialize(tally.watch(check_records(bronze), valid=is_valid()), "checked")
-        record_quarantine(store).merge(rejects(checked))
+        store.table("quarantine/raw_records").merge(rejects(checked))
         repos.merge(latest(checked.where(is_valid()), ["id"], RECORD_ARRIVAL, REPO_FIELDS))
     log.info("records: %d valid, %d invalid", tally["valid"], tally["rows"] - tally["valid"])
     return repos.read()

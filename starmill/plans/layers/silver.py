@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.clock import DEFAULT_AS_OF
 from starmill.functions.repos import age_days, filled_language, fork_ratio, star_tier
 from starmill.schemas import REPO_FIELDS
-from starmill.sources.inputs import read_input
-from starmill.sources.table import Table
+from starmill.sources.inputs import Source, read_input
 from starmill.sources.warehouse import Warehouse
 
 
@@ -18,18 +17,14 @@ def enrich(repos: DataFrame, as_of: datetime) -> DataFrame:
     return repos.select(*fields, fork_ratio(), star_tier(), age_days(as_of))
 
 
-def silver_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("silver/repos", ["id"])
-
-
 def silver_enrich(
     spark: SparkSession,
-    source: str,
+    source: Source,
     warehouse: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Rebuild the silver table from the stored table, and return it."""
-    table = silver_table(Warehouse(spark, warehouse))
+    table = Warehouse(spark, warehouse).table("silver/repos")
     table.replace(enrich(read_input(spark, source, "repos"), as_of))
     return table.read()

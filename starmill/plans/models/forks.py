@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmill.functions.repos import filled_language
 from starmill.operators.joins import lookup
 from starmill.sources.files import materialize
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 
 # A residual is an outlier beyond this many times its language's root mean square.
 OUTLIER_DEVIATIONS = 3
@@ -41,7 +41,7 @@ def fork_lines(points: DataFrame) -> DataFrame:
     )
 
 
-def fork_outliers(spark: SparkSession, source: str) -> DataFrame:
+def fork_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Flag repositories whose fork count is implausible for their stars and language.
 
     ``fork_factor`` is about the actual forks over the expected ones, so 1 means as expected.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.repos import UNKNOWN_LANGUAGE
 from starmill.sources.files import Tally, materialize
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def with_predicted_language(training: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def predict_missing_language(
-    spark: SparkSession, source: str, *, holdout_from: datetime = DEFAULT_HOLDOUT_FROM
+    spark: SparkSession, source: Source, *, holdout_from: datetime = DEFAULT_HOLDOUT_FROM
 ) -> DataFrame:
     """Suggest a language where none is known, and log the accuracy on held-out repositories.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmill.clock import DEFAULT_AS_OF
 from starmill.functions.repos import age_days
 from starmill.plans.models.forks import with_log_counts
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def cluster_repos(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, segments: int = 8
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, segments: int = 8
 ) -> DataFrame:
     """Divide the repositories into segments by stars, forks and age, and log each one's profile."""
     dated = read_input(spark, source, "repos").where(F.isnotnull("created_at"))

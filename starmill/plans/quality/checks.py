@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.clock import DEFAULT_AS_OF, FRESHNESS
 from starmill.plans.quality.dumps import with_parsed_times
 from starmill.sources.files import materialize
-from starmill.sources.inputs import has_input, read_input
+from starmill.sources.inputs import Source, has_input, read_input
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def enforce(results: Iterable[CheckResult]) -> None:
 
 
 def quality_gate(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, strict: bool = False
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, strict: bool = False
 ) -> DataFrame:
     """Run all checks on the stored table, and on the dump if the source has one.
 

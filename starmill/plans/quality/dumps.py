@@ -94,7 +94,7 @@ def restore_from_dump(spark: SparkSession, source: str, warehouse: str | None =
     precedence = ["updated_at", *(name for name in VALUE_FIELDS if name != "updated_at")]
     accepted = with_parsed_times(judged.where(is_accepted))
     kept = accepted.groupBy("id").agg(F.max(F.struct(*precedence)).alias("kept"))
-    table = store.table("repos", ["id"])
+    table = store.table("repos")
     table.replace(kept.select("id", "kept.*").select(*REPO_FIELDS))
     return table.read()
 

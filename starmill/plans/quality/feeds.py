@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.clock import DEFAULT_AS_OF, FRESHNESS, Period
-from starmill.functions.json import json_type, with_json
+from starmill.functions import json
 from starmill.functions.times import utc_date
+from starmill.operators.sizing import spread_if_small
 from starmill.plans.history.versions import line_up
 from starmill.plans.ingest.extraction import STATUS_OK
 from starmill.plans.ingest.loading import last_arrivals
@@ -31,9 +32,10 @@ def raw_field_drift(spark: SparkSession, source: str) -> DataFrame:
 
     Members that are not ``in_schema`` are those that validation silently drops.
     """
-    records = read_input(spark, source, "raw_records")
-    parsed = with_json(records, F.col("payload"), members="map<string, variant>")
-    shape = F.map_entries(F.transform_values("members", lambda name, value: json_type(value)))
+    records = spread_if_small(read_input(spark, source, "raw_records"))
+    parsed = json.with_document(records, F.col("payload"))
+    members = json.part("map<string, variant>")
+    shape = F.map_entries(F.transform_values(members, lambda name, value: json.type_name(value)))
     # Records share few shapes, so these are counted before they are taken apart.
     shapes = (
         parsed.select("record_id", "fetched_at", shape.alias("shape"))

@@ -10,13 +10,13 @@ from starmill.functions.numbers import descending, rounded_mean, rounded_quotien
 from starmill.functions.repos import age_days, filled_language, owner, star_tier
 from starmill.functions.times import utc_date
 from starmill.operators.ranking import leaderboard
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 
 # The grains of the cube, in the order of Spark's grouping ids.
 _GRAINS = ["language_tier", "language", "tier", "total"]
 
 
-def report_language_breakdown(spark: SparkSession, source: str, *, limit: int = 15) -> DataFrame:
+def report_language_breakdown(spark: SparkSession, source: Source, *, limit: int = 15) -> DataFrame:
     """Report the most common languages with their mean and highest star counts.
 
     Unlike the gold statistics, this keeps a missing language apart from a stored ``Unknown``,
@@ -35,14 +35,14 @@ def report_language_breakdown(spark: SparkSession, source: str, *, limit: int =
     return common.select("place", filled_language(), "repo_count", "avg_stars", "top_stars")
 
 
-def report_star_tiers(spark: SparkSession, source: str) -> DataFrame:
+def report_star_tiers(spark: SparkSession, source: Source) -> DataFrame:
     """Report how many repositories fall into each star tier, largest first."""
     tiers = read_input(spark, source, "repos").groupBy(star_tier())
     return tiers.agg(F.count("*").alias("repo_count")).orderBy(F.desc("repo_count"), "star_tier")
 
 
 def language_average_age(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Report each language's mean repository age in days, oldest first."""
     return (
@@ -53,7 +53,7 @@ def language_average_age(
     )
 
 
-def language_tier_cube(spark: SparkSession, source: str) -> DataFrame:
+def language_tier_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Cross languages with star tiers, with subtotals and a grand total shown as ``All``."""
     # The cube multiplies its input by four, so it gets the cells and not the rows.
     cells = (
@@ -77,7 +77,7 @@ def language_tier_cube(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def language_share_by_year(spark: SparkSession, source: str) -> DataFrame:
+def language_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Report each language's share of the repositories created in a year, and its running total."""
     counts = (
         read_input(spark, source, "repos")
@@ -90,7 +90,7 @@ def language_share_by_year(spark: SparkSession, source: str) -> DataFrame:
     return counts.withColumns({"year_share": F.col("repo_count") / in_year, "repos_so_far": so_far})
 
 
-def owner_stats(spark: SparkSession, source: str) -> DataFrame:
+def owner_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Report per owner the repositories, languages, stars, forks and the leading repository."""
     best_first = F.struct(*descending(F.col("stargazers_count")), "id")
     return (

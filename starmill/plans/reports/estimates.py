@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.repos import filled_language, owner
 from starmill.functions.times import utc_date
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 from starmill.sources.warehouse import Warehouse
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,7 +26,7 @@ _BUSY_SHARE = 0.0075
 _MERGE_GROUPS = 64
 
 
-def approx_star_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_star_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each language's median and tail star counts, where the mean misleads."""
     sketches = (
         read_input(spark, source, "repos")
@@ -60,7 +60,7 @@ def approx_distinct_repos(
             F.hll_sketch_agg("id", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
     )
-    sketches = Warehouse(spark, warehouse).table("gold/daily_repo_sketches", ["fetch_date"])
+    sketches = Warehouse(spark, warehouse).table("gold/daily_repo_sketches")
     sketches.merge(daily)
 
     # The calendar bounds this window: it gets one small row per date.

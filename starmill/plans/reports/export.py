@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.csv import read_csv, write_csv
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 from starmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 EXPORT_FOLDER = "exports/repos_csv"
 
 
-def export_csv(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def export_csv(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Replace the CSV export of the stored table, and return the files as read back."""
     repos = read_input(spark, source, "repos")
     path = Warehouse(spark, warehouse).path(EXPORT_FOLDER)

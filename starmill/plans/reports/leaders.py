@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import descending
-from starmill.functions.repos import fork_ratio
+from starmill.functions.repos import POPULAR_STARS, fork_ratio
 from starmill.operators.ranking import leaderboard, numbered
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import Source, read_input
 
-# The source's search calls a repository popular above this many stars.
-POPULAR_STARS = 10_000
 
-
-def verify_load(spark: SparkSession, source: str, *, limit: int = 10) -> DataFrame:
+def verify_load(spark: SparkSession, source: Source, *, limit: int = 10) -> DataFrame:
     """Spot-check a loaded table: its most-starred repositories, each with the table's row count."""
     repos = read_input(spark, source, "repos")
     total_rows = repos.agg(F.count("*")).scalar().alias("total_rows")
@@ -21,21 +18,21 @@ def verify_load(spark: SparkSession, source: str, *, limit: int = 10) -> DataFra
     )
 
 
-def report_most_forked(spark: SparkSession, source: str, *, limit: int = 10) -> DataFrame:
+def report_most_forked(spark: SparkSession, source: Source, *, limit: int = 10) -> DataFrame:
     """Report the most-forked repositories, with their fork ratio to two decimals."""
     return _highest(read_input(spark, source, "repos"), "forks_count", limit).select(
         "place", "name", "language", "stargazers_count", "forks_count", fork_ratio(digits=2)
     )
 
 
-def report_recently_updated(spark: SparkSession, source: str, *, limit: int = 10) -> DataFrame:
+def report_recently_updated(spark: SparkSession, source: Source, *, limit: int = 10) -> DataFrame:
     """Report the most recently updated repositories."""
     newest = _highest(read_input(spark, source, "repos"), "updated_at", limit)
     return newest.select("place", "name", "stargazers_count", "updated_at")
 
 
 def popular_repos_by_update(
-    spark: SparkSession, source: str, *, above_stars: int = POPULAR_STARS, page_size: int = 100
+    spark: SparkSession, source: Source, *, above_stars: int = POPULAR_STARS, page_size: int = 100
 ) -> DataFrame:
     """Answer the source's search from the stored table, without its page cap.
 

@@ -27,6 +27,7 @@ REPO_TYPES: dict[str, DataType] = {
 }
 REPO_FIELDS = tuple(REPO_TYPES)
 VALUE_FIELDS = tuple(name for name in REPO_FIELDS if name != "id")
+NUMBER_FIELDS = tuple(name for name in REPO_FIELDS if REPO_TYPES[name] == BIGINT)
 TIME_FIELDS = tuple(name for name in REPO_FIELDS if REPO_TYPES[name] == TIME)
 
 # Constraints of the stored table. Lengths are in code points.
@@ -38,6 +39,34 @@ UPDATE_ARRIVAL = ("fetched_at", "update_id")
 RECORD_ARRIVAL = ("fetched_at", "record_id")
 PAGE_RECORD_ARRIVAL = ("fetched_at", "run_id", "page", "pos")
 
+PAGE_RECORD_KEY = ("run_id", "page", "pos")
+
+# The tables of a warehouse that change in steps, with their keys. The keyless ones only grow or
+# are replaced whole.
+TABLE_KEYS: dict[str, tuple[str, ...]] = {
+    "repos": ("id",),
+    "sync_state": ("feed",),
+    "bronze/page_records": PAGE_RECORD_KEY,
+    "bronze/raw_records": ("record_id",),
+    "bronze/response_records": (),
+    "quarantine/page_records": PAGE_RECORD_KEY,
+    "quarantine/raw_records": ("record_id",),
+    "quarantine/dump_rows": (),
+    "silver/repos": ("id",),
+    "silver/repo_history": ("id", "version_number"),
+    "silver/repo_versions": (),
+    "gold/language_totals": ("language",),
+    "gold/daily_repo_sketches": ("fetch_date",),
+    "audit/rollback": ("id",),
+    "live/language_stats": ("language",),
+    "live/language_stats_input": ("id",),
+    "live/top_repos": ("id",),
+    "live/top_repos_input": ("id",),
+    "live/star_milestones": ("id", "milestone"),
+    "live/weekly_activity": ("window_start", "window_end", "language"),
+    "live/hourly_quality": ("feed", "hour_start"),
+}
+
 
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])

@@ -22,6 +22,7 @@ from starmill.functions.times import format_time, parse_time
 from starmill.schemas import (
     BIGINT,
     NOT_NULL_FIELDS,
+    NUMBER_FIELDS,
     REPO_FIELDS,
     REPO_TYPES,
     TEXT,
@@ -115,14 +116,22 @@ class DatabaseTable:
         log.info("upserted into database table %s", self.name)
 
     def read(self) -> DataFrame:
-        """The whole table, read in parallel over ranges of the key that hold equally many rows."""
+        """The whole table, read in parallel over ranges of the key that hold equally many rows.
+
+        A table made by another tool may have narrower numbers, and times without a zone in UTC.
+        """
         ranges = [_key_range(*edges) for edges in pairwise([None, *self._key_cuts(), None])]
-        options = {**self.database.properties, "fetchsize": str(DEFAULT_BATCH_SIZE)}
+        options = {
+            "fetchsize": str(DEFAULT_BATCH_SIZE),
+            "preferTimestampNTZ": "true",
+            "customSchema": ", ".join(f"{name} bigint" for name in NUMBER_FIELDS),
+            **self.database.properties,
+        }
         rows = self.spark.read.jdbc(
             self.database.url, self.name, predicates=ranges, properties=options
         )
-        as_text = [name for name in TIME_FIELDS if rows.schema[name].dataType != TIME]
-        return rows.withColumns({name: parse_time(F.col(name)) for name in as_text})
+        zoneless = [name for name in TIME_FIELDS if rows.schema[name].dataType != TIME]
+        return rows.withColumns({name: parse_time(F.col(name).cast("string")) for name in zoneless})
 
     def _stage(self, repos: DataFrame, stage: str, batch_size: int) -> None:
         # A task that is run again after its commit stages its rows twice. The random ``copy``

@@ -22,7 +22,7 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.path).getFileSystem(hadoop_settings)
 
     def __truediv__(self, name: str) -> str:

@@ -1,37 +1,47 @@
 """Reading the input tables, always with their declared schemas.
 
-A source folder holds ``<name>.parquet`` for each table, as one file or as a folder of files.
+A source is one of three things:
+
+- a folder that holds ``<name>.parquet`` for each table, as one file or as a folder of files;
+- a warehouse, which holds ``repos`` and ``sync_state``, so that reports run on what was loaded;
+- a table in a database, which stands for ``repos``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmill.schemas import SCHEMAS
+from starmill.schemas import SCHEMAS, TABLE_KEYS
+from starmill.sources.database import DatabaseTable
 from starmill.sources.files import Folder
 from starmill.sources.table import Table
 
-# The input tables that the jobs also maintain, with their keys.
-STORED_KEYS = {"repos": ("id",), "sync_state": ("feed",)}
+Source = str | DatabaseTable
 
 
-def input_path(source: str, name: str) -> str:
-    return f"{source}/{name}.parquet"
+def input_path(folder: Source, name: str) -> str:
+    """Where a table's files land."""
+    if isinstance(folder, DatabaseTable):
+        raise ValueError(f"this job reads {name}, but a database holds only repos")
+    return f"{folder}/{name}.parquet"
 
 
-def has_input(spark: SparkSession, source: str, name: str) -> bool:
-    is_landed = Folder(spark, source).exists(f"{name}.parquet")
-    return is_landed or _stored_table(spark, source, name) is not None
+def has_input(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether a source holds a table."""
+    if _stored_table(spark, source, name):
+        return True
+    return not isinstance(source, DatabaseTable) and Folder(spark, source).exists(f"{name}.parquet")
 
 
-def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """An input table. A warehouse can be the source too, so reports run on what was loaded."""
+def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """An input table."""
     schema = SCHEMAS[name]
     if stored := _stored_table(spark, source, name):
         return stored.read().select(schema.names)
     return spark.read.schema(schema).parquet(input_path(source, name))
 
 
-def read_optional_input(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_optional_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table that a first run may lack, in which case it is empty."""
     if has_input(spark, source, name):
         return read_input(spark, source, name)
@@ -45,13 +55,23 @@ def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: i
     return reader.parquet(input_path(source, "{" + name + "}"))
 
 
+def with_origin(landed: DataFrame) -> DataFrame:
+    """Add ``origin`` to rows straight from files: a hash of where each is stored.
+
+    It tells copies of a row apart, and unlike a random number it is the same if a task runs again.
+    """
+    return landed.withColumn("origin", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the planner knows to be empty."""
     return spark.read.schema(schema).parquet()
 
 
-def _stored_table(spark: SparkSession, source: str, name: str) -> Table | None:
-    if name not in STORED_KEYS:
+def _stored_table(spark: SparkSession, source: Source, name: str) -> Table | DatabaseTable | None:
+    if isinstance(source, DatabaseTable):
+        return source if name == "repos" else None
+    if name not in TABLE_KEYS:
         return None
-    table = Table(spark, f"{source}/{name}", STORED_KEYS[name])
+    table = Table(spark, f"{source}/{name}", TABLE_KEYS[name])
     return table if table.exists() else None

@@ -185,11 +185,12 @@ class Table:
         return [self._folder / name for name in self._folder.matching("data-*") if name not in used]
 
     def _compact_if_due(self, commit: _Commit) -> None:
-        if len(commit.changes) > 1 and self._size(commit.changes) >= self._size(commit.base):
-            self.compact()
-        elif len(commit.changes) > MAX_CHANGE_FOLDERS:
-            combined = self._write(self._last_changes(commit.schema, commit.changes))
-            self._publish(commit, "compact", changes=[combined])
+        if len(commit.changes) > MAX_CHANGE_FOLDERS:
+            if self._size(commit.changes) >= self._size(commit.base):
+                self.compact()
+            else:
+                combined = self._write(self._last_changes(commit.schema, commit.changes))
+                self._publish(commit, "compact", changes=[combined])
         elif len(commit.base) > MAX_BASE_FOLDERS:
             by_size = sorted(commit.base, key=self._folder.size)
             half = len(by_size) // 2

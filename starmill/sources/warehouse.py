@@ -1,11 +1,10 @@
 """The folder in which the jobs keep their tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.schemas import TABLE_KEYS
 from starmill.sources.files import scratch_path
-from starmill.sources.inputs import STORED_KEYS, read_optional_input
+from starmill.sources.inputs import Source, read_optional_input
 from starmill.sources.table import Table
 
 
@@ -17,15 +16,16 @@ class Warehouse:
         self.root = str(root) if root else scratch_path(spark, "warehouse")
 
     def path(self, name: str) -> str:
+        """The folder of a table or export."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        """A table that jobs change in steps."""
-        return Table(self.spark, self.path(name), key)
+    def table(self, name: str) -> Table:
+        """One of the tables in ``TABLE_KEYS``, whether or not it exists yet."""
+        return Table(self.spark, self.path(name), TABLE_KEYS[name])
 
-    def stored_copy(self, source: str, name: str) -> Table:
+    def stored_copy(self, source: Source, name: str) -> Table:
         """The maintained form of an input table, which starts as the source's table or empty."""
-        table = self.table(name, STORED_KEYS[name])
+        table = self.table(name)
         if not table.exists():
             table.replace(read_optional_input(self.spark, source, name))
         return table

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.repos import STAR_TIERS
 from starmill.plans.ingest.loading import last_arrivals
-from starmill.plans.layers.gold import published_stats
+from starmill.plans.layers.gold import STATS_COLUMNS
 from starmill.plans.layers.incremental import refresh_top_repos, refresh_totals
 from starmill.sources.files import materialize
 from starmill.sources.inputs import read_input, stream_input
@@ -22,22 +22,17 @@ def stream_language_stats(
     spark: SparkSession, source: str, warehouse: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep language statistics over the latest version of every streamed repository."""
-    store = Warehouse(spark, warehouse)
-    totals = store.table("live/language_totals", ["language"])
-    columns = ["language", "stargazers_count", "forks_count"]
-    _follow(source, store, pace, "language_stats", columns, refresh_totals, totals)
-    return published_stats(totals.read())
+    store, columns = Warehouse(spark, warehouse), ["language", "stargazers_count", "forks_count"]
+    totals = _follow(source, store, pace, "language_stats", columns, refresh_totals)
+    return totals.select(*STATS_COLUMNS)
 
 
 def stream_top_repos(
     spark: SparkSession, source: str, warehouse: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each language's top three while stars rise and fall and languages change."""
-    store = Warehouse(spark, warehouse)
-    ranking = store.table("live/top_repos", ["id"])
-    columns = ["language", "name", "stargazers_count"]
-    _follow(source, store, pace, "top_repos", columns, refresh_top_repos, ranking)
-    return ranking.read()
+    store, columns = Warehouse(spark, warehouse), ["language", "name", "stargazers_count"]
+    return _follow(source, store, pace, "top_repos", columns, refresh_top_repos)
 
 
 def stream_star_milestones(
@@ -48,7 +43,7 @@ def stream_star_milestones(
     "First" goes by the source's change time, so a late update can move ``reached_at`` back.
     """
     store = Warehouse(spark, warehouse)
-    milestones = store.table("live/star_milestones", ["id", "milestone"])
+    milestones = store.table("live/star_milestones")
     stored = read_input(spark, source, "repos").select("id", F.col("stargazers_count").alias("had"))
 
     def store_batch(firsts: DataFrame, batch: Batch) -> None:
@@ -77,10 +72,9 @@ def _follow(
     name: str,
     columns: Sequence[str],
     refresh: Callable[[Table, Table], None],
-    target: Table,
-) -> None:
-    """Keep a table of each id's last arrival, and refresh ``target`` from it after every batch."""
-    repos = store.table(f"live/{name}_input", ["id"])
+) -> DataFrame:
+    """Keep a table of each id's last arrival, and refresh a live table from it after every batch."""
+    repos, target = store.table(f"live/{name}_input"), store.table(f"live/{name}")
 
     def store_batch(winners: DataFrame, batch: Batch) -> None:
         repos.merge(winners, batch)
@@ -88,3 +82,4 @@ def _follow(
 
     updates = stream_input(store.spark, source, "repo_updates", pace.files_per_batch)
     run_stream(last_arrivals(updates, columns), name, store, pace, store_batch)
+    return target.read()

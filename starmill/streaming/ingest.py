@@ -5,16 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import fits_broadcast, lookup
+from starmill.operators.joins import lookup
+from starmill.operators.sizing import fits_broadcast
 from starmill.plans.ingest.extraction import STATUS_OK, explode_records
 from starmill.plans.ingest.loading import last_arrivals
-from starmill.plans.ingest.validation import check_records, is_valid, record_quarantine, rejects
+from starmill.plans.ingest.validation import check_records, is_valid, rejects
 from starmill.schemas import RECORD_ARRIVAL, REPO_FIELDS
 from starmill.sources.files import Tally, materialize
 from starmill.sources.inputs import read_input, stream_input
 from starmill.sources.table import Batch
 from starmill.sources.warehouse import Warehouse
-from starmill.streaming.repeats import aggregate_with_novelty, distinct_rows, first_copies
+from starmill.streaming.repeats import distinct_rows, first_copies, first_in_batch, with_batch_time
 from starmill.streaming.runner import Pace, run_stream
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def stream_ingest_records(
 ) -> DataFrame:
     """Validate the stream of raw records, quarantine the bad ones and upsert the rest."""
     store = Warehouse(spark, warehouse)
-    repos, quarantine = store.stored_copy(source, "repos"), record_quarantine(store)
+    repos, quarantine = store.stored_copy(source, "repos"), store.table("quarantine/raw_records")
 
     def store_batch(changed: DataFrame, batch: Batch) -> None:
         tally = Tally()
@@ -106,5 +107,6 @@ def _track_records_and_repos(checked: DataFrame) -> DataFrame:
     entries = checked.withColumn("is_repo", F.explode(roles)).withColumn("key", key)
     kept = F.when(is_repo | ~is_valid(), F.struct(*checked.columns))
     last = F.max_by(kept, F.struct(*RECORD_ARRIVAL)).alias("record")
-    tracked = aggregate_with_novelty(entries, ["is_repo", "key"], last)
+    is_new = first_in_batch().alias("is_new")
+    tracked = with_batch_time(entries).groupBy("is_repo", "key").agg(is_new, last)
     return tracked.select("is_repo", "is_new", "record.*")

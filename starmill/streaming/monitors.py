@@ -15,20 +15,20 @@ from starmill.plans.quality.feeds import with_feed
 from starmill.sources.inputs import read_input, stream_input
 from starmill.sources.table import Batch, Table
 from starmill.sources.warehouse import Warehouse
-from starmill.streaming.repeats import distinct_rows
+from starmill.streaming.repeats import distinct_rows, first_in_batch, with_batch_time
 from starmill.streaming.runner import Pace, run_stream
 
 WINDOW_DAYS = 7
 
 
-def add_counts(table: Table, counts: DataFrame, batch: Batch) -> None:
-    """Add a batch's counts, one row per key, to those in the table."""
-    if table.exists():
-        names = [name for name in counts.columns if name not in table.key]
-        stored = table.read().select(*table.key, F.struct(*names).alias("stored"))
-        sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in names}
-        counts = counts.join(stored, table.key, "left").withColumns(sums).drop("stored")
-    table.merge(counts, batch)
+def plus_stored(counts: DataFrame, table: Table) -> DataFrame:
+    """A batch's counts, one row per key, with those that the table already has added to them."""
+    if not table.exists():
+        return counts
+    names = [name for name in counts.columns if name not in table.key]
+    stored = table.read().select(*table.key, F.struct(*names).alias("stored"))
+    sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in names}
+    return counts.join(stored, table.key, "left").withColumns(sums).drop("stored")
 
 
 def stream_weekly_activity(
@@ -36,20 +36,14 @@ def stream_weekly_activity(
 ) -> DataFrame:
     """Count updates and repositories per language in sliding seven-day windows of change time."""
     store = Warehouse(spark, warehouse)
-    windows = store.table("live/weekly_activity", ["first_day", "language"])
+    windows = store.table("live/weekly_activity")
 
     def store_batch(sightings: DataFrame, batch: Batch) -> None:
-        add_counts(windows, _window_counts(sightings), batch)
+        windows.merge(plus_stored(_window_counts(sightings), windows), batch)
 
     updates = stream_input(spark, source, "repo_updates", pace.files_per_batch)
-    run_stream(distinct_rows(_sightings(updates)), "weekly_activity", store, pace, store_batch)
-    return windows.read().select(
-        utc_midnight(F.col("first_day")).alias("window_start"),
-        utc_midnight(F.date_add("first_day", WINDOW_DAYS)).alias("window_end"),
-        "language",
-        "update_count",
-        "repo_count",
-    )
+    run_stream(_first_sightings(updates), "weekly_activity", store, pace, store_batch)
+    return windows.read()
 
 
 def stream_quality_monitor(
@@ -57,7 +51,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count incoming raw records per feed and hour: all, invalid, with negative stars and fresh."""
     store = Warehouse(spark, warehouse)
-    hours = store.table("live/hourly_quality", ["feed", "hour_start"])
+    hours = store.table("live/hourly_quality")
 
     age_micros = F.unix_micros("fetched_at") - F.unix_micros("updated_at")
     findings = {
@@ -65,6 +59,7 @@ def stream_quality_monitor(
         "negative_stars": is_valid() & (F.col("stargazers_count") < 0),
         "fresh_count": is_valid() & (age_micros <= FRESHNESS // FRESHNESS.resolution),
     }
+    figures = "record_count", "invalid_count", "invalid_share", "negative_stars", "fresh_count"
 
     def store_batch(new: DataFrame, batch: Batch) -> None:
         by_run = new.groupBy("run_id", "hour_start").agg(
@@ -72,7 +67,9 @@ def stream_quality_monitor(
         )
         by_feed = with_feed(by_run, read_input(spark, source, "sync_runs")).groupBy(*hours.key)
         sums = (F.sum(name).alias(name) for name in ("record_count", *findings))
-        add_counts(hours, by_feed.agg(*sums), batch)
+        counts = plus_stored(by_feed.agg(*sums), hours)
+        share = F.col("invalid_count") / F.col("record_count")
+        hours.merge(counts.withColumn("invalid_share", share).select(*hours.key, *figures), batch)
 
     records = stream_input(spark, source, "raw_records", pace.files_per_batch)
     verdicts = check_records(records).select(
@@ -82,43 +79,40 @@ def stream_quality_monitor(
         *(holds.alias(name) for name, holds in findings.items()),
     )
     run_stream(distinct_rows(verdicts), "quality_monitor", store, pace, store_batch)
-    invalid_share = (F.col("invalid_count") / F.col("record_count")).alias("invalid_share")
-    return hours.read().select(
-        *hours.key, "record_count", "invalid_count", invalid_share, "negative_stars", "fresh_count"
-    )
+    return hours.read()
 
 
-def _sightings(updates: DataFrame) -> DataFrame:
-    """What each update shows, in a form that is equal for whatever must not count twice.
+def _first_sightings(updates: DataFrame) -> DataFrame:
+    """Tell for each update and each repository (``is_repo``) which windows see it first now.
 
-    An update is new to all of its windows at once, so it is listed under its day. A repository
-    (``is_repo``) may already be known to some of them, so it is listed under each first day.
+    One state row covers the seven windows that begin from day ``start`` on, and ``is_new`` has a
+    flag for each. An update needs one such row. A repository's rows begin at whole weeks, so that
+    its changes on different days meet in them.
     """
-    is_repo, changed_on = F.col("is_repo"), utc_date(F.col("updated_at"))
-    days = F.when(is_repo, _first_days(changed_on)).otherwise(F.array(changed_on))
-    return updates.withColumn("is_repo", F.explode(F.lit([False, True]))).select(
-        "is_repo",
-        F.when(is_repo, F.col("id")).otherwise(F.col("update_id")).alias("subject"),
-        filled_language(),
-        F.explode(days).alias("day"),
+    is_repo, day, start = F.col("is_repo"), F.col("day"), F.col("start")
+    earliest = day - (WINDOW_DAYS - 1)
+    weeks = F.array(*(end - F.pmod(end, F.lit(WINDOW_DAYS)) for end in (earliest, day)))
+    entries = (
+        updates.withColumn("day", F.unix_date(utc_date(F.col("updated_at"))))
+        .withColumn("is_repo", F.explode(F.lit([False, True])))
+        .withColumn("start", F.explode(F.when(is_repo, weeks).otherwise(F.array(earliest))))
+        .withColumn("subject", F.when(is_repo, F.col("id")).otherwise(F.col("update_id")))
     )
+    flags = (first_in_batch((start + step).between(earliest, day)) for step in range(WINDOW_DAYS))
+    by_subject = with_batch_time(entries).groupBy("is_repo", "subject", filled_language(), "start")
+    return by_subject.agg(F.array(*flags).alias("is_new"))
 
 
 def _window_counts(sightings: DataFrame) -> DataFrame:
-    is_repo, day, count = F.col("is_repo"), F.col("day"), F.col("count")
-    first_days = F.when(is_repo, F.array(day)).otherwise(_first_days(day))
+    first_day = F.date_from_unix_date(F.col("start") + F.col("step"))
+    window_start = utc_midnight(first_day).alias("window_start")
+    window_end = utc_midnight(F.date_add(first_day, WINDOW_DAYS)).alias("window_end")
     return (
-        sightings.groupBy("is_repo", "day", "language")
-        .count()
-        .withColumn("first_day", F.explode(first_days))
-        .groupBy("first_day", "language")
+        sightings.select("*", F.posexplode("is_new").alias("step", "is_counted"))
+        .where("is_counted")
+        .groupBy(window_start, window_end, "language")
         .agg(
-            F.sum(F.when(is_repo, 0).otherwise(count)).alias("update_count"),
-            F.sum(F.when(is_repo, count).otherwise(0)).alias("repo_count"),
+            F.count_if(~F.col("is_repo")).alias("update_count"),
+            F.count_if("is_repo").alias("repo_count"),
         )
     )
-
-
-def _first_days(day: Column) -> Column:
-    """The first day of each window that holds a day."""
-    return F.array(*(F.date_sub(day, days_back) for days_back in range(WINDOW_DAYS)))

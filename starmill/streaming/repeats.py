@@ -3,28 +3,32 @@
 A plain streaming ``dropDuplicates`` sends every copy of a row to the same task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.sources.inputs import with_origin
+
 _SALTS = 256
 
 
-def aggregate_with_novelty(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """A streaming aggregate whose column ``is_new`` marks the batch in which a key first appears.
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Stamp each row with its batch's start time, which stays the same in a replay."""
+    return stream.withColumn("_batch_time", F.current_timestamp())
+
+
+def first_in_batch(condition: Column | None = None) -> Column:
+    """Aggregate over stamped rows: whether the current batch brought the group's first row.
 
-    All rows of a batch share its start time, also in a replay. A key is new while its first and
-    last batch time are the same.
+    With a ``condition``, only rows that meet it can be the first.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*key).agg(is_new.alias("is_new"), *aggregates)
+    stamp = F.col("_batch_time")
+    return F.min(stamp if condition is None else F.when(condition, stamp)).eqNullSafe(F.max(stamp))
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:
     """Each different row once. Copies are combined before the shuffle; state holds whole rows."""
-    return aggregate_with_novelty(stream, stream.columns).where("is_new").drop("is_new")
+    tracked = with_batch_time(stream).groupBy(stream.columns).agg(first_in_batch().alias("is_new"))
+    return tracked.where("is_new").drop("is_new")
 
 
 def first_copies(files: DataFrame, key: str) -> DataFrame:
@@ -32,6 +36,5 @@ def first_copies(files: DataFrame, key: str) -> DataFrame:
 
     Copies are first thinned out in many tasks, by their place in the files. State holds only keys.
     """
-    salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(_SALTS))
-    thinned = files.withColumn("_salt", salt).dropDuplicates([key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates([key])
+    salted = with_origin(files).withColumn("salt", F.pmod("origin", F.lit(_SALTS)))
+    return salted.dropDuplicates([key, "salt"]).select(files.columns).dropDuplicates([key])
