@@ -56,7 +56,8 @@ FROM {LINE_UP} QUALIFY updated_at < newest_known_at"""
 CHANGE_FEED = f"""
 SELECT if(r.id IS NULL, 'insert', 'update') AS change_type,
     if(r.id IS NULL, NULL, concat_ws(',', {_CHANGED})) AS changed_fields, l.*
-FROM (SELECT {FIELDS} FROM {LOADED} EXCEPT SELECT * FROM repos) l LEFT JOIN repos r ON l.id = r.id"""
+FROM (SELECT {FIELDS} FROM {LOADED} EXCEPT SELECT * FROM repos) l
+LEFT JOIN repos r ON l.id = r.id"""
 
 STAR_TIER_TRANSITIONS = f"""
 SELECT coalesce(earlier, 'new') AS tier_before, tier_after, count(*) AS repo_count

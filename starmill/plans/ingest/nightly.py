@@ -49,7 +49,7 @@ class Ingest:
         self._state = warehouse.stored_copy(source, "sync_state")
 
     def load(self, pages: DataFrame, runs: DataFrame, full_refresh: bool = False) -> LoadCounts:
-        """Keep the pages' records in bronze, quarantine the invalid ones and upsert the new ones."""
+        """Keep the pages' records in bronze, quarantine the invalid and upsert the new ones."""
         records = self._warehouse.table("bronze/page_records").merge(page_records(pages, runs))
         is_loaded = is_valid()
         if not full_refresh:

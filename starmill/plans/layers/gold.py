@@ -89,7 +89,9 @@ def rank_in_language(spark: SparkSession, source: Source) -> DataFrame:
     return ranked(entries, ["language"], "stargazers_count", "rank_in_language")
 
 
-def build_gold_tables(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+def build_gold_tables(
+    spark: SparkSession, source: Source, warehouse: str | None = None
+) -> DataFrame:
     """Rebuild both gold tables as plain Parquet, and return the statistics as read back."""
     store = Warehouse(spark, warehouse)
     stats = store.overwrite(STATS_FOLDER, language_stats(spark, source))

@@ -23,6 +23,9 @@ DEFAULT_CUTOFF = datetime(2025, 3, 22, tzinfo=timezone.utc)
 # The common rate weighs as much as this many days of a repository's own record.
 _COMMON_RATE_DAYS = 0.5
 
+# Shorter records are too noisy to tell the common rate.
+_TELLING_DAYS = 3
+
 _MICROS_PER_DAY = 86_400e6
 
 
@@ -39,7 +42,7 @@ def forecast_stars(
     stars = F.col("newest.stargazers_count")
     gain = stars - F.col("oldest.stargazers_count")
     days_known = _days_between("oldest", "newest")
-    relative_rate = F.try_divide(gain, stars * days_known)
+    relative_rate = F.when(days_known >= _TELLING_DAYS, F.try_divide(gain, stars * days_known))
     common_rate = tracks.agg(F.percentile_approx(relative_rate, 0.5)).first()[0] or 0.0
     rate = (gain + _COMMON_RATE_DAYS * common_rate * stars) / (days_known + _COMMON_RATE_DAYS)
     predicted = F.greatest(stars + rate * _days_between("newest", "target"), F.lit(0.0))

@@ -79,7 +79,8 @@ WHERE fields <> ''"""
 
 FIELD_DRIFT = f"""
 SELECT field, CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS json_type,
     count(DISTINCT record_id) AS record_count, min(fetched_at) AS first_seen,
     max(fetched_at) AS last_seen, list_contains({FIELD_NAMES}, field) AS in_schema
 FROM (
@@ -102,7 +103,8 @@ LEFT JOIN sync_runs USING (run_id) GROUP BY 1, 2"""
 FEED_FRESHNESS = f"""
 SELECT feed, count(DISTINCT run_id) AS runs,
     count(DISTINCT run_id) FILTER (try_number > 1) AS retried_runs,
-    31 - count(DISTINCT night) FILTER (night BETWEEN '2025-03-01' AND '2025-03-31') AS missed_nights,
+    31 - count(DISTINCT night) FILTER (night BETWEEN '2025-03-01' AND '2025-03-31')
+        AS missed_nights,
     max(updated_at) AS newest_updated_at,
     coalesce(max(updated_at) >= {FRESH_FROM}, false) AS is_fresh
 FROM (SELECT *, {utc_date("started_at")} AS night FROM sync_runs)

@@ -22,7 +22,7 @@ _OWNERS_TRACKED = 4096
 # Halfway between the 1% of rows from which an owner is busy and the 0.5% below which it is not.
 _BUSY_SHARE = 0.0075
 
-# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
+# The tasks' sketches are merged in this many groups, so that no one task merges them all.
 _MERGE_GROUPS = 64
 
 
@@ -82,23 +82,18 @@ def approx_distinct_repos(
 def approx_busiest_owners(spark: SparkSession, source: str) -> DataFrame:
     """Find the owners whose repositories take 1% or more of the deliveries, and so of the quota.
 
-    Owners between 0.5% and 1% may be listed too. The table is scanned once, and only sketches are
-    shuffled.
+    Owners between 0.5% and 1% may be listed too. Only sketches and their entries are shuffled.
     """
     tracked = F.lit(_OWNERS_TRACKED)
-    partial = (
-        read_input(spark, source, "repo_updates")
-        .select(owner(), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("owner"), tracked)
+    updates = read_input(spark, source, "repo_updates")
+    owners = (
+        updates.select(owner(), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("owner"), tracked).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("rows").alias("total_rows"),
+        .agg(F.call_function("approx_top_k_estimate", sketch, tracked).alias("frequent"))
+        .select(F.inline("frequent").alias("owner", "rows"))
+        .groupBy("owner")
+        .agg(F.sum("rows").alias("approx_rows"))
+        .withColumn("total_rows", updates.agg(F.count("*")).scalar())
     )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    owners = merged.select(F.inline(frequent).alias("owner", "approx_rows"), "total_rows")
     return owners.where(F.col("approx_rows") >= F.col("total_rows") * _BUSY_SHARE)

@@ -72,3 +72,20 @@ SELECT * REPLACE (nullif(name, '') AS name, nullif(full_name, '') AS full_name,
     nullif(description, '') AS description, nullif(language, '') AS language,
     nullif(html_url, '') AS html_url)
 FROM repos"""
+
+# The exact figures that the sketches estimate.
+
+SORTED_STARS = f"""
+SELECT {LANGUAGE} AS language,
+    coalesce(list_sort(list(stargazers_count) FILTER (stargazers_count IS NOT NULL)), []) AS stars
+FROM repos GROUP BY 1"""
+
+DISTINCT_REPOS = f"""
+WITH dated AS (SELECT id, {utc_date("fetched_at")} AS seen FROM repo_updates)
+SELECT fetch_date, count(*) FILTER (seen = fetch_date) AS delivered_rows,
+    count(DISTINCT id) FILTER (seen = fetch_date) AS day_repos,
+    count(DISTINCT id) FILTER (seen > fetch_date - 7) AS week_repos,
+    count(DISTINCT id) AS total_repos
+FROM (SELECT DISTINCT seen AS fetch_date FROM dated) JOIN dated ON seen <= fetch_date GROUP BY 1"""
+
+OWNER_ROWS = f"SELECT {OWNER} AS owner, count(*) AS rows FROM repo_updates GROUP BY 1"

@@ -27,7 +27,8 @@ def utc_date(instant: str) -> str:
 
 
 def last_per_id(rows: str, order: str = LAST_FIRST) -> str:
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {order}) = 1)"
+    place = f"row_number() OVER (PARTITION BY id ORDER BY {order})"
+    return f"(SELECT * FROM {rows} QUALIFY {place} = 1)"
 
 
 def rounded(numerator: str, denominator: str) -> str:

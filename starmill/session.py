@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One job can compile more stages than the default of 100, and each stream batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,6 +16,15 @@ _FORMAT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
+_READING = {
+    "header": "true",
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    # A detected line ending would be normalised inside values too; naming LF leaves them alone.
+    "lineSep": "\n",
+    # By default NUL has this role, and is dropped from the values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # ``monotonically_increasing_id`` counts the rows of each partition in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
@@ -45,6 +54,4 @@ def write_csv(rows: DataFrame, path: str) -> int:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Empty text is written like null and comes back as null."""
-    reader = spark.read.schema(schema).options(**_FORMAT, header=True, multiLine=True)
-    # A detected line ending would be normalised inside values too; naming LF leaves them alone.
-    return reader.csv(path, lineSep="\n", mode="FAILFAST")
+    return spark.read.schema(schema).options(**_FORMAT, **_READING).csv(path)

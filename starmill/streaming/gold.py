@@ -73,7 +73,7 @@ def _follow(
     columns: Sequence[str],
     refresh: Callable[[Table, Table], None],
 ) -> DataFrame:
-    """Keep a table of each id's last arrival, and refresh a live table from it after every batch."""
+    """Keep a table of each id's last arrival, and refresh a live table from it in every batch."""
     repos, target = store.table(f"live/{name}_input"), store.table(f"live/{name}")
 
     def store_batch(winners: DataFrame, batch: Batch) -> None:

@@ -3,7 +3,6 @@
 import json
 import math
 from collections.abc import Iterable
-from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from starmill.schemas import SCHEMAS
 
 # Results of logarithms and regressions, which engines compute in different orders.
-_APPROXIMATE_COLUMNS = {"fork_factor"}
+_APPROXIMATE_COLUMNS = {"fork_factor", "log_stars", "log_forks"}
 
 
 def duck(source: str, statement: str) -> pa.Table:
@@ -29,8 +28,8 @@ def duck(source: str, statement: str) -> pa.Table:
 
 
 def records(rows: DataFrame) -> list[dict]:
-    """The rows as dictionaries, with times as aware instants."""
-    return rows.toArrow().to_pylist()
+    """The rows as dictionaries, with times as instants in UTC."""
+    return _in_utc(rows.toArrow()).to_pylist()
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -53,6 +52,14 @@ def assert_matches(actual: DataFrame, expected: pa.Table) -> None:
             assert is_close or one == other, f"{name} differs in {got} and {wanted}"
 
 
+def _in_utc(table: pa.Table) -> pa.Table:
+    fields = [
+        field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
+    return table.cast(pa.schema(fields))
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type).split("[")[0]) for column in table.schema]
 
@@ -64,9 +71,10 @@ def _comparable(table: pa.Table) -> list[tuple]:
     def plain(name: str, value: object) -> object:
         if name == "payload" and has_page_records:
             return json.dumps(json.loads(value, parse_float=_number), sort_keys=True)
-        return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
+        return value
 
-    return in_order(tuple(plain(*cell) for cell in row.items()) for row in table.to_pylist())
+    rows = _in_utc(table).to_pylist()
+    return in_order(tuple(plain(*cell) for cell in row.items()) for row in rows)
 
 
 def _number(text: str) -> float:
