@@ -1,9 +1,11 @@
-"""Exact rounding of quotients, halves away from zero.
+"""Counts, sums, and exact rounding of quotients with halves away from zero.
 
 Rounding a floating-point quotient gets ties wrong (1.005 is stored as 1.00499...), and sums of
 floats depend on the order of the rows. Whole-number arithmetic has neither problem.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,16 @@ def unscaled(units: Column, digits: int) -> Column:
     return units.cast("double") / 10**digits
 
 
+def counts_where(conditions: Mapping[str, Column]) -> list[Column]:
+    """Aggregates: the number of rows that meet each condition, under its name."""
+    return [F.count_if(holds).alias(name) for name, holds in conditions.items()]
+
+
+def sums_of(names: Iterable[str]) -> list[Column]:
+    """Aggregates: the sum of each column, under the same name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def wide_sum(value: Column) -> Column:
     """Aggregate: a sum of integers that cannot overflow."""
     return F.sum(value.cast(WIDE_INTEGER))

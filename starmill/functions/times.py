@@ -27,7 +27,7 @@ def parse_time(text: Column) -> Column:
     Spark's cast alone would also accept partial dates such as ``2025-03`` and zone names.
     """
     wall_clock = F.overlay(F.lit(_ZERO_TIME), F.regexp_extract(text, _ISO_TIME, 1), 1)
-    micros = F.unix_micros(F.concat(wall_clock, F.lit("Z")).try_cast("timestamp"))
+    micros = F.unix_micros(F.concat(wall_clock, F.lit("Z")).try_cast("timestamp_ltz"))
     return _calendar_time(micros - _offset_minutes(text) * 60_000_000)
 
 

@@ -24,20 +24,18 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    counted_on: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Add the columns of ``dimension``, which has one row per key, in an inner or left join.
 
     Null keys match each other. A dimension within the session's broadcast threshold is broadcast.
     Otherwise the hot keys are counted first, and the rows of each are spread over several tasks by
-    the hash of ``spread_by``. If ``rows`` is costly to compute, ``counted_on`` names a cheaper
-    table with about the same keys for that count.
+    the hash of ``spread_by``. That reads the keys of ``rows`` twice.
     """
     if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), on, how)
 
-    hot_keys = _hot_keys(rows if counted_on is None else counted_on, on, rows_per_salt)
+    hot_keys = _hot_keys(rows, on, rows_per_salt)
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(side: DataFrame) -> DataFrame:

@@ -10,23 +10,13 @@ from starmill.plans.history.versions import line_up
 from starmill.sources.files import materialize
 
 
-def name_links(rows: DataFrame) -> DataFrame:
-    """Edges (a, b) from each holder of a shared name to its lowest one, not between all pairs."""
-    named = rows.where(F.col("full_name") != "")
-    holders = named.select("id", fold_case(F.col("full_name")).alias("name"))
-    ends = holders.groupBy("name").agg(F.min("id").alias("b"), F.max("id").alias("highest"))
-    shared = materialize(ends.where(F.col("b") < F.col("highest")).drop("highest"), "shared-names")
-    linked = lookup(holders.distinct(), shared, ["name"], spread_by=["id"], counted_on=holders)
-    return linked.select(F.col("id").alias("a"), "b")
-
-
 def name_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Group the repositories that ever shared a full name, through renames and takeovers.
 
     Every id gets the lowest id of its group as ``lineage_id``, and the group's ``lineage_size``.
     """
     rows = line_up(spark, source)
-    members = connected_components(name_links(rows)).withColumnRenamed("node", "id")
+    members = connected_components(_name_links(rows)).withColumnRenamed("node", "id")
     lineages = members.groupBy("component").agg(
         F.min("id").alias("lineage_id"), F.count("*").alias("lineage_size")
     )
@@ -37,3 +27,12 @@ def name_lineage(spark: SparkSession, source: str) -> DataFrame:
         F.coalesce("lineage_id", "id").alias("lineage_id"),
         F.coalesce("lineage_size", F.lit(1)).alias("lineage_size"),
     )
+
+
+def _name_links(rows: DataFrame) -> DataFrame:
+    """Edges (a, b) from each holder of a shared name to its lowest one, not between all pairs."""
+    holders = rows.where(F.col("full_name") != "").withColumn("name", fold_case(F.col("full_name")))
+    ends = holders.groupBy("name").agg(F.min("id").alias("b"), F.max("id").alias("highest"))
+    shared = materialize(ends.where(F.col("b") < F.col("highest")).drop("highest"), "shared-names")
+    linked = lookup(holders, shared, ["name"], spread_by=["id", "origin"])
+    return linked.select(F.col("id").alias("a"), "b")

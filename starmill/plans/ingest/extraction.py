@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import json
 from starmill.operators.latest import latest
+from starmill.operators.sizing import spread_if_small
 from starmill.schemas import PAGE_RECORD_KEY
 from starmill.session import shuffle_partitions
 from starmill.sources.inputs import read_input
@@ -133,8 +134,9 @@ def _page_outcomes(pages: DataFrame) -> DataFrame:
         values = (page, F.lit(None), F.lit("missing"), F.lit(0))
         return F.struct(*(value.alias(name) for name, value in zip(columns, values)))
 
+    parsed = _with_body(spread_if_small(pages))
     # Read as booleans, the records are counted without being copied.
-    counted = _with_body(pages).withColumn("record_count", F.array_size(_records("boolean")))
+    counted = parsed.withColumn("record_count", F.array_size(_records("boolean")))
     outcome = F.when(F.isnull("document"), "failed").when(F.col("record_count") > 0, "read")
     judged = counted.withColumn("outcome", outcome.otherwise("empty"))
     next_page = F.try_add("page", F.lit(1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions.times import format_time, parse_time
 from starmill.operators.joins import lookup
 from starmill.plans.ingest.extraction import is_search
-from starmill.sources.inputs import read_input, read_optional_input
+from starmill.sources.inputs import read_input, read_optional_input, with_origin
 from starmill.sources.warehouse import Warehouse
 
 
@@ -40,12 +40,12 @@ def newest_change_by_feed(updates: DataFrame, runs: DataFrame) -> DataFrame:
 
 def incremental_slice(spark: SparkSession, source: str) -> DataFrame:
     """Select the updates that an incremental run takes, given each feed's watermark."""
-    updates = read_input(spark, source, "repo_updates")
+    updates = with_origin(read_input(spark, source, "repo_updates"))
     runs = read_input(spark, source, "sync_runs").select("run_id", "feed", "endpoint")
-    once = updates.select("update_id", "run_id", "id", "updated_at").distinct()
-    tagged = lookup(once, runs, ["run_id"], "left", spread_by=["update_id"], counted_on=updates)
-    marked = with_since(tagged, read_optional_input(spark, source, "sync_state"), ["update_id"])
-    return marked.where(is_new()).select("update_id", "id", "feed", "updated_at", "since")
+    tagged = lookup(updates, runs, ["run_id"], "left", spread_by=["origin"])
+    marked = with_since(tagged, read_optional_input(spark, source, "sync_state"), ["origin"])
+    taken = marked.where(is_new())
+    return taken.select("update_id", "id", "feed", "updated_at", "since").distinct()
 
 
 def advance_watermarks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import rounded_quotient, unscaled, wide_sum
+from starmill.functions.numbers import rounded_quotient, sums_of, unscaled, wide_sum
 from starmill.functions.repos import FORK_RATIO_DIGITS, filled_language, fork_ratio_units
 from starmill.operators.ranking import ranked, top_ranked
 from starmill.sources.inputs import Source, read_input
@@ -46,8 +46,7 @@ def language_totals(repos: DataFrame, *by: str) -> DataFrame:
 
 def combined_totals() -> list[Column]:
     """The aggregates that combine rows of totals."""
-    sums = [F.sum(name).alias(name) for name in ADDITIVE_TOTALS]
-    return [*sums, F.max("max_stars").alias("max_stars")]
+    return [*sums_of(ADDITIVE_TOTALS), F.max("max_stars").alias("max_stars")]
 
 
 def with_means(totals: DataFrame) -> DataFrame:
@@ -80,7 +79,8 @@ def top_repos_by_language(
 ) -> DataFrame:
     """Report each language's most-starred repositories, ties included."""
     leaders = top_repos(read_input(spark, source, "repos"), top)
-    return leaders.orderBy("language", "rank_in_language", "id").drop("id")
+    # A sort samples its input first. Behind a shuffle that reads the leaders, not the table again.
+    return leaders.hint("rebalance").orderBy("language", "rank_in_language", "id").drop("id")
 
 
 def rank_in_language(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.clock import DEFAULT_AS_OF
 from starmill.operators.joins import lookup
 from starmill.operators.latest import latest
+from starmill.operators.sizing import spread_if_small
 from starmill.plans.ingest.validation import check_records, is_valid, rejects
 from starmill.plans.layers import gold
 from starmill.plans.layers.silver import enrich
@@ -47,13 +48,13 @@ def medallion_refresh(
 
 
 def _load_raw_records(records: DataFrame, store: Warehouse) -> DataFrame:
-    """Keep the records in bronze, quarantine or upsert each, and return the repository table."""
-    bronze = store.table("bronze/raw_records").merge(records.distinct())
-    repos = store.table("repos")
-    tally = Tally()
+    """Copy the records to bronze as delivered, quarantine or upsert each, and return the table."""
+    bronze, repos, tally = store.table("bronze/raw_records"), store.table("repos"), Tally()
+    bronze.replace(spread_if_small(records))
+    watched = tally.watch(check_records(bronze.read()), valid=is_valid(), invalid=~is_valid())
     with temporary_scratch(store.spark):
-        checked = materialize(tally.watch(check_records(bronze), valid=is_valid()), "checked")
-        store.table("quarantine/raw_records").merge(rejects(checked))
+        checked = materialize(watched, "checked-records")
+        store.table("quarantine/raw_records").merge(rejects(checked).distinct())
         repos.merge(latest(checked.where(is_valid()), ["id"], RECORD_ARRIVAL, REPO_FIELDS))
-    log.info("records: %d valid, %d invalid", tally["valid"], tally["rows"] - tally["valid"])
+    log.info("delivered records: %d valid, %d invalid", tally["valid"], tally["invalid"])
     return repos.read()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.clock import DEFAULT_AS_OF, FRESHNESS
+from starmill.functions.numbers import counts_where, sums_of
 from starmill.plans.quality.dumps import with_parsed_times
 from starmill.sources.files import materialize
 from starmill.sources.inputs import Source, has_input, read_input
@@ -63,7 +64,7 @@ class QualityError(Exception):
 
 
 def quality_report(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
-    """One row per named table and check. Each column is read once, and only ids are shuffled."""
+    """One row per named table and check. One scan of a table serves all its checks."""
     return reduce(DataFrame.union, (_report(name, rows, as_of) for name, rows in tables.items()))
 
 
@@ -97,14 +98,17 @@ def quality_gate(
 
 def _report(table_name: str, repos: DataFrame, as_of: datetime) -> DataFrame:
     stars = F.col("stargazers_count")
-    repeated_ids = repos.groupBy("id").count().where(F.col("count") > 1)
-    values = repos.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("name")).alias("no_null_names"),
-        F.count_if(stars.isNull()).alias("no_null_stars"),
-        F.count_if(stars < 0).alias("no_negative_stars"),
-        F.count_if(F.col("updated_at") >= as_of - FRESHNESS).alias("data_freshness"),
-    ).withColumn("no_duplicate_ids", repeated_ids.agg(F.count("*")).scalar())
+    counted = {
+        "row_count": F.lit(True),
+        "no_null_names": F.isnull("name"),
+        "no_null_stars": stars.isNull(),
+        "no_negative_stars": stars < 0,
+        "data_freshness": F.col("updated_at") >= as_of - FRESHNESS,
+    }
+    by_id = repos.groupBy("id").agg(*counts_where(counted))
+    values = by_id.agg(
+        *sums_of(counted), F.count_if(F.col("row_count") > 1).alias("no_duplicate_ids")
+    )
     rows = (
         F.struct(
             F.lit(name).alias("check_name"),

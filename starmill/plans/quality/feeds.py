@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.clock import DEFAULT_AS_OF, FRESHNESS, Period
 from starmill.functions import json
+from starmill.functions.numbers import counts_where, sums_of
 from starmill.functions.times import utc_date
 from starmill.operators.sizing import spread_if_small
 from starmill.plans.history.versions import line_up
@@ -72,9 +73,7 @@ def fetch_health(spark: SparkSession, source: str) -> DataFrame:
         "timeouts": status.isNull(),
         "other_errors": ~status.isin(STATUS_OK, STATUS_RATE_LIMITED),
     }
-    counts = responses.groupBy("run_id", "fetch_date").agg(
-        *(F.count_if(holds).alias(name) for name, holds in outcomes.items())
-    )
+    counts = responses.groupBy("run_id", "fetch_date").agg(*counts_where(outcomes))
     # Every response but the first to its page is a retry.
     first_tries = (
         dated.groupBy("run_id", "page")
@@ -88,7 +87,7 @@ def fetch_health(spark: SparkSession, source: str) -> DataFrame:
     return (
         with_feed(by_run, read_input(spark, source, "sync_runs"))
         .groupBy("feed", "fetch_date")
-        .agg(*(F.sum(name).alias(name) for name in (*outcomes, "retries")))
+        .agg(*sums_of([*outcomes, "retries"]))
     )
 
 

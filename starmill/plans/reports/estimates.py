@@ -10,8 +10,8 @@ from starmill.sources.warehouse import Warehouse
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A KLL sketch of this size misses a rank by under 0.1% of the values.
-_QUANTILE_SKETCH_SIZE = 4096
+# A KLL sketch of this size misses a rank by under 0.15% of the values.
+_QUANTILE_SKETCH_SIZE = 2048
 
 # 2**15 HyperLogLog registers have a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
@@ -22,7 +22,7 @@ _OWNERS_TRACKED = 4096
 # Halfway between the 1% of rows from which an owner is busy and the 0.5% below which it is not.
 _BUSY_SHARE = 0.0075
 
-# The tasks' sketches are merged in this many groups, so that no one task merges them all.
+# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
 _MERGE_GROUPS = 64
 
 
@@ -30,11 +30,17 @@ def approx_star_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each language's median and tail star counts, where the mean misleads."""
     sketches = (
         read_input(spark, source, "repos")
-        .groupBy(filled_language())
+        .select(filled_language(), "stargazers_count", _merge_group())
+        .groupBy("language", "merge_group")
         .agg(
             F.count("stargazers_count").alias("value_count"),
             F.kll_sketch_agg_bigint("stargazers_count", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("language")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     has_values = F.col("value_count") > 0
     quantiles = {
@@ -54,11 +60,14 @@ def approx_distinct_repos(
     """
     daily = (
         read_input(spark, source, "repo_updates")
-        .groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"))
+        .select(utc_date(F.col("fetched_at")).alias("fetch_date"), "id", _merge_group())
+        .groupBy("fetch_date", "merge_group")
         .agg(
-            F.count("*").alias("delivered_rows"),
+            F.count("*").alias("rows"),
             F.hll_sketch_agg("id", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
+        .groupBy("fetch_date")
+        .agg(F.sum("rows").alias("delivered_rows"), F.hll_union_agg("sketch").alias("sketch"))
     )
     sketches = Warehouse(spark, warehouse).table("gold/daily_repo_sketches")
     sketches.merge(daily)
@@ -88,7 +97,7 @@ def approx_busiest_owners(spark: SparkSession, source: str) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", F.col("owner"), tracked)
     updates = read_input(spark, source, "repo_updates")
     owners = (
-        updates.select(owner(), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        updates.select(owner(), _merge_group())
         .groupBy("merge_group")
         .agg(F.call_function("approx_top_k_estimate", sketch, tracked).alias("frequent"))
         .select(F.inline("frequent").alias("owner", "rows"))
@@ -97,3 +106,7 @@ def approx_busiest_owners(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("total_rows", updates.agg(F.count("*")).scalar())
     )
     return owners.where(F.col("approx_rows") >= F.col("total_rows") * _BUSY_SHARE)
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -47,7 +47,7 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "repos": ("id",),
     "sync_state": ("feed",),
     "bronze/page_records": PAGE_RECORD_KEY,
-    "bronze/raw_records": ("record_id",),
+    "bronze/raw_records": (),
     "bronze/response_records": (),
     "quarantine/page_records": PAGE_RECORD_KEY,
     "quarantine/raw_records": ("record_id",),

@@ -8,8 +8,10 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -19,16 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.times import format_time, parse_time
-from starmill.schemas import (
-    BIGINT,
-    NOT_NULL_FIELDS,
-    NUMBER_FIELDS,
-    REPO_FIELDS,
-    REPO_TYPES,
-    TEXT,
-    TIME,
-    TIME_FIELDS,
-)
+from starmill.schemas import NUMBER_FIELDS, REPO_FIELDS, TIME, TIME_FIELDS
+from starmill.sources.dialects import DIALECTS, Dialect
 from starmill.sources.files import scratch_path
 
 log = logging.getLogger(__name__)
@@ -37,19 +31,10 @@ DEFAULT_BATCH_SIZE = 10_000
 
 _MIN_ROWS_PER_READER = 2_000
 
-
-class _Dialect(NamedTuple):
-    text: str
-    time: str
-    one_row_after: str = "OFFSET {} ROWS FETCH FIRST 1 ROW ONLY"
-
-
-# Times are stored as ISO 8601 text where the database has no type with a zone. JDBC would
-# otherwise convert them through the JVM's zone, which is lossy when the clocks change.
-_DIALECTS = {
-    "postgresql": _Dialect("TEXT", "TIMESTAMP WITH TIME ZONE"),
-    "sqlite": _Dialect("TEXT", "TEXT", "LIMIT 1 OFFSET {}"),
-    "derby": _Dialect("CLOB", "VARCHAR(32)"),
+# Derby would otherwise write a log into the working directory, and cache only a few megabytes.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "4000",
 }
 
 
@@ -68,15 +53,22 @@ class Database:
         if not spark.sparkContext._jsc.isLocal() or location.scheme not in ("", "file"):
             raise ValueError("an embedded database needs local mode; name a database server")
         settings = spark._jvm.System.getProperties()
-        settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        for key, value in _EMBEDDED_SETTINGS.items():
+            settings.putIfAbsent(key, value)
         return cls(f"jdbc:derby:{location.path};create=true")
 
     @property
-    def dialect(self) -> _Dialect:
-        for name, dialect in _DIALECTS.items():
+    def writers(self) -> int:
+        """How many transactions may change one table at a time."""
+        return self.connections if self.dialect.has_concurrent_upserts else 1
+
+    @property
+    def dialect(self) -> Dialect:
+        """The dialect that the URL names."""
+        for name, dialect in DIALECTS.items():
             if self.url.startswith(f"jdbc:{name}:"):
                 return dialect
-        raise ValueError(f"expected a JDBC URL for one of: {', '.join(_DIALECTS)}")
+        raise ValueError(f"expected a JDBC URL for one of: {', '.join(DIALECTS)}")
 
 
 class DatabaseTable:
@@ -90,13 +82,10 @@ class DatabaseTable:
         self.name = name
 
     def create_if_absent(self) -> None:
-        columns = ", ".join(
-            f'"{name}" {self._sql_type(name)}' + (" NOT NULL" if name in NOT_NULL_FIELDS else "")
-            for name in REPO_FIELDS
-        )
+        """Create the table unless it exists."""
         with self._connect() as link:
             if not link.has_table(self.name):
-                link.run(f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("id"))')
+                link.run(self.database.dialect.create_table(self.name))
 
     def upsert(self, repos: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
         """Insert or replace ``repos``, which hold each id once, in all-or-nothing batches."""
@@ -105,11 +94,8 @@ class DatabaseTable:
             try:
                 self._stage(repos, stage, batch_size)
                 link.run(f'CREATE INDEX {stage}_order ON {stage} ("batch", "id", "copy")')
-                statements = self._move_statements(stage)
-                next_batch = f'SELECT MIN("batch") FROM {stage} WHERE "batch" > ?'
-                batch = -1
-                while (batch := link.number(next_batch, batch)) is not None:
-                    link.run(*statements, parameter=batch)
+                with ThreadPoolExecutor(self.database.writers) as pool:
+                    list(pool.map(partial(self._move_batches, stage), range(self.database.writers)))
             finally:
                 if link.has_table(stage):
                     link.run(f"DROP TABLE {stage}")
@@ -146,34 +132,26 @@ class DatabaseTable:
         options = {**self.database.properties, "numPartitions": str(self.database.connections)}
         staged.write.jdbc(self.database.url, stage, mode="append", properties=options)
 
-    def _move_statements(self, stage: str) -> tuple[str, str]:
-        names = ", ".join(f'"{name}"' for name in REPO_FIELDS)
-        values = ", ".join(
-            f'CAST(s."{name}" AS {self._sql_type(name)})' if name in TIME_FIELDS else f's."{name}"'
-            for name in REPO_FIELDS
-        )
-        return (
-            f'DELETE FROM {self.name} WHERE "id" IN (SELECT "id" FROM {stage} WHERE "batch" = ?)',
-            f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {stage} s"
-            f' WHERE s."batch" = ? AND s."copy" = (SELECT MIN(twin."copy") FROM {stage} twin'
-            ' WHERE twin."batch" = s."batch" AND twin."id" = s."id")',
-        )
+    def _move_batches(self, stage: str, writer: int) -> None:
+        """Upsert one writer's share of the staged batches. No two batches hold the same id."""
+        statements = self.database.dialect.upsert_batch(self.name, stage)
+        next_batch = f'SELECT MIN("batch") FROM {stage} WHERE "batch" > ?'
+        with self._connect() as link:
+            batch = -1
+            while (batch := link.number(next_batch, batch)) is not None:
+                if batch % self.database.writers == writer:
+                    link.run(*statements, parameter=batch)
 
     def _key_cuts(self) -> list[int]:
         with self._connect() as link:
             total = link.number(f"SELECT COUNT(*) FROM {self.name}")
             readers = max(1, min(self.database.connections, total // _MIN_ROWS_PER_READER))
-            skip = self.database.dialect.one_row_after.format(total // readers)
-            next_cut = f'SELECT "id" FROM {self.name} WHERE "id" >= ? ORDER BY "id" {skip}'
+            next_cut = self.database.dialect.id_after(self.name, total // readers)
             cuts = [-(2**63)]
             while len(cuts) < readers and (cut := link.number(next_cut, cuts[-1])) is not None:
                 cuts.append(cut)
         return cuts[1:]
 
-    def _sql_type(self, name: str) -> str:
-        dialect = self.database.dialect
-        return {BIGINT: "BIGINT", TEXT: dialect.text, TIME: dialect.time}[REPO_TYPES[name]]
-
     @contextmanager
     def _connect(self) -> Iterator["_Link"]:
         java, url = self.spark._jvm.java, self.database.url

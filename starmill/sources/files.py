@@ -10,6 +10,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.numbers import counts_where
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
@@ -19,11 +21,10 @@ class Folder:
     """A folder that need not exist yet. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path_class(self.path).getFileSystem(hadoop_settings)
+        given = self._path_class(str(path))
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -106,8 +107,7 @@ class Tally:
 
     def watch(self, rows: DataFrame, **conditions: Column) -> DataFrame:
         """Count all rows as ``rows``, and those that meet each condition under its name."""
-        counts = (F.count_if(holds).alias(name) for name, holds in conditions.items())
-        return rows.observe(self._observation, F.count("*").alias("rows"), *counts)
+        return rows.observe(self._observation, *counts_where({"rows": F.lit(True), **conditions}))
 
     def __getitem__(self, name: str) -> int:
         """A count, once the write is done. Spark reports none for a plan it knew to be empty."""

@@ -4,9 +4,10 @@ Every write goes to a new folder and then publishes a small numbered commit file
 folders that make up that version. Readers open only what a commit lists, so they never see a
 write that stopped midway, and a DataFrame keeps showing the version it was made from.
 
-A merge writes only the changed rows, and readers lay them over the base. Once the changes have
-grown as large as the base they are folded into it, so over time a load costs in proportion to its
-own size and not to the table's. A table has one writer at a time.
+A merge writes only the changed rows, and readers lay them over the base with an anti-join. When the
+changes have piled up to the size of the base they are folded into it, so over time a load costs in
+proportion to its own size and not to the table's. Folding also buckets a large base by its key,
+after which no read or merge shuffles it. A table has one writer at a time.
 """
 
 import dataclasses
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from starmill.operators.latest import latest
+from starmill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from starmill.sources.files import Folder
 
 # An optional boolean column of the rows given to ``merge``; true removes the row's key.
@@ -53,6 +55,7 @@ class _Commit:
     operation: str = ""
     columns: list[dict] = field(default_factory=list)
     base: list[str] = field(default_factory=list)
+    buckets: int = 1
     changes: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
@@ -75,6 +78,7 @@ class Table:
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
+        """Whether anything was ever committed."""
         return self._folder.exists(_commit_file(1))
 
     def version(self) -> int:
@@ -92,6 +96,7 @@ class Table:
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
 
     def includes(self, batch: Batch) -> bool:
+        """Whether the table already has a batch."""
         return self._commit().includes(batch)
 
     def last_batch(self, writer: str) -> int | None:
@@ -110,12 +115,7 @@ class Table:
         commit = self._commit(version)
         if not commit.version:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        rows = self._scan(commit.schema, commit.base, keys)
-        if not commit.changes:
-            return rows
-        changes = self._changes(commit.schema, commit.changes, keys)
-        untouched = rows.join(changes.keys, self.key, "left_anti")
-        return untouched.unionByName(changes.rows).select(commit.schema.names)
+        return reduce(DataFrame.union, self._parts(commit, keys))
 
     def changes_between(self, old: int, new: int) -> Changes | None:
         """What was merged after version ``old`` up to ``new``; None if the table was replaced."""
@@ -130,7 +130,9 @@ class Table:
         commit = self._commit()
         if not commit.includes(batch):
             base, columns = [self._write(rows)], _columns(rows.schema)
-            self._publish(commit, "replace", batch, columns=columns, base=base, changes=[])
+            self._publish(
+                commit, "replace", batch, columns=columns, base=base, buckets=1, changes=[]
+            )
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to a table without a key, creating it if it is absent."""
@@ -169,9 +171,15 @@ class Table:
     def compact(self) -> None:
         """Fold all changes into the base, so that reading is a plain scan again."""
         commit = self._commit()
-        if commit.changes:
-            base = [self._write(self.read(commit.version))]
-            self._publish(commit, "compact", base=base, changes=[])
+        buckets = bucket_count(self._size(commit.base + commit.changes)) if self.key else 1
+        if not commit.changes and buckets == commit.buckets:
+            return
+        folder = _new_folder()
+        if buckets > 1:
+            write_bucketed(self._parts(commit), self._folder / folder, self.key, buckets)
+        else:
+            self.read(commit.version).write.parquet(self._folder / folder)
+        self._publish(commit, "compact", base=[folder], buckets=buckets, changes=[])
 
     def unused_paths(self, keep_versions: int) -> list[str]:
         """The data folders that none of the newest ``keep_versions`` versions needs.
@@ -197,6 +205,19 @@ class Table:
             combined = self._write(self._scan(commit.schema, by_size[:half]))
             self._publish(commit, "compact", base=[*by_size[half:], combined])
 
+    def _parts(self, commit: _Commit, keys: DataFrame | None = None) -> list[DataFrame]:
+        """A version's untouched rows and, if there are any, its changed ones."""
+        if commit.buckets > 1:
+            path = self._folder / commit.base[0]
+            base = read_bucketed(self.spark, commit.schema, path, self.key, commit.buckets)
+        else:
+            base = self._scan(commit.schema, commit.base)
+        parts = [self._having(base, keys)]
+        if commit.changes:
+            changes = self._changes(commit.schema, commit.changes, keys)
+            parts = [parts[0].join(changes.keys, self.key, "left_anti"), changes.rows]
+        return [part.select(commit.schema.names) for part in parts]
+
     def _changes(
         self, schema: StructType, folders: Sequence[str], keys: DataFrame | None = None
     ) -> Changes:
@@ -220,13 +241,16 @@ class Table:
         self, schema: StructType, folders: Sequence[str], keys: DataFrame | None = None
     ) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*(self._folder / name for name in folders))
-        return rows if keys is None else rows.join(keys, self.key, "left_semi").select(schema.names)
+        return self._having(rows, keys)
+
+    def _having(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(self._folder.size(name) for name in folders)
 
     def _write(self, rows: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
+        name = _new_folder()
         rows.write.parquet(self._folder / name)
         return name
 
@@ -248,12 +272,16 @@ class Table:
         return commit
 
 
+def _new_folder() -> str:
+    return f"data-{uuid.uuid4().hex}"
+
+
 def _commit_file(version: int) -> str:
     return f"commit-{version:010d}.json"
 
 
 def _columns(*schemas: StructType) -> list[dict]:
-    fields = {column.name: column for schema in schemas for column in schema}
+    fields = {column.name: column for schema in schemas for column in schema.toNullable()}
     return [column.jsonValue() for name, column in fields.items() if name != DELETED]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.clock import FRESHNESS
+from starmill.functions.numbers import counts_where, sums_of
 from starmill.functions.repos import filled_language
 from starmill.functions.times import utc_date, utc_hour, utc_midnight
 from starmill.plans.ingest.validation import check_records, is_valid
@@ -55,6 +56,7 @@ def stream_quality_monitor(
 
     age_micros = F.unix_micros("fetched_at") - F.unix_micros("updated_at")
     findings = {
+        "record_count": F.lit(True),
         "invalid_count": ~is_valid(),
         "negative_stars": is_valid() & (F.col("stargazers_count") < 0),
         "fresh_count": is_valid() & (age_micros <= FRESHNESS // FRESHNESS.resolution),
@@ -62,12 +64,10 @@ def stream_quality_monitor(
     figures = "record_count", "invalid_count", "invalid_share", "negative_stars", "fresh_count"
 
     def store_batch(new: DataFrame, batch: Batch) -> None:
-        by_run = new.groupBy("run_id", "hour_start").agg(
-            F.count("*").alias("record_count"), *(F.count_if(name).alias(name) for name in findings)
-        )
+        flags = {name: F.col(name) for name in findings}
+        by_run = new.groupBy("run_id", "hour_start").agg(*counts_where(flags))
         by_feed = with_feed(by_run, read_input(spark, source, "sync_runs")).groupBy(*hours.key)
-        sums = (F.sum(name).alias(name) for name in ("record_count", *findings))
-        counts = plus_stored(by_feed.agg(*sums), hours)
+        counts = plus_stored(by_feed.agg(*sums_of(findings)), hours)
         share = F.col("invalid_count") / F.col("record_count")
         hours.merge(counts.withColumn("invalid_share", share).select(*hours.key, *figures), batch)
 

@@ -1,5 +1,7 @@
 """The database table, on a database embedded in Spark's own JVM."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -7,6 +9,7 @@ from starmill.plans.layers import sql as layers_sql
 from starmill.plans.layers.gold import build_gold_tables
 from starmill.plans.quality.checks import quality_gate
 from starmill.plans.upkeep import import_repos
+from starmill.sources import database as database_module
 from starmill.sources.database import Database, DatabaseTable
 from starmill.sources.inputs import read_input
 from tests.compare import assert_matches, duck, tuples
@@ -61,6 +64,14 @@ def test_a_failing_batch_is_undone_whole(spark, database, table):
     assert tuples(table.read(), "id", "forks_count") == [(0, 1), (1, 2), (2, 0), (3, 0)]
 
 
+def test_several_writers_cover_all_batches(spark, table, monkeypatch):
+    # They take turns here, because Derby's writers would wait for each other's locks.
+    monkeypatch.setattr(Database, "writers", 3)
+    monkeypatch.setattr(database_module, "ThreadPoolExecutor", lambda size: ThreadPoolExecutor(1))
+    table.upsert(frame(spark, "repos", [repo(number) for number in range(50)]), batch_size=4)
+    assert tuples(table.read(), "id") == [(number,) for number in range(50)]
+
+
 def test_readers_get_equal_shares_however_the_ids_lie(spark, table):
     ids = [-(2**63), *range(8000), 2**63 - 1]
     table.upsert(frame(spark, "repos", [repo(number) for number in ids]))

@@ -106,7 +106,25 @@ def test_changes_are_known_across_a_compaction_but_not_a_replacement(table, rows
     table.replace(table.read())
     assert table.changes_between(1, table.version()) is None
     unused = table.unused_paths(keep_versions=1)
-    assert len(unused) == 4 and str(folder_of(table.read())) not in unused
+    assert len(unused) == 4 and folder_of(table.read()).name not in " ".join(unused)
+
+
+def test_a_large_base_is_bucketed_and_then_never_shuffled(
+    spark, table, rows, without_broadcasts, monkeypatch, capsys
+):
+    monkeypatch.setattr(table_module, "bucket_count", lambda size: 8)
+    expected = {key: "base" for key in range(500)}
+    table.merge(rows(expected))
+    for changes in ({3: "new", 4: None, 500: "added"}, {3: None, 4: "back"}):
+        table.compact()
+        table.merge(rows(changes))
+        expected |= changes
+        assert dict(tuples(table.read())) == {key: text for key, text in expected.items() if text}
+
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert spark.catalog.listTables() == []
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(spark):

@@ -1,11 +1,13 @@
 """The rules for raw records, case by case. The broken payloads are made up for the tests."""
 
 import json
+from random import Random
 
 import pytest
 
 from starmill.plans.ingest.validation import check_records
 from starmill.schemas import REPO_FIELDS
+from tests import plain_validation
 from tests.compare import records
 from tests.rows import frame, payload, raw_record, repo, utc
 
@@ -50,6 +52,7 @@ FIELD_CASES = [
     ("description", '" "', ""),
     ("description", json.dumps(" " * 600 + "d" * 499 + " tail"), "d" * 499 + " "),
     ("description", "false", INVALID),
+    ("description", '[{"a`.b":' * 490 + "1" + "}]" * 490, INVALID),
     ("language", '" padded "', " padded "),
     ("language", json.dumps("l" * 101), INVALID),
     ("language", "[]", INVALID),
@@ -88,6 +91,7 @@ PAYLOAD_CASES = [
     (VALID.replace("null", "NaN"), "payload"),
     (VALID.replace("Alpha", "raw\ttab"), "payload"),
     (VALID.replace(": 10", ": 010"), "payload"),
+    ("[" * 100_000, "payload"),
 ]
 
 
@@ -119,3 +123,19 @@ def test_field_is_cleaned_or_rejected(checked, field, text, value):
 def test_payload_is_judged_whole_and_kept_if_invalid(checked, text, bad_fields):
     assert checked[text]["bad_fields"] == bad_fields
     assert checked[text]["payload"] == (text if bad_fields else None)
+
+
+def test_randomly_damaged_payloads_are_judged_as_in_plain_python(spark):
+    dice = Random(1)
+    intact = [VALID, payload(2, id=" 2 ", description=" text ", created_at=1_700_000_000)]
+    pieces = [*'{}[]",:.-+e0159TZ \\\n', "", "", "\xa0", "null", "true", ".0", "\\u0041"]
+
+    def damaged(text):
+        place = dice.randrange(len(text) + 1)
+        return text[:place] + dice.choice(pieces) + text[place + dice.randrange(3) :]
+
+    texts = [damaged(dice.choice(intact)) for _ in range(5000)]
+    rows = frame(spark, "raw_records", [raw_record(*entry) for entry in enumerate(texts)])
+    for row in records(check_records(rows)):
+        text, cleaned = texts[row["record_id"]], {name: row[name] for name in REPO_FIELDS}
+        assert (row["bad_fields"] or cleaned) == plain_validation.check(text), text
