@@ -40,4 +40,5 @@ class Period(NamedTuple):
 
     @property
     def days(self) -> int:
+        """The number of dates."""
         return (self.last - self.first).days + 1

@@ -1,8 +1,8 @@
 """Batch jobs and reports.
 
 Every job is a function ``job(spark, source, ...)`` that returns its result as a DataFrame.
-``source`` is the folder of the input tables. Jobs that store something also take ``warehouse``;
-without one they work in a new folder under ``spark.checkpoint.dir``, which makes a dry run.
+``source`` holds the input tables; see ``starmill.sources.inputs``. Jobs that store something also
+take ``warehouse``; without one they make a dry run in a new folder under ``spark.checkpoint.dir``.
 
 The ``sql`` module of each package states the same results in DuckDB's SQL, for the tests.
 """

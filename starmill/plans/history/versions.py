@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.windows import SlicedWindow, following, max_before, previous, sum_before
-from starmill.schemas import REPO_FIELDS, UPDATE_ARRIVAL, VALUE_FIELDS
+from starmill.schemas import REPO_FIELDS, VALUE_FIELDS
 from starmill.sources.inputs import read_input, with_origin
 from starmill.sources.warehouse import Warehouse
 

@@ -22,9 +22,9 @@ from starmill.plans.ingest.watermarks import is_new, with_since
 from starmill.plans.quality.checks import enforce, run_checks
 from starmill.schemas import PAGE_RECORD_ARRIVAL, PAGE_RECORD_KEY, REPO_FIELDS
 from starmill.sources.api import Api
+from starmill.sources.commits import Batch
 from starmill.sources.files import Tally, materialize, temporary_scratch
 from starmill.sources.inputs import read_input
-from starmill.sources.table import Batch
 from starmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -14,9 +14,10 @@ from starmill.functions.repos import filled_language
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.plans.layers import gold
 from starmill.plans.layers.silver import enrich
+from starmill.sources.commits import Batch
 from starmill.sources.files import Tally, materialize
 from starmill.sources.inputs import read_input
-from starmill.sources.table import DELETED, Batch, Changes, Table
+from starmill.sources.table import DELETED, Changes, Table
 from starmill.sources.warehouse import Warehouse
 
 _WRITER = "repository table version"
@@ -70,7 +71,8 @@ def incremental_gold_refresh(
 ) -> DataFrame:
     """Merge the updates into silver and adjust the gold statistics of the affected languages.
 
-    The first run stores both layers for the source's repository table before it does so.
+    The first run stores both layers for the source's repository table before it does so. Rows
+    without an update keep the ``repo_age_days`` of the run that wrote them.
     """
     store = Warehouse(spark, warehouse)
     silver, totals = store.table("silver/repos"), store.table("gold/language_totals")

@@ -21,6 +21,8 @@ MIN_ROWS = 100
 
 
 class Check(NamedTuple):
+    """The test that a counted value must pass, and what to say if it does not."""
+
     passes: Callable[[Column], Column]
     message: str
 
@@ -45,6 +47,8 @@ CHECKS = {
 
 
 class CheckResult(NamedTuple):
+    """One row of the quality report."""
+
     table_name: str
     check_name: str
     value: int

@@ -23,10 +23,12 @@ LAST_FIRST = "fetched_at DESC NULLS LAST, update_id DESC"
 
 
 def utc_date(instant: str) -> str:
+    """The UTC calendar date of an instant."""
     return f"timezone('UTC', {instant})::DATE"
 
 
 def last_per_id(rows: str, order: str = LAST_FIRST) -> str:
+    """Each id's row that comes first in an order, by default its last arrival."""
     place = f"row_number() OVER (PARTITION BY id ORDER BY {order})"
     return f"(SELECT * FROM {rows} QUALIFY {place} = 1)"
 
@@ -39,10 +41,12 @@ def rounded(numerator: str, denominator: str) -> str:
 
 
 def mean(value: str) -> str:
+    """Aggregate: the mean of integers, rounded to a whole number."""
     return rounded(f"sum({value})", f"count({value})") + "::DOUBLE"
 
 
 def parsed_time(text: str) -> str:
+    """ISO 8601 text as an instant; null if it is no real calendar time."""
     clock = r"([01]\d|2[0-3]):[0-5]\d"
     shape = rf"\d{{4}}-\d\d-\d\d([T ]{clock}(:[0-5]\d(\.\d+)?)?(Z|[+-]{clock})?)?"
     local = rf"TRY_CAST(regexp_extract({text}, '^.{{10}}(.[\d:]+(\.\d{{1,6}})?)?') AS TIMESTAMP)"

@@ -94,6 +94,7 @@ class Api:
         return 2 * self.attempts
 
     def page_url(self, endpoint: str, parameters: Mapping[str, str], page: int) -> str:
+        """The address of one page of an endpoint."""
         query = urlencode({**parameters, "per_page": self.page_size, "page": page})
         separator = "&" if "?" in endpoint else "?"
         return f"{self.base_url.rstrip('/')}/{endpoint.lstrip('/')}{separator}{query}"

@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -194,7 +193,11 @@ class _Link:
         stored = name.upper() if metadata.storesUpperCaseIdentifiers() else name.lower()
         matches = metadata.getTables(None, self._connection.getSchema(), stored, None)
         try:
-            return matches.next()
+            # An underscore in the name matches any character.
+            while matches.next():
+                if matches.getString("TABLE_NAME").lower() == name.lower():
+                    return True
+            return False
         finally:
             matches.close()
 

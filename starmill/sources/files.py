@@ -30,6 +30,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether a file or folder is there."""
         return self._files.exists(self._locate(name))
 
     def matching(self, pattern: str) -> list[str]:
@@ -42,6 +43,7 @@ class Folder:
         return self._files.getContentSummary(self._locate(name)).getLength()
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
         try:
             return stream.readAllBytes().decode()
@@ -49,6 +51,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create or overwrite a small UTF-8 file."""
         stream = self._files.create(self._locate(name), True)
         try:
             stream.write(text.encode())

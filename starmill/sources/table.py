@@ -1,21 +1,18 @@
 """Parquet tables that change completely or not at all.
 
-Every write goes to a new folder and then publishes a small numbered commit file, which lists the
-folders that make up that version. Readers open only what a commit lists, so they never see a
-write that stopped midway, and a DataFrame keeps showing the version it was made from.
-
-A merge writes only the changed rows, and readers lay them over the base with an anti-join. When the
-changes have piled up to the size of the base they are folded into it, so over time a load costs in
-proportion to its own size and not to the table's. Folding also buckets a large base by its key,
-after which no read or merge shuffles it. A table has one writer at a time.
+Every write goes to a new folder, which a commit file then adds to the table. Readers open only what
+a commit lists, so they never see a write that stopped midway, and a DataFrame keeps showing the
+version it was made from. A table has one writer at a time.
+
+A merge writes only the changed rows, and readers lay them over the oldest folder, the base, with an
+anti-join. A folder is rewritten only when as much again has been written after it, so over time a
+load costs in proportion to its own size and not to the table's. Rewriting a large base also buckets
+it by the key, after which that join no longer shuffles it.
 """
 
 import dataclasses
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,23 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from starmill.operators.latest import latest
 from starmill.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from starmill.sources.commits import Batch, Commit, newest_version, publish_commit, read_commit
 from starmill.sources.files import Folder
 
 # An optional boolean column of the rows given to ``merge``; true removes the row's key.
 DELETED = "_deleted"
 
-# Beyond these numbers of folders small ones are combined, to keep reading cheap.
-MAX_CHANGE_FOLDERS = 8
-MAX_BASE_FOLDERS = 32
-
-
-class Batch(NamedTuple):
-    """One step of a writer whose steps have rising numbers. A table takes each step only once."""
-
-    writer: str
-    number: int
+# Folders are combined once this many are due, to keep reading cheap.
+FOLDERS_PER_COMPACTION = 9
 
 
 class Changes(NamedTuple):
@@ -49,97 +38,67 @@ class Changes(NamedTuple):
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    operation: str = ""
-    columns: list[dict] = field(default_factory=list)
-    base: list[str] = field(default_factory=list)
-    buckets: int = 1
-    changes: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType([StructField.fromJson(column) for column in self.columns])
-
-    def includes(self, batch: Batch | None) -> bool:
-        if batch is None or batch.writer not in self.progress:
-            return False
-        return batch.number <= self.progress[batch.writer]
-
-
 class Table:
-    """A stored table: either merged by a ``key`` that is never null, or only appended to."""
+    """A stored table: either merged by a ``key`` that is never null, or only appended to.
+
+    A write that names a ``batch`` does nothing if the table already has that batch.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
         self.key = list(key)
-        self._folder = Folder(spark, path)
-
-    def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return self._folder.exists(_commit_file(1))
+        self._root = Folder(spark, path)
 
     def version(self) -> int:
-        """The newest version, or 0 if the table is absent.
+        """The newest version, or 0 if the table is absent."""
+        return newest_version(self._root)
 
-        Versions have no gaps, so a doubling search finds it without listing a long history.
-        """
-
-        def is_absent(version: int) -> bool:
-            return not self._folder.exists(_commit_file(version))
-
-        bound = 1
-        while not is_absent(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self.version() > 0
 
     def includes(self, batch: Batch) -> bool:
         """Whether the table already has a batch."""
-        return self._commit().includes(batch)
+        return read_commit(self._root).includes(batch)
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that a writer stored here."""
-        return self._commit().progress.get(writer)
+        return read_commit(self._root).progress.get(writer)
 
     def version_before(self, batch: Batch) -> int:
         """The newest version that does not include a batch."""
-        commit = self._commit()
+        commit = read_commit(self._root)
         while commit.includes(batch):
-            commit = self._commit(commit.version - 1)
+            commit = read_commit(self._root, commit.version - 1)
         return commit.version
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the newest, optionally only those with given keys."""
-        commit = self._commit(version)
+        commit = read_commit(self._root, version)
         if not commit.version:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
+            raise FileNotFoundError(f"no table at {self._root.path}")
         return reduce(DataFrame.union, self._parts(commit, keys))
 
     def changes_between(self, old: int, new: int) -> Changes | None:
         """What was merged after version ``old`` up to ``new``; None if the table was replaced."""
-        commits = [self._commit(version) for version in range(old + 1, new + 1)]
-        if any(commit.operation == "replace" for commit in commits):
+        commits = [read_commit(self._root, version) for version in range(old + 1, new + 1)]
+        if not old or any(commit.operation == "replace" for commit in commits):
             return None
-        folders = [commit.changes[-1] for commit in commits if commit.operation == "merge"]
-        return self._changes(self._commit(new).schema, folders)
+        added = [list(commit.folders)[-1] for commit in commits if commit.operation == "add"]
+        return self._changes(read_commit(self._root, new).schema, added)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
-        commit = self._commit()
+        commit = read_commit(self._root)
         if not commit.includes(batch):
-            base, columns = [self._write(rows)], _columns(rows.schema)
-            self._publish(
-                commit, "replace", batch, columns=columns, base=base, buckets=1, changes=[]
-            )
+            columns, folders = _columns(rows.schema), self._write([rows])
+            self._publish(commit, "replace", batch, columns=columns, folders=folders, buckets=1)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to a table without a key, creating it if it is absent."""
-        commit = self._commit()
+        commit = read_commit(self._root)
         if not commit.includes(batch):
-            base, columns = [*commit.base, self._write(rows)], _columns(commit.schema, rows.schema)
-            self._compact_if_due(self._publish(commit, "append", batch, columns=columns, base=base))
+            self._add(commit, self._write([rows]), rows.schema, batch)
 
     def merge(
         self,
@@ -153,33 +112,22 @@ class Table:
         when the files are written but not yet visible; if it raises, the table stays as it was.
         Returns the upserted rows as stored, or None if the table already has this batch.
         """
-        commit = self._commit()
+        commit = read_commit(self._root)
         if commit.includes(batch):
             return None
-        folder = self._write(rows if commit.version else _surviving(rows))
+        written = self._write([rows if commit.version else _surviving(rows)])
         if before_commit:
             before_commit()
-        columns = _columns(commit.schema, rows.schema)
-        if commit.version:
-            changes = [*commit.changes, folder]
-            commit = self._publish(commit, "merge", batch, columns=columns, changes=changes)
-        else:
-            commit = self._publish(commit, "replace", batch, columns=columns, base=[folder])
-        self._compact_if_due(commit)
-        return _surviving(self._last_changes(commit.schema, [folder]))
+        self._add(commit, written, rows.schema, batch)
+        return _surviving(self._scan(rows.schema, list(written)))
 
     def compact(self) -> None:
-        """Fold all changes into the base, so that reading is a plain scan again."""
-        commit = self._commit()
-        buckets = bucket_count(self._size(commit.base + commit.changes)) if self.key else 1
-        if not commit.changes and buckets == commit.buckets:
-            return
-        folder = _new_folder()
-        if buckets > 1:
-            write_bucketed(self._parts(commit), self._folder / folder, self.key, buckets)
-        else:
-            self.read(commit.version).write.parquet(self._folder / folder)
-        self._publish(commit, "compact", base=[folder], buckets=buckets, changes=[])
+        """Rewrite the table as one folder, so that reading is a plain scan again."""
+        commit = read_commit(self._root)
+        buckets = bucket_count(sum(commit.folders.values())) if self.key else 1
+        if len(commit.folders) > 1 or buckets > commit.buckets:
+            folders = self._write(self._parts(commit), buckets)
+            self._publish(commit, "compact", folders=folders, buckets=buckets)
 
     def unused_paths(self, keep_versions: int) -> list[str]:
         """The data folders that none of the newest ``keep_versions`` versions needs.
@@ -187,36 +135,55 @@ class Table:
         The table never deletes anything, since it cannot know which versions are still being read.
         These folders are safe to remove while no job is writing.
         """
-        newest = self.version()
-        kept = [self._commit(newest - age) for age in range(min(newest, max(keep_versions, 1)))]
-        used = {name for commit in kept for name in commit.base + commit.changes}
-        return [self._folder / name for name in self._folder.matching("data-*") if name not in used]
-
-    def _compact_if_due(self, commit: _Commit) -> None:
-        if len(commit.changes) > MAX_CHANGE_FOLDERS:
-            if self._size(commit.changes) >= self._size(commit.base):
-                self.compact()
-            else:
-                combined = self._write(self._last_changes(commit.schema, commit.changes))
-                self._publish(commit, "compact", changes=[combined])
-        elif len(commit.base) > MAX_BASE_FOLDERS:
-            by_size = sorted(commit.base, key=self._folder.size)
-            half = len(by_size) // 2
-            combined = self._write(self._scan(commit.schema, by_size[:half]))
-            self._publish(commit, "compact", base=[*by_size[half:], combined])
-
-    def _parts(self, commit: _Commit, keys: DataFrame | None = None) -> list[DataFrame]:
+        kept = range(self.version(), 0, -1)[: max(keep_versions, 1)]
+        used = {name for version in kept for name in read_commit(self._root, version).folders}
+        return [self._root / name for name in self._root.matching("data-*") if name not in used]
+
+    def _add(
+        self, parent: Commit, written: dict[str, int], schema: StructType, batch: Batch | None
+    ) -> None:
+        columns, folders = _columns(parent.schema, schema), parent.folders | written
+        commit = self._publish(parent, "add", batch, columns=columns, folders=folders)
+        due = due_for_compaction(folders)
+        kept = {name: size for name, size in folders.items() if name not in due}
+        if not kept:
+            self.compact()
+        elif due:
+            read = self._last_changes if self.key else self._scan
+            self._publish(commit, "compact", folders=kept | self._write([read(commit.schema, due)]))
+
+    def _write(self, parts: Sequence[DataFrame], buckets: int = 1) -> dict[str, int]:
+        name = f"data-{uuid.uuid4().hex}"
+        if buckets > 1:
+            write_bucketed(parts, self._root / name, self.key, buckets)
+        else:
+            reduce(DataFrame.union, parts).write.parquet(self._root / name)
+        return {name: self._root.size(name)}
+
+    def _publish(
+        self, parent: Commit, operation: str, batch: Batch | None = None, **content: object
+    ) -> Commit:
+        progress = parent.progress | ({batch.writer: batch.number} if batch else {})
+        commit = dataclasses.replace(
+            parent, version=parent.version + 1, operation=operation, progress=progress, **content
+        )
+        publish_commit(self._root, commit)
+        return commit
+
+    def _parts(self, commit: Commit, keys: DataFrame | None = None) -> list[DataFrame]:
         """A version's untouched rows and, if there are any, its changed ones."""
+        schema, (base, *newer) = commit.schema, commit.folders
+        if not self.key:
+            return [self._scan(schema, [base, *newer])]
         if commit.buckets > 1:
-            path = self._folder / commit.base[0]
-            base = read_bucketed(self.spark, commit.schema, path, self.key, commit.buckets)
+            rows = read_bucketed(self.spark, schema, self._root / base, self.key, commit.buckets)
         else:
-            base = self._scan(commit.schema, commit.base)
-        parts = [self._having(base, keys)]
-        if commit.changes:
-            changes = self._changes(commit.schema, commit.changes, keys)
+            rows = self._scan(schema, [base])
+        parts = [self._having(rows, keys)]
+        if newer:
+            changes = self._changes(schema, newer, keys)
             parts = [parts[0].join(changes.keys, self.key, "left_anti"), changes.rows]
-        return [part.select(commit.schema.names) for part in parts]
+        return [part.select(schema.names) for part in parts]
 
     def _changes(
         self, schema: StructType, folders: Sequence[str], keys: DataFrame | None = None
@@ -235,49 +202,29 @@ class Table:
             self._scan(schema, [folder], keys).withColumn("_layer", F.lit(index))
             for index, folder in enumerate(folders)
         )
-        return latest(reduce(DataFrame.union, layers), self.key, ["_layer"], schema.names)
+        # One aggregate per column, so that a reader's unused columns are pruned from the scans.
+        names = (name for name in schema.names if name not in self.key)
+        values = (F.max_by(name, "_layer").alias(name) for name in names)
+        return reduce(DataFrame.union, layers).groupBy(self.key).agg(*values)
 
     def _scan(
         self, schema: StructType, folders: Sequence[str], keys: DataFrame | None = None
     ) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(self._folder / name for name in folders))
+        rows = self.spark.read.schema(schema).parquet(*(self._root / name for name in folders))
         return self._having(rows, keys)
 
     def _having(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(self._folder.size(name) for name in folders)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = _new_folder()
-        rows.write.parquet(self._folder / name)
-        return name
-
-    def _commit(self, version: int | None = None) -> _Commit:
-        version = self.version() if version is None else version
-        if not version:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
-
-    def _publish(
-        self, parent: _Commit, operation: str, batch: Batch | None = None, **content: list
-    ) -> _Commit:
-        progress = parent.progress | ({batch.writer: batch.number} if batch else {})
-        commit = dataclasses.replace(
-            parent, version=parent.version + 1, operation=operation, progress=progress, **content
-        )
-        text = json.dumps(dataclasses.asdict(commit))
-        self._folder.publish_text(_commit_file(commit.version), text)
-        return commit
-
-
-def _new_folder() -> str:
-    return f"data-{uuid.uuid4().hex}"
-
 
-def _commit_file(version: int) -> str:
-    return f"commit-{version:010d}.json"
+def due_for_compaction(folders: dict[str, int]) -> list[str]:
+    """The oldest folder that the newer ones outweigh, and those newer ones, if they are many."""
+    names, newer_bytes = list(folders), sum(folders.values())
+    for start, size in enumerate(folders.values()):
+        newer_bytes -= size
+        if size <= newer_bytes and len(names) - start >= FOLDERS_PER_COMPACTION:
+            return names[start:]
+    return []
 
 
 def _columns(*schemas: StructType) -> list[dict]:

@@ -9,9 +9,10 @@ from starmill.functions.repos import STAR_TIERS
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.plans.layers.gold import STATS_COLUMNS
 from starmill.plans.layers.incremental import refresh_top_repos, refresh_totals
+from starmill.sources.commits import Batch
 from starmill.sources.files import materialize
 from starmill.sources.inputs import read_input, stream_input
-from starmill.sources.table import Batch, Table
+from starmill.sources.table import Table
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming.runner import Pace, run_stream
 

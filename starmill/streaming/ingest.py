@@ -11,9 +11,9 @@ from starmill.plans.ingest.extraction import STATUS_OK, explode_records
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.plans.ingest.validation import check_records, is_valid, rejects
 from starmill.schemas import RECORD_ARRIVAL, REPO_FIELDS
+from starmill.sources.commits import Batch
 from starmill.sources.files import Tally, materialize
 from starmill.sources.inputs import read_input, stream_input
-from starmill.sources.table import Batch
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming.repeats import distinct_rows, first_copies, first_in_batch, with_batch_time
 from starmill.streaming.runner import Pace, run_stream

@@ -4,7 +4,7 @@ Spark cannot count distinct values in a stream. So the stream passes on each thi
 the first time it is seen, and each batch's counts are added to the stored ones.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.clock import FRESHNESS
@@ -13,8 +13,9 @@ from starmill.functions.repos import filled_language
 from starmill.functions.times import utc_date, utc_hour, utc_midnight
 from starmill.plans.ingest.validation import check_records, is_valid
 from starmill.plans.quality.feeds import with_feed
+from starmill.sources.commits import Batch
 from starmill.sources.inputs import read_input, stream_input
-from starmill.sources.table import Batch, Table
+from starmill.sources.table import Table
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming.repeats import distinct_rows, first_in_batch, with_batch_time
 from starmill.streaming.runner import Pace, run_stream

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.sources.commits import Batch
 from starmill.sources.files import Folder, materialize, temporary_scratch
 from starmill.sources.inputs import no_rows
-from starmill.sources.table import Batch
 from starmill.sources.warehouse import Warehouse
 
 _STATE_SETTINGS = {

@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmill.sources import table as table_module
+from starmill.sources.commits import Batch
 from starmill.sources.files import CHECKPOINT_SETTING, materialize, temporary_scratch
-from starmill.sources.table import DELETED, MAX_CHANGE_FOLDERS, Batch, Table
+from starmill.sources.table import DELETED, FOLDERS_PER_COMPACTION, Table, due_for_compaction
 from tests.compare import tuples
 
 
@@ -44,7 +45,7 @@ def test_an_absent_table_cannot_be_read(table):
 def test_many_merges_behave_like_a_dictionary_and_get_compacted(table, rows, base_size):
     dice, expected = Random(5), {key: f"base {key}" for key in range(base_size)}
     table.merge(rows(expected))
-    for step in range(MAX_CHANGE_FOLDERS + 2):
+    for step in range(FOLDERS_PER_COMPACTION + 1):
         changes = {dice.randrange(-5, 15): dice.choice([None, f"step {step}"]) for _ in range(4)}
         table.merge(rows(changes).coalesce(1))
         expected |= changes
@@ -53,6 +54,17 @@ def test_many_merges_behave_like_a_dictionary_and_get_compacted(table, rows, bas
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_a_long_run_of_small_loads_rewrites_each_only_a_few_times():
+    folders, rewritten, loads = {"base": 10**9}, 0, 50_000
+    for load in range(loads):
+        folders[f"load {load}"] = 1
+        if due := due_for_compaction(folders):
+            folders[f"combined {load}"] = sum(folders.pop(name) for name in due)
+            rewritten += folders[f"combined {load}"]
+        assert len(folders) < 25
+    assert "base" in folders and rewritten < 12 * loads
+
+
 def test_a_merge_leaves_the_stored_files_and_earlier_readers_alone(table, rows):
     table.merge(rows({1: "a", 2: "b"}))
     before = table.read()
@@ -80,7 +92,7 @@ def test_the_slower_of_two_writers_fails_instead_of_overwriting(table, rows):
 
 
 def test_each_writers_batch_is_taken_once(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_BASE_FOLDERS", 3)
+    monkeypatch.setattr(table_module, "FOLDERS_PER_COMPACTION", 3)
     log = Table(spark, warehouse)
     batches = [("a", 0), ("a", 0), ("b", 0), ("a", 1), ("a", 0), ("a", 2), ("b", 1), ("a", 2)]
     for number, batch in enumerate(batches):
@@ -94,6 +106,13 @@ def test_new_columns_are_null_in_earlier_rows(table, rows):
     assert tuples(table.read()) == [(1, "a", None), (2, "b", 5)]
 
 
+def test_unused_columns_are_read_from_no_folder(table, rows, capsys):
+    for value in "abc":
+        table.merge(rows({1: value}).withColumn("extra", F.lit(5)))
+    table.read().select("value").explain("formatted")
+    assert "extra" not in capsys.readouterr().out
+
+
 def test_changes_are_known_across_a_compaction_but_not_a_replacement(table, rows):
     table.merge(rows({1: "a", 2: "b", 3: "c"}))
     table.merge(rows({1: "d", 2: "e"}))
