@@ -27,7 +27,9 @@ JOBS: dict[str, Job] = {
         validation.validate_records,
         validation.quarantine_records,
         validation.validation_counts,
+        validation.rejection_reasons,
         watermarks.incremental_slice,
+        watermarks.changes_behind_watermarks,
         watermarks.advance_watermarks,
         loading.upsert_repos,
         loading.upsert_newest_wins,

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from starmill.session import shuffle_partitions
 
-MIN_SLICE_ROWS = 20_000
-
 # The column that numbers a cut group's slices. It is null in all other groups.
 SLICE = "_slice"
 
 # Bounds the sample, the cut points in the plan, and the broadcast summary (two rows per cut).
 MAX_SLICES = 8192
 
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 
 
@@ -73,18 +72,12 @@ class SlicedWindow:
     a slice, so there should be no large ties. Without ``group`` all rows form one group.
     """
 
-    def __init__(
-        self,
-        like: DataFrame,
-        group: Sequence[str],
-        order: Sequence[Column],
-        min_slice_rows: int = MIN_SLICE_ROWS,
-    ):
+    def __init__(self, like: DataFrame, group: Sequence[str], order: Sequence[Column]):
         self._group = list(group)
         self._order = list(order)
         self._group_hash = F.xxhash64(*group) if group else F.lit(0).cast("bigint")
         self._position = F.array(self._group_hash, *order)
-        self._cuts = self._choose_cuts(like, min_slice_rows)
+        self._cuts = self._choose_cuts(like)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``rows``.
@@ -105,19 +98,18 @@ class SlicedWindow:
         }
         return joined.withColumns(combined).drop("_key", "_carried")
 
-    def _choose_cuts(self, like: DataFrame, min_slice_rows: int) -> list[list[int | None]]:
-        total = like.count()
-        slices = min(total // min_slice_rows, 8 * shuffle_partitions(like.sparkSession), MAX_SLICES)
+    def _choose_cuts(self, like: DataFrame) -> list[list[int | None]]:
+        total, tasks = like.count(), shuffle_partitions(like.sparkSession)
+        slices = min(total // _SAMPLES_PER_SLICE, _SLICES_PER_TASK * tasks, MAX_SLICES)
         if slices < 3:
             return []
-        fraction = min(1.0, slices * _SAMPLES_PER_SLICE / total)
+        fraction = slices * _SAMPLES_PER_SLICE / total
         sample = like.select(self._position.alias("position")).sample(fraction, seed=0)
         positions = sample.agg(F.sort_array(F.collect_list("position"))).first()[0]
-        stride = max(1, len(positions) // slices)
-        cuts = positions[stride::stride][: slices - 1]
-        # A group that only one cut hits is smaller than two slices, and can stay whole.
+        cuts = [positions[len(positions) * number // slices] for number in range(1, slices)]
+        # A group that is smaller than an average task's share of the rows can stay whole.
         hits = Counter(cut[0] for cut in cuts)
-        return [cut for cut in cuts if hits[cut[0]] > 1]
+        return [cut for cut in cuts if hits[cut[0]] >= max(2, slices // tasks)]
 
     def _within(self, partition: Sequence[str], scans: dict[str, Scan]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*self._order)

@@ -66,12 +66,29 @@ SELECT run_id, count(*) FILTER (bad_fields = '') AS valid_count,
     count(*) FILTER (bad_fields <> '') AS invalid_count
 FROM {checked("raw_records")} GROUP BY run_id"""
 
+REJECTION_REASONS = f"""
+SELECT field, count(*) AS record_count, count(*) FILTER (bad_fields = field) AS sole_cause_count,
+    min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, min(record_id) AS example_record_id
+FROM (SELECT *, unnest(string_split(bad_fields, ',')) AS field FROM {checked("raw_records")})
+WHERE field <> '' GROUP BY field"""
+
 INCREMENTAL_SLICE = f"""
 SELECT * FROM (
     SELECT DISTINCT update_id, id, feed, updated_at, {_SINCE} AS since
     FROM repo_updates LEFT JOIN sync_runs USING (run_id) LEFT JOIN sync_state USING (feed))
 WHERE since IS NULL OR updated_at >= since"""
 
+CHANGES_BEHIND_WATERMARKS = f"""
+WITH skipped AS (
+    SELECT id, updated_at, update_id, feed, {_SINCE} AS since
+    FROM repo_updates JOIN sync_runs USING (run_id) JOIN sync_state USING (feed)
+    WHERE updated_at < since),
+known AS (
+    SELECT id, max(updated_at) AS known_updated_at
+    FROM (({INCREMENTAL_SLICE}) UNION ALL BY NAME SELECT * FROM repos) GROUP BY id)
+SELECT * FROM {last_per_id("skipped", "updated_at DESC, update_id DESC")} LEFT JOIN known USING (id)
+WHERE coalesce(updated_at > known_updated_at, true)"""
+
 ADVANCED_WATERMARKS = f"""
 SELECT feed, old_watermark, greatest(old_watermark, newest) AS new_watermark
 FROM (SELECT feed, {parsed_time("synced_to")} AS old_watermark FROM sync_state)

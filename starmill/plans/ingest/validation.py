@@ -79,6 +79,27 @@ def validation_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def rejection_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """Show which fields get records rejected and since when, to tell what is worth fixing first.
+
+    ``sole_cause_count`` counts the records that have nothing else wrong with them.
+    """
+    invalid = _checked_raw_records(spark, source).where(~is_valid())
+    return (
+        invalid.select("record_id", "fetched_at", "bad_fields")
+        .distinct()
+        .withColumn("field", F.explode(F.split("bad_fields", ",")))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(F.col("field") == F.col("bad_fields")).alias("sole_cause_count"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.min("record_id").alias("example_record_id"),
+        )
+    )
+
+
 def _checked_raw_records(spark: SparkSession, source: str) -> DataFrame:
     return check_records(spread_if_small(read_input(spark, source, "raw_records")))
 

@@ -40,14 +40,31 @@ def newest_change_by_feed(updates: DataFrame, runs: DataFrame) -> DataFrame:
 
 def incremental_slice(spark: SparkSession, source: str) -> DataFrame:
     """Select the updates that an incremental run takes, given each feed's watermark."""
-    updates = with_origin(read_input(spark, source, "repo_updates"))
-    runs = read_input(spark, source, "sync_runs").select("run_id", "feed", "endpoint")
-    tagged = lookup(updates, runs, ["run_id"], "left", spread_by=["origin"])
-    marked = with_since(tagged, read_optional_input(spark, source, "sync_state"), ["origin"])
-    taken = marked.where(is_new())
+    taken = _updates_with_since(spark, source).where(is_new())
     return taken.select("update_id", "id", "feed", "updated_at", "since").distinct()
 
 
+def changes_behind_watermarks(spark: SparkSession, source: str) -> DataFrame:
+    """List what only a full refresh would load: changes that arrived behind their watermark.
+
+    A repository is listed if a skipped update is newer than ``known_updated_at``, the newest change
+    time among its stored row and the updates that an incremental run takes.
+    """
+    skipped = F.when(~is_new(), F.struct("updated_at", "update_id", "feed", "since"))
+    known = F.col("known_updated_at")
+    return (
+        _updates_with_since(spark, source)
+        .unionByName(read_input(spark, source, "repos"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.max(skipped).alias("skipped"),
+            F.max(F.when(is_new(), F.col("updated_at"))).alias("known_updated_at"),
+        )
+        .where(F.isnotnull("skipped") & (known.isNull() | (F.col("skipped.updated_at") > known)))
+        .select("id", "skipped.*", known)
+    )
+
+
 def advance_watermarks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Move each feed's watermark to the newest change that it delivered, never backwards.
 
@@ -66,3 +83,10 @@ def advance_watermarks(spark: SparkSession, source: str, warehouse: str | None =
 
     saved = old.join(watermarks(state.read(), "new_watermark"), "feed", "right")
     return saved.join(runs.select("feed").distinct(), "feed", "full")
+
+
+def _updates_with_since(spark: SparkSession, source: str) -> DataFrame:
+    updates = with_origin(read_input(spark, source, "repo_updates"))
+    runs = read_input(spark, source, "sync_runs").select("run_id", "feed", "endpoint")
+    tagged = lookup(updates, runs, ["run_id"], "left", spread_by=["origin"])
+    return with_since(tagged, read_optional_input(spark, source, "sync_state"), ["origin"])

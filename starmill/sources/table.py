@@ -91,14 +91,14 @@ class Table:
         """Make ``rows`` the whole table."""
         commit = read_commit(self._root)
         if not commit.includes(batch):
-            columns, folders = _columns(rows.schema), self._write([rows])
+            columns, folders = _columns(rows.schema), self._write(commit, [rows])
             self._publish(commit, "replace", batch, columns=columns, folders=folders, buckets=1)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to a table without a key, creating it if it is absent."""
         commit = read_commit(self._root)
         if not commit.includes(batch):
-            self._add(commit, self._write([rows]), rows.schema, batch)
+            self._add(commit, self._write(commit, [rows]), rows.schema, batch)
 
     def merge(
         self,
@@ -115,7 +115,7 @@ class Table:
         commit = read_commit(self._root)
         if commit.includes(batch):
             return None
-        written = self._write([rows if commit.version else _surviving(rows)])
+        written = self._write(commit, [rows if commit.version else _surviving(rows)])
         if before_commit:
             before_commit()
         self._add(commit, written, rows.schema, batch)
@@ -126,7 +126,7 @@ class Table:
         commit = read_commit(self._root)
         buckets = bucket_count(sum(commit.folders.values())) if self.key else 1
         if len(commit.folders) > 1 or buckets > commit.buckets:
-            folders = self._write(self._parts(commit), buckets)
+            folders = self._write(commit, self._parts(commit), buckets)
             self._publish(commit, "compact", folders=folders, buckets=buckets)
 
     def unused_paths(self, keep_versions: int) -> list[str]:
@@ -150,10 +150,11 @@ class Table:
             self.compact()
         elif due:
             read = self._last_changes if self.key else self._scan
-            self._publish(commit, "compact", folders=kept | self._write([read(commit.schema, due)]))
+            combined = self._write(commit, [read(commit.schema, due)])
+            self._publish(commit, "compact", folders=kept | combined)
 
-    def _write(self, parts: Sequence[DataFrame], buckets: int = 1) -> dict[str, int]:
-        name = f"data-{uuid.uuid4().hex}"
+    def _write(self, parent: Commit, parts: list[DataFrame], buckets: int = 1) -> dict[str, int]:
+        name = f"data-{parent.version + 1}-{uuid.uuid4().hex}"
         if buckets > 1:
             write_bucketed(parts, self._root / name, self.key, buckets)
         else:
@@ -196,16 +197,15 @@ class Table:
     ) -> DataFrame:
         """Each key's last upsert or deletion."""
         schema = StructType([*schema, StructField(DELETED, BooleanType())])
+        rows = self._scan(schema, folders, keys)
         if len(folders) <= 1:
-            return self._scan(schema, folders, keys)
-        layers = (
-            self._scan(schema, [folder], keys).withColumn("_layer", F.lit(index))
-            for index, folder in enumerate(folders)
-        )
-        # One aggregate per column, so that a reader's unused columns are pruned from the scans.
+            return rows
+        folder = F.substring_index("_metadata.file_path", "/", -2)
+        version = F.substring_index(F.substring_index(folder, "-", 2), "-", -1).cast("bigint")
+        # One aggregate per column, so that a reader's unused columns are pruned from the scan.
         names = (name for name in schema.names if name not in self.key)
-        values = (F.max_by(name, "_layer").alias(name) for name in names)
-        return reduce(DataFrame.union, layers).groupBy(self.key).agg(*values)
+        values = (F.max_by(name, "_version").alias(name) for name in names)
+        return rows.withColumn("_version", version).groupBy(self.key).agg(*values)
 
     def _scan(
         self, schema: StructType, folders: Sequence[str], keys: DataFrame | None = None
@@ -214,7 +214,7 @@ class Table:
         return self._having(rows, keys)
 
     def _having(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
+        return rows if keys is None else rows.join(keys, self.key, "left_semi")
 
 
 def due_for_compaction(folders: dict[str, int]) -> list[str]:

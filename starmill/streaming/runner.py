@@ -8,6 +8,7 @@ together: move or drop them as one.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams in several threads take turns.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -69,7 +73,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(handle)
     )
-    with _defaults(spark, _STATE_SETTINGS):
+    with _STARTING, _defaults(spark, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

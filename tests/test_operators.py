@@ -52,7 +52,7 @@ def test_sliced_window_equals_a_plain_window_and_keeps_slices_small(spark):
             "after": F.lead("id").over(window),
         }
     )
-    sliced = SlicedWindow(rows, ["group"], order, min_slice_rows=100).scan(
+    sliced = SlicedWindow(rows, ["group"], order).scan(
         rows,
         total=sum_before(F.col("score")),
         top=max_before(F.col("id")),
@@ -65,14 +65,20 @@ def test_sliced_window_equals_a_plain_window_and_keeps_slices_small(spark):
 
 def test_a_second_scan_carries_values_over_emptied_slices(spark):
     rows, order = skewed(spark, 6000), [F.col("id")]
-    window = SlicedWindow(rows, ["group"], order, min_slice_rows=100)
+    window = SlicedWindow(rows, ["group"], order)
     few = window.scan(rows, place=sum_before(F.lit(1))).where(F.col("place") % 700 == 0)
     plain = F.lead("id").over(Window.partitionBy("group").orderBy("id"))
     sliced = window.scan(few, after=following(F.col("id")))
     assert tuples(sliced, "id", "after") == tuples(few.withColumn("after", plain), "id", "after")
 
 
-def test_ranks_and_places_equal_plain_windows_on_a_table_that_gets_sliced(spark):
+def test_evenly_spread_groups_stay_whole(spark):
+    rows = spark.range(6000).withColumn("group", F.col("id") % 20)
+    scanned = SlicedWindow(rows, ["group"], [F.col("id")]).scan(rows, place=sum_before(F.lit(1)))
+    assert SLICE not in scanned.columns
+
+
+def test_ranks_and_places_equal_plain_windows(spark):
     rows = skewed(spark, 150_000)
     rank = F.rank().over(Window.partitionBy("group").orderBy(F.desc_nulls_last("score")))
     place = F.row_number().over(Window.orderBy("score", "id"))
