@@ -110,9 +110,8 @@ def _report(table_name: str, repos: DataFrame, as_of: datetime) -> DataFrame:
         "data_freshness": F.col("updated_at") >= as_of - FRESHNESS,
     }
     by_id = repos.groupBy("id").agg(*counts_where(counted))
-    values = by_id.agg(
-        *sums_of(counted), F.count_if(F.col("row_count") > 1).alias("no_duplicate_ids")
-    )
+    repeated_ids = F.count_if(F.col("row_count") > 1).alias("no_duplicate_ids")
+    values = by_id.agg(*sums_of(counted), repeated_ids).fillna(0)
     rows = (
         F.struct(
             F.lit(name).alias("check_name"),
