@@ -26,6 +26,8 @@ _COMMON_RATE_DAYS = 0.5
 # Shorter records are too noisy to tell the common rate.
 _TELLING_DAYS = 3
 
+_RATE_DIGITS = 5
+
 _MICROS_PER_DAY = 86_400e6
 
 
@@ -43,7 +45,7 @@ def forecast_stars(
     gain = stars - F.col("oldest.stargazers_count")
     days_known = _days_between("oldest", "newest")
     relative_rate = F.when(days_known >= _TELLING_DAYS, F.try_divide(gain, stars * days_known))
-    common_rate = tracks.agg(F.percentile_approx(relative_rate, 0.5)).first()[0] or 0.0
+    common_rate = _median_rate(tracks, relative_rate)
     rate = (gain + _COMMON_RATE_DAYS * common_rate * stars) / (days_known + _COMMON_RATE_DAYS)
     predicted = F.greatest(stars + rate * _days_between("newest", "target"), F.lit(0.0))
 
@@ -72,6 +74,13 @@ def _tracks(updates: DataFrame, cutoff: datetime) -> DataFrame:
     return tracks.where(F.isnotnull("known_stars"))
 
 
+def _median_rate(tracks: DataFrame, rate: Column) -> float:
+    """The median on a fixed grid, which bounds its memory and ignores the order of the rows."""
+    on_grid = F.round(F.greatest(F.least(rate, F.lit(1.0)), F.lit(-1.0)), _RATE_DIGITS)
+    counts = tracks.where(rate.isNotNull()).groupBy(on_grid.alias("rate")).count()
+    return counts.agg(F.percentile("rate", 0.5, F.col("count"))).first()[0] or 0.0
+
+
 def _days_between(start: str, end: str) -> Column:
     micros = F.unix_micros(f"{end}.updated_at") - F.unix_micros(f"{start}.updated_at")
     return micros / _MICROS_PER_DAY

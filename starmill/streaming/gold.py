@@ -62,7 +62,7 @@ def stream_star_milestones(
         .groupBy("id", "milestone")
         .agg(F.min(F.struct("updated_at", "update_id", "stargazers_count")).alias("first"))
     )
-    run_stream(earliest, "star_milestones", store, pace, store_batch)
+    run_stream(earliest, "star_milestones", store, pace, milestones, store_batch)
     return milestones.read()
 
 
@@ -82,5 +82,5 @@ def _follow(
         refresh(repos, target)
 
     updates = stream_input(store.spark, source, "repo_updates", pace.files_per_batch)
-    run_stream(last_arrivals(updates, columns), name, store, pace, store_batch)
+    run_stream(last_arrivals(updates, columns), name, store, pace, repos, store_batch)
     return target.read()

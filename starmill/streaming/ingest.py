@@ -34,7 +34,7 @@ def stream_upsert_repos(
     updates = stream_input(spark, source, "repo_updates", pace.files_per_batch)
     winners = last_arrivals(updates, [*REPO_FIELDS, "update_id"])
     rows = winners.withColumnRenamed("update_id", "last_update_id")
-    run_stream(rows, "upsert_repos", store, pace, repos.merge)
+    run_stream(rows, "upsert_repos", store, pace, repos)
     return repos.read().select(rows.columns)
 
 
@@ -56,7 +56,7 @@ def stream_ingest_records(
         log.info("batch %d: %d valid, %d invalid", batch.number, tally["valid"], tally["invalid"])
 
     checked = check_records(stream_input(spark, source, "raw_records", pace.files_per_batch))
-    run_stream(_track_records_and_repos(checked), "ingest_records", store, pace, store_batch)
+    run_stream(_track_records_and_repos(checked), "ingest_records", store, pace, repos, store_batch)
     return repos.read().select(*REPO_FIELDS, "last_record_id")
 
 
@@ -79,7 +79,7 @@ def stream_page_records(
 
     pages = stream_input(spark, source, "api_pages", pace.files_per_batch)
     responses = first_copies(pages.where(F.col("status") == STATUS_OK), "response_id")
-    run_stream(responses, "page_records", store, pace, store_batch)
+    run_stream(responses, "page_records", store, pace, bronze, store_batch)
     return bronze.read()
 
 
@@ -91,7 +91,7 @@ def stream_distinct_versions(
     versions = store.table("silver/repo_versions")
     updates = stream_input(spark, source, "repo_updates", pace.files_per_batch)
     new_versions = distinct_rows(updates.select(*REPO_FIELDS))
-    run_stream(new_versions, "distinct_versions", store, pace, versions.append)
+    run_stream(new_versions, "distinct_versions", store, pace, versions)
     return versions.read()
 
 

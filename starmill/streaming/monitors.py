@@ -44,7 +44,7 @@ def stream_weekly_activity(
         windows.merge(plus_stored(_window_counts(sightings), windows), batch)
 
     updates = stream_input(spark, source, "repo_updates", pace.files_per_batch)
-    run_stream(_first_sightings(updates), "weekly_activity", store, pace, store_batch)
+    run_stream(_first_sightings(updates), "weekly_activity", store, pace, windows, store_batch)
     return windows.read()
 
 
@@ -79,7 +79,7 @@ def stream_quality_monitor(
         utc_hour(F.col("fetched_at")).alias("hour_start"),
         *(holds.alias(name) for name, holds in findings.items()),
     )
-    run_stream(distinct_rows(verdicts), "quality_monitor", store, pace, store_batch)
+    run_stream(distinct_rows(verdicts), "quality_monitor", store, pace, hours, store_batch)
     return hours.read()
 
 

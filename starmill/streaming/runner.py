@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.sources.commits import Batch
 from starmill.sources.files import Folder, materialize, temporary_scratch
 from starmill.sources.inputs import no_rows
+from starmill.sources.table import Table
 from starmill.sources.warehouse import Warehouse
 
 _STATE_SETTINGS = {
@@ -25,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark numbers a stream's batches from 0.
+_NO_BATCH = -1
+
 # A stream copies the session's settings as it starts, so streams in several threads take turns.
 _STARTING = Lock()
 
@@ -46,24 +50,28 @@ def run_stream(
     name: str,
     warehouse: Warehouse,
     pace: Pace,
-    store: Callable[[DataFrame, Batch], object],
+    table: Table,
+    store: Callable[[DataFrame, Batch], object] | None = None,
 ) -> None:
-    """Run a stream from its checkpoint, calling ``store`` with the rows that each batch changed.
+    """Run a stream from its checkpoint, and store the rows that each batch changed in ``table``.
 
-    ``store`` must read those rows in full and only once, since reading them is what updates the
-    stream's state. After a stop the last batch is replayed under the same number, which lets the
-    tables that already have it skip it.
+    A job that does more with them passes its own ``store``. That must read the rows in full and
+    only once, since reading them is what updates the stream's state. After a stop the last batch is
+    replayed under the same number, which lets the tables that already have it skip it.
     """
     spark = warehouse.spark
+    store = store or (table.merge if table.key else table.append)
     checkpoint = Folder(spark, warehouse.path(f"checkpoints/{name}"))
-    may_be_replay = checkpoint.exists("offsets")
+    started, finished = _last_logged(checkpoint, "offsets"), _last_logged(checkpoint, "commits")
+    stored = table.last_batch(name)
+    if not finished <= (_NO_BATCH if stored is None else stored) <= started:
+        raise RuntimeError(f"{checkpoint.path} is not the checkpoint that wrote the stream's table")
 
     def handle(changed: DataFrame, number: int) -> None:
-        nonlocal may_be_replay
         with temporary_scratch(spark):
-            if may_be_replay:
-                # The state needs this batch even if every table skips it.
-                changed, may_be_replay = materialize(changed, "batch"), False
+            if number == started:
+                # A replay: the state needs this batch even if every table skips it.
+                changed = materialize(changed, "batch")
             store(changed, Batch(name, number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -80,9 +88,14 @@ def run_stream(
     finally:
         query.stop()
 
-    if not checkpoint.matching("commits/[0-9]*"):
+    if table.last_batch(name) is None:
         # No file has landed yet, but readers should find empty tables.
-        store(no_rows(spark, rows.schema), Batch(name, -1))
+        store(no_rows(spark, rows.schema), Batch(name, _NO_BATCH))
+
+
+def _last_logged(checkpoint: Folder, log: str) -> int:
+    numbers = (int(name) for name in checkpoint.matching(f"{log}/*") if name.isdecimal())
+    return max(numbers, default=_NO_BATCH)
 
 
 @contextmanager

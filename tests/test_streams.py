@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches are and wherever they are stopped."""
 
 from contextlib import contextmanager
+from shutil import copytree
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,3 +99,12 @@ def test_a_stream_can_start_before_any_file_has_landed(spark, tmp_path, warehous
     assert gold.stream_language_stats(spark, str(tmp_path), warehouse).isEmpty()
     land(tmp_path, "repo_updates", [update(1, 1)])
     assert gold.stream_language_stats(spark, str(tmp_path), warehouse).count() == 1
+
+
+def test_a_stream_refuses_a_warehouse_that_was_copied_only_in_part(spark, tmp_path, warehouse):
+    source = write_source(tmp_path / "source", repo_updates=[update(1, 1)])
+    ingest.stream_distinct_versions(spark, source, warehouse)
+    for part in ("silver", "checkpoints"):
+        copytree(f"{warehouse}/{part}", tmp_path / f"only-{part}" / part)
+        with pytest.raises(RuntimeError, match="is not the checkpoint"):
+            ingest.stream_distinct_versions(spark, source, str(tmp_path / f"only-{part}"))
