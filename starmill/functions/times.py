@@ -42,7 +42,7 @@ def format_time(instant: Column) -> Column:
     """Write an instant as fixed-width ISO 8601 text in UTC, which ``parse_time`` reads back."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
-    return F.translate(F.overlay(F.lit(_ZERO_TIME + "Z"), wall_clock, 1), " ", "T")
+    return F.replace(F.overlay(F.lit(_ZERO_TIME + "Z"), wall_clock, 1), F.lit(" "), F.lit("T"))
 
 
 def utc_date(instant: Column) -> Column:

@@ -64,6 +64,8 @@ def _rename_end(edges: DataFrame, end: str, other: str, representatives: DataFra
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """The components of a graph that was counted and found small, by pointer jumping."""
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
         if not pairs:

@@ -28,7 +28,7 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``dimension``, which has one row per key, in an inner or left join.
 
-    Null keys match each other. A dimension within the session's broadcast threshold is broadcast.
+    Null keys match each other. A dimension that passes ``fits_broadcast`` is broadcast.
     Otherwise the hot keys are counted first, and the rows of each are spread over several tasks by
     the hash of ``spread_by``. That reads the keys of ``rows`` twice.
     """

@@ -1,7 +1,12 @@
-"""Choices that depend on how large a table is. They use the planner's estimate and scan nothing."""
+"""Choices that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+# Files this small hold far fewer different keys in practice, so their rows are not counted.
+_TINY_BYTES = 32 << 10
+
 # Compressed text of this size keeps a task busy for longer than starting one takes.
 _BYTES_PER_TASK = 128 << 10
 
@@ -15,8 +20,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table with one row per key is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate is of compressed bytes, so the rows of a table that passes are counted as well.
+    """
+    size = estimated_bytes(rows)
+    if size > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    return size <= _TINY_BYTES or rows.count() <= MAX_BROADCAST_ROWS
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

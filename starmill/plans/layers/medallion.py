@@ -31,7 +31,8 @@ def medallion_refresh(
 ) -> DataFrame:
     """Build every layer from the raw records, and return the leaders with their language's figures.
 
-    With ``strict``, a failed quality check stops the run before silver and gold are replaced.
+    With ``strict``, a failed quality check stops the run before silver and gold are replaced. The
+    stored leaders also keep their ``id``, which ``build_gold_tables`` leaves out.
     """
     store = Warehouse(spark, warehouse)
     repos = _load_raw_records(read_input(spark, source, "raw_records"), store)

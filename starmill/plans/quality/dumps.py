@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import names_where
 from starmill.functions.times import parse_time
+from starmill.operators.joins import lookup
 from starmill.schemas import (
     BIGINT,
     MAX_LENGTHS,
@@ -13,7 +14,7 @@ from starmill.schemas import (
     TIME_FIELDS,
     VALUE_FIELDS,
 )
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import read_input, with_origin
 from starmill.sources.warehouse import Warehouse
 
 
@@ -100,37 +101,32 @@ def restore_from_dump(spark: SparkSession, source: str, warehouse: str | None =
 
 
 def reconcile_stores(spark: SparkSession, source: str) -> DataFrame:
-    """List every id on which the stored table and the dump disagree, with the differing fields.
-
-    All of an id's dump rows match a value exactly if their least and greatest do. So the dump is
-    reduced to one row per id before the join, and an id with many rows slows down no task.
-    """
-
-    def summary(name: str) -> Column:
-        parts = F.min(name).alias("least"), F.max(name).alias("most"), F.count(name).alias("filled")
-        return F.struct(*parts).alias(f"dump_{name}")
-
-    def differs(name: str) -> Column:
-        value, dumped = F.col(name), F.col(f"dump_{name}")
-        has_null = dumped["filled"] < F.col("dump_rows")
-        has_other = ~value.eqNullSafe(dumped["least"]) | ~value.eqNullSafe(dumped["most"])
-        return has_other | (has_null & value.isNotNull())
-
-    dump = with_parsed_times(read_input(spark, source, "repos_dump"))
-    by_id = dump.groupBy("id").agg(F.count("*").alias("dump_rows"), *map(summary, VALUE_FIELDS))
-    stored = read_input(spark, source, "repos").withColumn("is_stored", F.lit(True))
-
-    compared = stored.join(by_id, "id", "full").withColumn(
-        "fields", names_where({name: differs(name) for name in VALUE_FIELDS})
+    """List every id on which the stored table and the dump disagree, with the differing fields."""
+    repos = read_input(spark, source, "repos")
+    dump = with_parsed_times(with_origin(read_input(spark, source, "repos_dump")))
+    stored = repos.select("id", F.struct(*VALUE_FIELDS).alias("stored"))
+    paired = lookup(dump, stored, ["id"], "left", spread_by=["origin"])
+
+    differs = {name: ~F.col(name).eqNullSafe(F.col("stored")[name]) for name in VALUE_FIELDS}
+    compared = paired.withColumns(differs).select(*REPO_FIELDS, F.lit(True).alias("in_dump"))
+    stored_ids = repos.select("id", F.lit(False).alias("in_dump"))
+    by_id = (
+        compared.unionByName(stored_ids, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.count_if("in_dump").alias("dump_rows"),
+            F.bool_and("in_dump").alias("only_dump"),
+            names_where({name: F.bool_or(name) for name in VALUE_FIELDS}).alias("fields"),
+        )
     )
     finding = (
-        F.when(F.isnull("dump_rows"), "only_table")
-        .when(F.isnull("is_stored"), "only_dump")
+        F.when(F.col("dump_rows") == 0, "only_table")
+        .when(F.col("only_dump"), "only_dump")
         .when(F.col("fields") != "", "different")
     )
-    return compared.where(finding.isNotNull()).select(
+    return by_id.where(finding.isNotNull()).select(
         "id",
         finding.alias("finding"),
         F.when(finding == "different", F.col("fields")).alias("differing_fields"),
-        F.coalesce("dump_rows", F.lit(0)).alias("dump_rows"),
+        "dump_rows",
     )

@@ -33,6 +33,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session("starmill", {**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over before adaptive execution merges small ones."""
     return spark._jconf.numShufflePartitions()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.times import format_time, parse_time
 from starmill.schemas import NUMBER_FIELDS, REPO_FIELDS, TIME, TIME_FIELDS
+from starmill.session import is_local
 from starmill.sources.dialects import DIALECTS, Dialect
 from starmill.sources.files import scratch_path
 
@@ -49,7 +50,7 @@ class Database:
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside Spark's own JVM, which only local mode can share."""
         location = urlsplit(scratch_path(spark, "database"))
-        if not spark.sparkContext._jsc.isLocal() or location.scheme not in ("", "file"):
+        if not is_local(spark) or location.scheme not in ("", "file"):
             raise ValueError("an embedded database needs local mode; name a database server")
         settings = spark._jvm.System.getProperties()
         for key, value in _EMBEDDED_SETTINGS.items():

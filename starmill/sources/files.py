@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import counts_where
+from starmill.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -122,7 +123,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context._jsc.isLocal():
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
     return context.getCheckpointDir()

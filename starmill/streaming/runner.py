@@ -12,6 +12,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.session import is_local
 from starmill.sources.commits import Batch
 from starmill.sources.files import Folder, materialize, temporary_scratch
 from starmill.sources.inputs import no_rows
@@ -81,7 +82,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(handle)
     )
-    with _STARTING, _defaults(spark, _STATE_SETTINGS):
+    with _STARTING, _defaults(spark, _state_settings(spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -98,6 +99,14 @@ def _last_logged(checkpoint: Folder, log: str) -> int:
     return max(numbers, default=_NO_BATCH)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    # Each partition gets a state store of its own, and Spark's 200 are too many for one machine.
+    cores = spark.sparkContext.defaultParallelism
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those settings on which the session has made no choice of its own."""

@@ -11,6 +11,7 @@ from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
 from starmill.operators.latest import latest
 from starmill.operators.ranking import numbered, ranked, top_ranked
+from starmill.operators.sizing import MAX_BROADCAST_ROWS, fits_broadcast
 from starmill.operators.windows import (
     SLICE,
     SlicedWindow,
@@ -110,6 +111,13 @@ def test_lookup_spreads_a_hot_key_if_it_cannot_broadcast(spark, set_conf, withou
     assert largest_share(joined) < 0.15
 
 
+def test_a_broadcast_is_bounded_in_rows_as_well_as_in_bytes(spark, set_conf):
+    assert fits_broadcast(spark.range(MAX_BROADCAST_ROWS))
+    assert not fits_broadcast(spark.range(MAX_BROADCAST_ROWS + 1))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert not fits_broadcast(spark.range(1000))
+
+
 @pytest.mark.parametrize("finish_edges", [20, 100_000])
 def test_components_equal_those_found_by_merging_sets(spark, finish_edges):
     dice = Random(3)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmill.sources import files as files_module
 from starmill.sources import table as table_module
 from starmill.sources.commits import Batch
 from starmill.sources.files import CHECKPOINT_SETTING, materialize, temporary_scratch
@@ -155,3 +156,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(s
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert kept.is_relative_to(urlsplit(shared).path)
     assert kept.exists() and not passing.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(files_module, "CHECKPOINT_SETTING", "starmill.test.unset")
+    monkeypatch.setattr(files_module, "is_local", lambda session: False)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match="all executors share"):
+        materialize(spark.range(3), "nowhere")
