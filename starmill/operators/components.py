@@ -3,34 +3,29 @@
 In each pass every node joins the member of its neighbourhood with the least hash, and the edges
 are rewritten between those representatives. The graph shrinks by a constant factor per pass even
 along a single long chain (Bögeholz, Brand and Todor, "In-database connected component analysis",
-ICDE 2020).
+ICDE 2020). The first pass goes by the nodes themselves instead of their hashes, which finishes at
+once every group that is given as a star around its least member.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
 from starmill.sources.files import Tally, materialize
 
-# Once this few edges are left (under 2 MB), one task finishes sooner than further passes would.
-FINISH_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For bigint ``edges`` (a, b): each linked ``node``, with one member as its ``component``."""
     passes = []
     edges, edge_count = _store(edges)
-    while edge_count > finish_edges:
+    while edge_count:
         representatives = materialize(_representatives(edges, seed=len(passes)), "contraction")
         passes.append(representatives)
         half_done = materialize(_rename_end(edges, "a", "b", representatives).distinct(), "edges")
         edges, edge_count = _store(_rename_end(half_done, "b", "a", representatives))
 
-    components = materialize(_finish(edges), "components")
+    last = passes.pop() if passes else _representatives(edges, seed=0)
+    components = last.withColumnRenamed("representative", "component")
     for representatives in reversed(passes):
         known = components.withColumnRenamed("node", "representative")
         joined = lookup(representatives, known, ["representative"], "left", spread_by=["node"])
@@ -50,7 +45,8 @@ def _store(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("holder"))
+        order = F.xxhash64(end, F.lit(seed)) if seed else F.col(end)
+        return F.struct(order.alias("hash"), F.col(end).alias("holder"))
 
     better = F.least(ticket("a"), ticket("b")).alias("ticket")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better)
@@ -61,24 +57,3 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 def _rename_end(edges: DataFrame, end: str, other: str, representatives: DataFrame) -> DataFrame:
     joined = lookup(edges, representatives.withColumnRenamed("node", end), [end], spread_by=[other])
     return joined.select(F.col("representative").alias(end), other)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of a graph that was counted and found small, by pointer jumping."""
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(solve, "node bigint, component bigint")
