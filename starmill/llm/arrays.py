@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -38,6 +39,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=size)
 
 
+def first_occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each value, counted in order of appearance, and where each number first is."""
+    numbers, _ = pd.factorize(values)
+    return numbers, runs(np.maximum.accumulate(numbers))[0]
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``; a heavier element gets its own."""
     bounds, start = bounds_of(weights), 0

@@ -14,6 +14,9 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Drawn beyond the need, so that chance does not leave a small sample short.
+_SPARE_ROWS = 100
+
 
 def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds ``<name>.parquet``."""
@@ -39,10 +42,12 @@ def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     Rows are drawn by a hash of all their columns, so the sample does not depend on partitioning.
     Each label is thinned to about twice ``max_rows`` before any shuffle.
     """
-    sizes = materialize(rows.groupBy(label).agg(F.count("*").alias("label_rows")), "label-sizes")
     ticket = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / float(1 << 53)
-    drawn = lookup(rows.withColumn("ticket", ticket), sizes, [label], spread_by=["ticket"])
-    thinned = drawn.where(F.col("ticket") * F.col("label_rows") < 2 * max_rows).distinct()
+    drawn = rows.withColumn("ticket", ticket)
+    share = (2 * max_rows + _SPARE_ROWS) / F.approx_count_distinct("ticket")
+    shares = materialize(drawn.groupBy(label).agg(share.alias("share")), "label-shares")
+    sized = lookup(drawn, shares, [label], spread_by=["ticket"])
+    thinned = sized.where(F.col("ticket") < F.col("share")).distinct()
     turn = F.row_number().over(Window.partitionBy(label).orderBy("ticket"))
     in_turns = thinned.withColumn("turn", turn).orderBy("turn", "ticket")
     return in_turns.limit(max_rows).select(rows.columns)

@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import as_blobs, from_blobs, mix, owners, ranges, runs, slide
+from starmill.llm.arrays import (
+    as_blobs,
+    first_occurrences,
+    from_blobs,
+    mix,
+    owners,
+    ranges,
+    runs,
+    slide,
+)
 from starmill.llm.frames import map_texts, row_key
 from starmill.llm.words import BETWEEN_BLANKS, Words
 from starmill.session import shuffle_partitions
@@ -117,8 +126,8 @@ def _settle(edges: _Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Returns the fragments, the index of each one's first edge, and the edges that stay unmatched.
     """
-    numbers, _ = pd.factorize(edges.hashes)
-    first = runs(np.maximum.accumulate(numbers))[0][numbers]
+    numbers, firsts = first_occurrences(edges.hashes)
+    first = firsts[numbers]
     is_repeat = edges.doc_ids[first] < edges.doc_ids
     repeats = np.flatnonzero(is_repeat)
     keys, positions = edges.keys[repeats], edges.positions[repeats]

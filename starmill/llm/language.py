@@ -62,11 +62,9 @@ def fit_languages(
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", F.col("text").cast("binary").alias("utf8"), F.xxhash64("text").alias("hash")
     )
-    places = F.greatest(F.length("utf8") - _WINDOW_BYTES + 1, F.lit(1))
-    excerpts = [
-        F.substring("utf8", F.pmod(F.hash("hash", F.lit(number)), places) + 1, _WINDOW_BYTES)
-        for number in range(_WINDOWS_PER_EXAMPLE)
-    ]
+    # Some windows run past the end of their text, as the last one of every text does later.
+    starts = (F.pmod(F.hash("hash", F.lit(n)), F.length("utf8")) for n in range(_WINDOWS_PER_EXAMPLE))
+    excerpts = [F.substring("utf8", start + 1, _WINDOW_BYTES) for start in starts]
     examples = labelled.select("lang", F.array(excerpts).alias("excerpts"))
     sample = balanced_sample(examples, "lang", max_examples).collect()
     if not sample:

@@ -6,6 +6,7 @@ scored in the order of their bounds, and skipped once the bound falls below the
 (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,12 @@ class Vectors(NamedTuple):
         entries = ranges(bounds_of(self.lengths)[rows], self.lengths[rows])
         return Vectors(self.lengths[rows], self.terms[entries], self.weights[entries])
 
+    def first_equal_rows(self) -> np.ndarray:
+        """For each row, the first one that has the same terms and weights."""
+        spans, firsts = pairwise(bounds_of(self.lengths).tolist()), {}
+        keys = ((self.terms[a:b].tobytes(), self.weights[a:b].tobytes()) for a, b in spans)
+        return np.array([firsts.setdefault(key, row) for row, key in enumerate(keys)], np.int64)
+
 
 class BlockMaxIndex:
     """An index of unit vectors, whose dot products are cosines."""
@@ -39,10 +46,11 @@ class BlockMaxIndex:
         self._block_size = block_size
         self._blocks = max(1, -(-np.count_nonzero(examples.lengths) // block_size))
         self._count = max(1, len(examples.lengths))
+        self._term_postings = np.bincount(examples.terms, minlength=n_terms)
 
         rows = owners(examples.lengths)
-        heaviest = np.lexsort((examples.weights, rows))[bounds_of(runs(rows)[1])[1:] - 1]
-        in_order = rows[heaviest][np.lexsort((examples.weights[heaviest], examples.terms[heaviest]))]
+        rarest = np.lexsort((self._term_postings[examples.terms], rows))[runs(rows)[0]]
+        in_order = rows[rarest][np.lexsort((examples.weights[rarest], examples.terms[rarest]))]
         self._example_at = np.zeros((self._blocks, block_size), np.int64)
         self._example_at.flat[: len(in_order)] = in_order
         place = np.zeros(self._count, np.int64)
@@ -55,7 +63,6 @@ class BlockMaxIndex:
         self._part_block = blocks[self._part_start]
         self._part_max = np.maximum.reduceat(self._weights, self._part_start)
         self._term_parts = np.searchsorted(terms[self._part_start], np.arange(n_terms + 1))
-        self._term_postings = np.bincount(terms, minlength=n_terms)
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and cosines of each query's ``k`` nearest examples, nearest first.
@@ -64,11 +71,12 @@ class BlockMaxIndex:
         cosines are 0 and their numbers mean nothing.
         """
         best = np.zeros((len(queries.lengths), k), np.int64)
-        asked = np.flatnonzero(queries.lengths)
+        originals = queries.first_equal_rows()
+        asked = np.unique(originals[queries.lengths > 0])
         touched = np.bincount(owners(queries.lengths), self._term_postings[queries.terms])[asked]
         for part in portions(touched + self._example_at.size, _WORK_AT_ONCE):
             best[asked[part]] = self._best_ranks(queries.take(asked[part]), k)
-        steps, remainders = np.divmod(best, self._count)
+        steps, remainders = np.divmod(best[originals], self._count)
         return self._count - 1 - remainders, steps / _STEPS
 
     def _best_ranks(self, queries: Vectors, k: int) -> np.ndarray:

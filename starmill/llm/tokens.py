@@ -13,12 +13,12 @@ from tokenizers import Tokenizer
 from starmill.llm.arrays import as_blobs, as_lists, bounds_of, owners, ranges
 from starmill.llm.frames import map_texts
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 10 << 20
 
-# A worker remembers the ids of this many different words, in about 40 bytes each.
-_REMEMBERED_WORDS = 600_000
+# A worker remembers the ids of at most this many different words, in about 40 bytes each.
+_REMEMBERED_WORDS = 900_000
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 250
 
 # A tokenizer that gives this text the ids of its single words is taken to ignore blanks.
 _PROBE = " Two  words,\tit's 42.\r\n\x0b(Éa)\x0ć! ? 7 8 "
@@ -65,12 +65,12 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        decoded = [text.decode(errors="replace") for text in texts]
+        decoded = (text.decode(errors="replace") for text in texts)
         if not self._ignores_blanks:
             lists = pa.array([self._ids(text) for text in decoded], pa.list_(pa.uint32()))
             return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
-        words = pc.ascii_split_whitespace(pa.array(decoded, pa.string()))
+        words = pc.ascii_split_whitespace(pa.array(decoded, pa.string(), size=len(texts)))
         spelled = self._look_up(words.flatten())
         bounds = spelled.offsets.to_numpy()[words.offsets.to_numpy()]
         return spelled.flatten().to_numpy(), np.diff(bounds).astype(np.int64)
@@ -85,11 +85,16 @@ class Encoder:
 
         uses = np.bincount(numbers.to_numpy(), minlength=len(vocabulary))
         uses[:known] += self._uses
-        kept = np.argsort(-uses, kind="stable")[: self._capacity]
-        self._words, self._spellings = vocabulary.take(kept), spellings.take(kept)
-        self._uses = uses[kept]
+        self._words, self._spellings, self._uses = vocabulary, spellings, uses
+        if len(vocabulary) > self._capacity:
+            self._forget_rare_words()
         return spellings.take(numbers)
 
+    def _forget_rare_words(self) -> None:
+        kept = np.sort(np.argsort(-self._uses)[: self._capacity * 3 // 4])
+        self._words, self._spellings = self._words.take(kept), self._spellings.take(kept)
+        self._uses = self._uses[kept]
+
     def _spell(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(
             words.to_pylist(), is_pretokenized=True, add_special_tokens=False

@@ -1,36 +1,36 @@
-"""Toxicity scores from the nearest labelled examples by TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-A few words make a long text toxic, and over all words two texts are near for their topic or language
-instead. So the vectors span the terms that are significantly more common in toxic examples (Yang and
-Pedersen, "A comparative study on feature selection in text categorization", 1997). Terms are words
-and their beginnings, which lets unseen inflections count.
+A few words make a long text toxic, and over all words two texts would be near for their topic or
+language instead. So the vectors span the terms that tell toxic examples from clean ones, and one term
+for all other words. The examples are indexed and broadcast, and no document is shuffled.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import as_lists, mix, owners, slide
+from starmill.llm.arrays import as_lists, bounds_of, ranges, slide
 from starmill.llm.corpus import balanced_sample
-from starmill.llm.frames import annotate, map_texts
+from starmill.llm.frames import annotate
 from starmill.llm.neighbours import BlockMaxIndex, Vectors
+from starmill.llm.terms import Vocabulary, inverse_frequencies, select_terms, tf_idf
 from starmill.llm.words import LOWER_ALPHANUMERIC, Words
-from starmill.sources.files import materialize
+from starmill.operators.latest import latest
+from starmill.sources.files import materialize, temporary_scratch
 
-_STEM_BYTES = (4, 5, 6, 7)
+# Texts whose least hash of this many consecutive words is the same are taken for near copies.
 _FAMILY_WORDS = 5
-_FOLDS = 4
 
-# A term must be this many times as common in toxic examples as in the others.
-_MIN_LIFT = 5.0
+# A neighbour's vote is the inverse of its distance plus this, which keeps an exact match finite.
+_DISTANCE_FLOOR = 0.05
 
 # The Gaussian prior on the calibration's weights, which keeps them finite on separable votes.
 _RIDGE = 0.01
+_NEWTON_STEPS = 100
 
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
@@ -39,7 +39,7 @@ _VERDICT = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosi
 class ToxicityModel:
     """The indexed examples with their ids and labels, and the weights that turn votes into odds."""
 
-    vocabulary: pd.Index
+    vocabulary: Vocabulary
     idf: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
@@ -49,39 +49,35 @@ class ToxicityModel:
 
     def vectors(self, texts: list[bytes]) -> Vectors:
         """The unit TF-IDF vectors of some texts."""
-        return _tf_idf(_count_terms(texts, self.vocabulary), self.idf)
+        return tf_idf(self.vocabulary.count(texts), self.idf)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, neighbours: int = 15, max_examples: int = 20_000
+    docs: DataFrame, labels: DataFrame, *, neighbours: int = 15, max_examples: int = 12_000
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks by ``doc_id`` with ``toxic`` 0 or 1.
 
     At most ``max_examples`` labelled rows are used, shared evenly between the two labels; that bounds
     the model, which every executor gets. Of each family of near copies one example stays. Null labels
     and ids are ignored, and an id with both labels is toxic. Document frequencies come from all of
-    ``docs``. The votes are calibrated by cross-validation, to the share of toxic rows in ``labels``.
+    ``docs``. Votes are calibrated by leaving each example out, to the toxic share of ``labels``.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    label_counts = dict(known.groupBy("toxic").count().collect())
-    prior = (label_counts.get(1, 0) + 0.5) / (sum(label_counts.values()) + 2)
-    examples = _examples(docs, balanced_sample(known, "toxic", max_examples))
-
-    vocabulary, selected = _select_terms(examples)
-    idf = _inverse_frequencies(docs, vocabulary)
-    counts, doc_ids, toxic, folds = _collect_examples(examples, vocabulary)
-
-    votes = np.zeros((len(toxic), 3))
-    for fold in range(_FOLDS):
-        held, rest = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
-        vectors = _tf_idf(counts, idf * selected[:, fold])
-        index = BlockMaxIndex(vectors.take(rest), len(vocabulary))
-        votes[held] = _votes(*index.search(vectors.take(held), neighbours), toxic[rest])
-
-    idf = idf * selected[:, _FOLDS]
-    index = BlockMaxIndex(_tf_idf(counts, idf), len(vocabulary))
-    calibration = _calibrate(votes, toxic, prior)
+    prior = known.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 2)).first()[0]
+    with temporary_scratch(docs.sparkSession):
+        examples = _examples(docs, balanced_sample(known, "toxic", max_examples))
+        vocabulary = select_terms(examples, "toxic")
+        counts, doc_ids, toxic = _collect(examples, vocabulary)
+
+    idf = inverse_frequencies(docs, vocabulary)
+    vectors = tf_idf(counts, idf)
+    index = BlockMaxIndex(vectors, len(vocabulary))
+    nearest, cosines = index.search(vectors, neighbours + 1)
+    is_itself = nearest == np.arange(len(toxic))[:, None]
+    others = np.argsort(is_itself, axis=1, kind="stable")[:, :neighbours]
+    left_out = (np.take_along_axis(found, others, axis=1) for found in (nearest, cosines))
+    calibration = _calibrate(_votes(*left_out, toxic), toxic, prior)
     return ToxicityModel(vocabulary, idf, index, doc_ids, toxic, neighbours, calibration)
 
 
@@ -89,8 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that ``text`` is toxic, and the ``evidence`` for it.
 
     The evidence lists the nearest examples with their labels and cosines, nearest first and ties by
-    id. A text that shares no term with an example, such as a null or empty one, has no evidence and
-    gets the rate of toxic texts among such examples; without any examples that is the labels' rate.
+    id. A null or empty text scores like any other without a telling word. A model without examples
+    gives no evidence, and the smoothed toxic share of its labels.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -110,135 +106,51 @@ def _examples(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One labelled text per family, or the rare words of a much-copied text would look toxic."""
 
     def least_shingle(texts: list[bytes]) -> list[np.ndarray]:
+        # The padding gives every text a shingle, and one of padding alone only to an empty text.
         words = Words.split([text + b" 0" * _FAMILY_WORDS for text in texts], LOWER_ALPHANUMERIC)
-        firsts, counts = words.windows(_FAMILY_WORDS + 1)
-        least = np.full(len(texts), np.iinfo(np.uint64).max)
-        np.minimum.at(least, owners(counts), slide(words.hashes(), _FAMILY_WORDS)[firsts])
-        return [least.view(np.int64)]
+        counts = np.maximum(words.counts - _FAMILY_WORDS, 1)
+        shingles = slide(words.hashes(), _FAMILY_WORDS)[ranges(words.bounds[:-1], counts)]
+        return [np.minimum.reduceat(shingles, bounds_of(counts)[:-1]).view(np.int64)]
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     first = F.min(F.struct("doc_id", "text")).alias("first")
     families = annotate(texts, least_shingle, "family bigint").groupBy("family", "toxic").agg(first)
-    fold = F.pmod("family", _FOLDS).cast("int").alias("fold")
-    return materialize(families.select("first.*", "family", "toxic", fold), "examples")
-
-
-def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every term occurrence, and the text that it lies in."""
-    words = Words.split(texts, LOWER_ALPHANUMERIC)
-    text_of, lengths, heads = owners(words.counts), words.ends - words.starts, words.heads()
-    hashes, texts_of = [words.hashes()], [text_of]
-    for size in _STEM_BYTES:
-        long = np.flatnonzero(lengths >= size)
-        hashes.append(mix(heads[long] & np.uint64((1 << 8 * size) - 1)))
-        texts_of.append(text_of[long])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(texts_of)
-
-
-def _tally(numbers: np.ndarray, text_of: np.ndarray, texts: int) -> Vectors:
-    pairs, counts = np.unique(text_of << 32 | numbers, return_counts=True)
-    return Vectors(np.bincount(pairs >> 32, minlength=texts), pairs & 0xFFFFFFFF, counts)
-
-
-def _count_terms(texts: list[bytes], vocabulary: pd.Index) -> Vectors:
-    hashes, text_of = _terms(texts)
-    numbers = vocabulary.get_indexer(hashes)
-    return _tally(numbers[numbers >= 0], text_of[numbers >= 0], len(texts))
-
-
-def _select_terms(examples: DataFrame) -> tuple[pd.Index, np.ndarray]:
-    """The telling terms, and for each whether it tells without each fold, and then with all."""
-    groups = [(fold, toxic) for fold in range(_FOLDS) for toxic in (0, 1)]
-    names = {group: f"fold_{group[0]}_label_{group[1]}" for group in groups}
-
-    def count(texts: list[bytes], folds: pa.Array, toxic: pa.Array) -> list[np.ndarray]:
-        hashes, text_of = _terms(texts)
-        numbers, terms = pd.factorize(hashes)
-        held = _tally(numbers, text_of, len(texts))
-        group = np.repeat(2 * folds.to_numpy() + toxic.to_numpy(), held.lengths)
-        table = np.bincount(held.terms * len(groups) + group, minlength=len(terms) * len(groups))
-        return [terms, *table.reshape(-1, len(groups)).T]
-
-    schema = ", ".join(f"{name} bigint" for name in ["term", *names.values()])
-    partial = map_texts(examples, count, schema, "fold", "toxic")
-    totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in names.values()))
-    sizes = {row[:2]: row[2] for row in examples.groupBy("fold", "toxic").count().collect()}
-
-    def tells_without(left_out: int) -> Column:
-        sides = [[(fold, label) for fold in range(_FOLDS) if fold != left_out] for label in (0, 1)]
-        holding = [sum(F.col(names[group]) for group in side) for side in sides]
-        return _is_telling(*holding, *(sum(sizes.get(group, 0) for group in side) for side in sides))
-
-    flags = F.array([tells_without(fold) for fold in range(_FOLDS + 1)]).alias("flags")
-    telling = totals.select("term", flags).where(F.array_contains("flags", True))
-    table = telling.toArrow().sort_by("term")
-    selected = np.array(table["flags"].to_pylist(), bool).reshape(-1, _FOLDS + 1)
-    return pd.Index(table["term"].to_numpy()), selected
-
-
-def _is_telling(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Column:
-    """A likelihood-ratio test of a term's counts, which gets stricter with more examples."""
-    if not n_clean or not n_toxic:
-        return F.lit(False)
-    rate = (clean + toxic) / (n_clean + n_toxic)
-    log_ratio = sum(
-        F.when(count > 0, count * F.log(count / (size * rate))).otherwise(0)
-        for count, size in ((clean, n_clean), (toxic, n_toxic))
-    )
-    is_lifted = toxic / n_toxic >= _MIN_LIFT * clean / n_clean
-    return is_lifted & (log_ratio >= math.log(n_clean + n_toxic))
-
-
-def _inverse_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    def count(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        terms, counts = np.unique(_count_terms(texts, vocabulary).terms, return_counts=True)
-        return np.append(terms, len(vocabulary)), np.append(counts, len(texts))
-
-    frequencies = np.zeros(len(vocabulary) + 1)
-    partial = map_texts(docs, count, "term bigint, documents bigint")
-    for term, documents in partial.groupBy("term").sum("documents").collect():
-        frequencies[term] = documents
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
-
-
-def _collect_examples(examples: DataFrame, vocabulary: pd.Index) -> tuple:
-    """The examples' term counts, ids, labels and folds, in the order of their ids."""
+    return materialize(families.select("first.*", "family", "toxic"), "examples")
+
+
+def _collect(examples: DataFrame, vocabulary: Vocabulary) -> tuple[Vectors, np.ndarray, np.ndarray]:
+    """The term counts, ids and labels of one example per id, in the order of the ids."""
 
     def count(texts: list[bytes]) -> tuple[pa.Array, pa.Array]:
-        held = _count_terms(texts, vocabulary)
+        held = vocabulary.count(texts)
         return as_lists(held.terms, held.lengths), as_lists(held.weights, held.lengths)
 
     counted = annotate(examples, count, "terms array<bigint>, counts array<bigint>")
-    table = counted.drop("text").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("family", "ascending")])
+    table = latest(counted, ["doc_id"], ["family"], ["toxic", "terms", "counts"]).toArrow()
+    table = table.sort_by("doc_id")
     terms, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
     parts = terms.value_lengths(), terms.flatten(), counts.flatten()
-    columns = (table[name].to_numpy() for name in ("doc_id", "toxic", "fold"))
-    return Vectors(*(part.to_numpy() for part in parts)), *columns
-
-
-def _tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:
-    """Unit vectors with logarithmic term frequencies, without the terms whose ``idf`` is 0."""
-    used = idf[counts.terms] > 0
-    rows, terms = owners(counts.lengths)[used], counts.terms[used]
-    weights = (1 + np.log(counts.weights[used])) * idf[terms]
-    norms = np.sqrt(np.bincount(rows, weights**2))
-    return Vectors(np.bincount(rows, minlength=len(counts.lengths)), terms, weights / norms[rows])
+    vectors = Vectors(*(part.to_numpy() for part in parts))
+    return vectors, table["doc_id"].to_numpy(), table["toxic"].to_numpy()
 
 
 def _votes(nearest: np.ndarray, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per text: 1, then the clean and the toxic vote. A neighbour counts 1 less its distance."""
-    toxic = (cosines * labels[nearest]).mean(axis=1) if len(labels) else np.zeros(len(cosines))
-    return np.column_stack([np.ones(len(cosines)), cosines.mean(axis=1) - toxic, toxic])
+    """Per text: 1, the toxic share of the distance-weighted votes, and the mean distance."""
+    real = cosines > 0
+    distances = np.sqrt(np.maximum(2 - 2 * cosines, 0)) * real
+    weights, is_toxic = real / (distances + _DISTANCE_FLOOR), np.zeros(real.shape)
+    is_toxic[real] = labels[nearest[real]]
+    shares = (weights * is_toxic).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
+    return np.column_stack([np.ones(len(shares)), shares, distances.mean(axis=1)])
 
 
 def _calibrate(votes: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """Logistic regression on held-out votes, with each label weighted back to its true share."""
+    """Logistic regression on the votes, with each label weighted back to its true share."""
     origin = np.array([math.log(prior / (1 - prior)), 0, 0])
     shares = np.array([1 - prior, prior]) * len(toxic)
     weights = (shares / np.maximum(np.bincount(toxic, minlength=2), 1))[toxic]
     fitted = origin.copy()
-    for _ in range(100):
+    for _ in range(_NEWTON_STEPS):
         chances = _logistic(votes @ fitted)
         slope = votes.T @ (weights * (chances - toxic)) + _RIDGE * (fitted - origin)
         curvature = (votes.T * (weights * chances * (1 - chances))) @ votes + _RIDGE * np.eye(3)

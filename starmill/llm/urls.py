@@ -121,9 +121,10 @@ def judge_urls(
     scores = weighted.groupBy("address").agg(((1 + F.tanh(log_odds / 2)) / 2).alias("score"))
 
     parts = {name: F.col(name) for name in ("host", "path")}
-    rows = box(with_host_and_path(pages), **parts, address=address(), page_id=F.col("page_id"))
+    rows = box(with_host_and_path(pages), **parts, address=address())
     scores = materialize(scores, "url-scores")
-    scored = lookup(rows, scores, ["address"], "left", spread_by=["page_id"])
+    rows = rows.withColumn("page", F.col("row").cast("string"))
+    scored = lookup(rows, scores, ["address"], "left", spread_by=["page"])
     rule, score = _longest_rule(rules), F.zeroifnull("score")
     verdict = F.coalesce(rule["verdict"], F.when(score > 0.5, BLOCK).otherwise(ALLOW))
     return unbox(scored, rule["name"].alias("rule"), verdict.alias("verdict"), score.alias("score"))

@@ -55,9 +55,9 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], counts), counts
 
-    def heads(self) -> np.ndarray:
-        """The first eight bytes of every word as a little-endian number."""
-        return self._load(self.starts, self.ends)
+    def heads(self, positions: np.ndarray) -> np.ndarray:
+        """The first eight bytes of some words, each as a little-endian number."""
+        return self._load(self.starts[positions], self.ends[positions])
 
     def hashes(self, positions: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word, or of the words at some positions."""
