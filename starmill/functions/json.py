@@ -4,14 +4,30 @@ Values are held as ``VARIANT``. Reading JSON against a typed schema instead woul
 difference between ``7``, ``"7"`` and ``7.5``, on which validation depends.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import text_map
 from starmill.functions.times import epoch_time, parse_time
+from starmill.session import DUPLICATE_KEYS_SETTING
 
 _WHOLE_NUMBER = r"\A\p{IsWhite_Space}*([+-]?[0-9]+)(?:\.0+)?\p{IsWhite_Space}*\z"
 
+_NUMBER_PARTS = r"(-?)(\d+)(?:\.(\d+))?(?:[eE]([-+]?\d+))?"
+
+# Spark's parsers may round a number that has an exponent or many digits. The first pattern is a quick
+# test for one. The second reaches the next one from the last match, over strings and short numbers.
+_HINT_OF_FRAGILE_NUMBER = r"\d(?:[eE][-+\d]|\d{18}|\d{7}\.|\.\d{8})"
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?(?:\d{1,7}\.\d{1,7}|\d{1,18})(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}])"
+)
+
+# The only member of an object that holds a number's text. The name is random, so no source has it.
+_BOX = "number_7f3c9a51e2d84b06"
+
 # JSON types by the start of the SQL type of a variant. Every other SQL type is a number.
 _JSON_TYPES = {
     "STRING": "string",
@@ -25,10 +41,11 @@ _JSON_TYPES = {
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Parse ``text`` once into the column ``document``, which is null unless it is valid JSON.
 
-    ``part`` reads from a document. Of repeated members the last counts; Spark offers that only as
-    a session setting, which this function turns on.
+    ``part`` reads from a document. Of repeated members the last counts. That takes a session
+    setting, which is turned on here, for good, in a session that ``build_session`` did not make.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(DUPLICATE_KEYS_SETTING) != "true":
+        rows.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
 
     # Spark's parser stops after the first value and overlooks anything behind it. Parsing
     # [text, marker] instead proves that the text was one value and nothing more.
@@ -40,6 +57,24 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     return computed_once(parsed, document=document).drop("_wrapped")
 
 
+def box_numbers(text: Column) -> Column:
+    """JSON text in which each number that parsing might round is an object that holds its text."""
+    boxed = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1{{"{_BOX}":"$2"}}')
+    return F.when(text.rlike(_HINT_OF_FRAGILE_NUMBER), boxed).otherwise(text)
+
+
+def unbox_numbers(text: Column) -> Column:
+    """Undo ``box_numbers`` in JSON text that was written without white space."""
+    plain = F.regexp_replace(text, rf'\{{"{_BOX}":"([^"]*)"\}}', "$1")
+    return F.when(text.contains(_BOX), plain).otherwise(text)
+
+
+def as_written(text: Column, members: Sequence[str], index: Column) -> Column:
+    """The text of the top-level member ``members[index]``, with no number rounded."""
+    found = F.from_json(box_numbers(text), ", ".join(f"{name} string" for name in members))
+    return unbox_numbers(F.array(*(found[name] for name in members))[index])
+
+
 def part(sql_type: str, member: str | None = None) -> Column:
     """The ``document``, or one top-level member, as an SQL type; null if it has another shape."""
     return F.try_variant_get("document", f"$[0].{member}" if member else "$[0]", sql_type)
@@ -71,14 +106,18 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def as_integer(value: Column) -> Column:
-    """A 64-bit whole number, given as number, boolean or digits in quotes; otherwise null."""
+def as_integer(value: Column, written: Column) -> Column:
+    """A 64-bit whole number, given as number, boolean or digits in quotes; otherwise null.
+
+    ``written`` is the value ``as_written``, which is computed only for a double.
+    """
+    exact = F.transform(F.array(written), _whole_number)[0]
     sql_type = F.schema_of_variant(value)
     truncated = value.try_cast("bigint")
     digits = F.regexp_extract(value.try_cast("string"), _WHOLE_NUMBER, 1)
     return (
         F.when(sql_type.isin("BIGINT", "BOOLEAN"), truncated)
-        .when(sql_type == "DOUBLE", _whole_double(value.try_cast("double")))
+        .when(sql_type == "DOUBLE", exact)
         .otherwise(digits.try_cast("bigint"))
     )
 
@@ -90,5 +129,14 @@ def as_time(value: Column) -> Column:
     return F.coalesce(parse_time(text), epoch_time(number))
 
 
-def _whole_double(number: Column) -> Column:
-    return F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
+def _whole_number(written: Column) -> Column:
+    """The value of a JSON number's text if it is a 64-bit whole number, worked out on its digits."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(written, _NUMBER_PARTS, group) for group in range(1, 5)
+    )
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    width = F.length(digits) - F.length(fraction) + power
+    is_whole = width.between(F.length(F.rtrim(digits, F.lit("0"))), 19)
+    value = F.concat(sign, F.rpad(digits, width.try_cast("int"), "0")).try_cast("bigint")
+    return F.when(digits == "", 0).when(is_whole, value)

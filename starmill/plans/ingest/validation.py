@@ -113,7 +113,11 @@ def _cleaned_fields() -> dict[str, Column]:
     """
     numbers = F.array(*(f"record.{name}" for name in NUMBER_FIELDS))
     others = {name: _cleaned(name) for name in REPO_FIELDS if name not in NUMBER_FIELDS}
-    return {"numbers": F.transform(numbers, json.as_integer), **others}
+
+    def integer(value: Column, index: Column) -> Column:
+        return json.as_integer(value, json.as_written(F.col("payload"), NUMBER_FIELDS, index))
+
+    return {"numbers": F.transform(numbers, integer), **others}
 
 
 def _cleaned(name: str) -> Column:

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Lets the last of a JSON object's repeated members count. Spark has no such option per expression.
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _SETTINGS = {
+    DUPLICATE_KEYS_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

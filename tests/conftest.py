@@ -55,12 +55,17 @@ def without_broadcasts(set_conf: Callable[[str, object], None]) -> None:
 
 @pytest.fixture(scope="session")
 def small_source() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_source("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_source() -> str:
+    return _sample_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_source() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_source("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +81,9 @@ def empty_source(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")
+
+
+def _sample_source(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -8,7 +8,7 @@ import pytest
 from starmill.plans.ingest.validation import check_records
 from starmill.schemas import REPO_FIELDS
 from tests import plain_validation
-from tests.compare import records
+from tests.compare import records, tuples
 from tests.rows import frame, payload, raw_record, repo, utc
 
 INVALID = object()
@@ -24,6 +24,12 @@ FIELD_CASES = [
     ("id", "9223372036854775807", 2**63 - 1),
     ("id", "-9223372036854775808", -(2**63)),
     ("id", "9007199254740993.0", 2**53 + 1),
+    ("id", "9007199254740993e0", 9007199254740993),
+    ("id", "9.223372036854775807e18", 9223372036854775807),
+    ("id", "-92233720368547758080E-1", -9223372036854775808),
+    ("id", "0.007e+3", 7),
+    ("id", "-0e99999999999999999999", 0),
+    ("id", "7." + "0" * 60, 7),
     ("id", '"007"', 7),
     ("id", '"\\u00a0+7.00\\n"', 7),
     ("id", "9223372036854775808", INVALID),
@@ -31,6 +37,11 @@ FIELD_CASES = [
     ("id", '"9223372036854775808"', INVALID),
     ("id", "1e400", INVALID),
     ("id", "1e-30", INVALID),
+    ("id", "1e-400", INVALID),
+    ("id", "1e2147483647", INVALID),
+    ("id", "-9223372036854775809e0", INVALID),
+    ("id", "7.00000000000000000001e0", INVALID),
+    ("id", "7." + "0" * 60 + "1", INVALID),
     ("stargazers_count", "7.5", INVALID),
     ("stargazers_count", '"7.5"', INVALID),
     ("stargazers_count", '"7e1"', INVALID),
@@ -139,3 +150,18 @@ def test_randomly_damaged_payloads_are_judged_as_in_plain_python(spark):
     for row in records(check_records(rows)):
         text, cleaned = texts[row["record_id"]], {name: row[name] for name in REPO_FIELDS}
         assert (row["bad_fields"] or cleaned) == plain_validation.check(text), text
+
+
+def test_records_beyond_the_parsers_limits_are_quarantined_whole(spark):
+    def members(extra):
+        depth = 998 + extra
+        yield "description", json.dumps("d" * 20_000_000 + "d" * extra)
+        yield "deep", "[" * depth + "]" * depth
+        yield "long", "9" * (1_000 + extra)
+        yield "n" * (50_000 + extra), "0"
+
+    texts = [with_last_member(*member) for extra in (0, 1) for member in members(extra)]
+    rows = frame(spark, "raw_records", [raw_record(*entry) for entry in enumerate(texts)])
+    judged = check_records(rows).selectExpr("record_id", "bad_fields", "length(payload)")
+    expected = [(None, None)] * 4 + [("payload", len(text)) for text in texts[4:]]
+    assert [row[1:] for row in tuples(judged)] == expected
