@@ -39,10 +39,10 @@ _HELP = {
     "source": f"a folder of input tables, a warehouse, or {DATABASE_PREFIX}TABLE",
     "warehouse": "the folder of the stored tables",
     "as_of": "the ISO 8601 time to run for; give a retry the same one (default: now)",
-    "strict": "end with status 1 if a check fails (default: on)",
+    "strict": "end with status 1 if a check fails or a feed was cut short (default: on)",
     "full_refresh": "ignore the saved watermarks",
     "feeds": "feeds to add or to move to another endpoint",
-    "database": "the table in the database; without it an embedded database is used",
+    "database": "the table to upsert into, in the database that STARMILL_DB_URL names",
 }
 
 

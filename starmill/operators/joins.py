@@ -1,8 +1,8 @@
-"""A many-to-one join that no single key can slow down."""
+"""A many-to-one join that no single key can slow down, and a filter that prunes a join's scan."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.sizing import fits_broadcast
@@ -16,6 +16,9 @@ ROWS_PER_SALT = 20_000
 # joined like every ordinary key.
 MAX_HOT_KEYS = 10_000
 
+# Up to this many keys are named in a filter. More would touch nearly every bucket anyway.
+MAX_LISTED_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame,
@@ -47,6 +50,18 @@ def lookup(
     return _join(spread.drop("_salts"), copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def key_filter(keys: DataFrame, column: str) -> Column:
+    """A condition that all values of ``column`` in ``keys`` meet, and that reaches a table's files.
+
+    Few keys are listed, which skips buckets and row groups; many are given by their range. Other
+    values may pass as well, so the filter goes before a join and does not replace it.
+    """
+    listed = [row[0] for row in keys.select(column).take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
     most_salts = 8 * shuffle_partitions(rows.sparkSession)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))

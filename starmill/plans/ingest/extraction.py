@@ -4,14 +4,18 @@ A run reads its pages 1, 2 and so on, and stops before the first one that is mis
 empty. Of several responses to one page the last decides.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import json
+from starmill.operators.joins import lookup
 from starmill.operators.latest import latest
-from starmill.operators.sizing import spread_if_small
+from starmill.operators.sizing import fits_broadcast, spread_if_small
 from starmill.schemas import PAGE_RECORD_KEY
 from starmill.session import shuffle_partitions
+from starmill.sources.files import materialize, temporary_scratch
 from starmill.sources.inputs import read_input
 from starmill.sources.warehouse import Warehouse
 
@@ -20,10 +24,15 @@ STATUS_OK = 200
 # Search endpoints serve at most this many pages.
 SEARCH_PAGE_CAP = 10
 
+_PAGE = ["run_id", "page"]
 _PAGES_PER_BLOCK = 10_000
 
-# A decimal point with eight digits on one side: the number may have more than a double holds.
-_LONG_FRACTION = r"\.(?:\d{8}|(?<=\d{8}\.))"
+
+class Extraction(NamedTuple):
+    """The records that some runs read, and each run's ``pages_read`` and ``stop_reason``."""
+
+    records: DataFrame
+    stops: DataFrame
 
 
 def is_search() -> Column:
@@ -31,47 +40,57 @@ def is_search() -> Column:
     return F.col("endpoint").contains("search")
 
 
+def is_cut_short() -> Column:
+    """Whether a run's ``stop_reason`` says that it ended before its last page."""
+    return F.col("stop_reason").isin("missing", "failed")
+
+
 def explode_records(responses: DataFrame) -> DataFrame:
     """One row per record in each successful response, with ``pos``, ``full_name`` and ``payload``.
 
     The other columns of ``responses`` are kept, except for ``status`` and ``body``.
     """
-    kept = [name for name in responses.columns if name not in ("status", "body")]
-    pages = _with_body(responses).withColumns(
-        {"objects": _records("struct<full_name: variant>"), "copied": _copied_texts()}
-    )
-    # Copying text is much faster than serialising variants, but it unquotes a bare string.
-    is_intact = F.isnull("copied.error") & F.forall("objects", F.isnotnull)
-    payloads = F.coalesce(
-        F.when(is_intact, F.coalesce("copied.items", "copied.data")),
-        F.transform(_records("variant"), lambda record: F.to_json(record)),
-    )
-    pairs = F.arrays_zip("objects", payloads.alias("payload"))
-    records = pages.select(*kept, F.posexplode(pairs).alias("pos", "pair"))
-    full_name = json.as_string(F.col("pair.objects.full_name")).alias("full_name")
-    return records.select(*kept, "pos", full_name, "pair.payload")
+    return _each_record(_unpacked(responses))
 
 
-def page_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The records that the known runs read, each with its run's ``feed`` and ``endpoint``.
+def parse_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each page of ``runs`` with the run's columns, its ``outcome`` and its ``records``.
 
-    Where runs stop is worked out on narrow rows. The bodies are shuffled once, by run and page, so
-    a long run is spread like any other.
+    The bodies are scanned and shuffled once, by run and page, so a long run is spread like any
+    other. Only those that decide a page are parsed.
     """
-    stops = _run_stops(_page_outcomes(pages), runs)
-    wanted = _each_page(stops, F.col("pages_read")).select("run_id", "page", "feed", "endpoint")
-    responses = latest(pages, ["run_id", "page"], ["response_id"], ["fetched_at", "status", "body"])
-    return explode_records(responses.join(wanted, ["run_id", "page"]))
+    if fits_broadcast(runs):
+        pages = pages.join(F.broadcast(runs), "run_id", "left_semi")
+    wanted = pages.select(_PAGE).distinct().join(runs, "run_id")
+    responses = latest(pages, _PAGE, ["response_id"], pages.columns)
+    is_asked = (F.col("page") >= 1) & ~(is_search() & (F.col("page") > SEARCH_PAGE_CAP))
+    decided = responses.join(wanted.hint("merge"), _PAGE)
+    return _unpacked(decided.withColumn("body", F.when(is_asked, F.col("body"))))
+
+
+def extract(pages: DataFrame, runs: DataFrame) -> Extraction:
+    """Read those of ``runs`` that have responses. Records and stops keep their run's columns."""
+    parsed = materialize(parse_pages(pages, runs), "pages")
+    stops = materialize(_run_stops(_page_outcomes(parsed), runs), "run-stops")
+    # Few runs have records behind their stop, so this join seldom has to move the pages.
+    overrun = stops.where(F.col("last_with_records") > F.col("pages_read"))
+    limits = materialize(overrun.select("run_id", "pages_read"), "run-limits")
+    limited = lookup(parsed, limits, ["run_id"], "left", spread_by=["page"])
+    read = limited.where(F.isnull("pages_read") | (F.col("page") <= F.col("pages_read")))
+    return Extraction(_each_record(read.drop("pages_read")), stops.drop("last_with_records"))
 
 
 def run_summary(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per known run with responses: the pages and records that it read, and why it stopped."""
-    outcomes = _page_outcomes(pages)
+    parsed = json.with_document(spread_if_small(pages), _successful_body())
+    # Read as booleans, the records are counted without being copied.
+    outcomes = _page_outcomes(_with_outcome(parsed, _records("boolean")))
+    stops = _run_stops(outcomes, runs.select("run_id", "feed", "endpoint"))
     # Including the first unread page keeps the runs that read nothing.
-    visited = _each_page(_run_stops(outcomes, runs), F.col("pages_read") + 1)
+    visited = _each_page(stops, F.col("pages_read") + 1)
     records = F.when(F.col("page") <= F.col("pages_read"), F.col("record_count")).otherwise(0)
     return (
-        outcomes.join(visited, ["run_id", "page"])
+        outcomes.join(visited, _PAGE)
         .groupBy("run_id", "feed", "pages_read", "stop_reason")
         .agg(F.sum(records).alias("records_read"))
         .select("run_id", "feed", "pages_read", "records_read", "stop_reason")
@@ -84,7 +103,8 @@ def extract_page_records(
     """Unpack the landed pages into the bronze table: one row per record, valid or not."""
     pages, runs = read_input(spark, source, "api_pages"), read_input(spark, source, "sync_runs")
     bronze = Warehouse(spark, warehouse).table("bronze/page_records")
-    records = bronze.merge(page_records(pages, runs))
+    with temporary_scratch(spark):
+        records = bronze.merge(extract(pages, runs.select("run_id", "feed", "endpoint")).records)
     return records.select(*PAGE_RECORD_KEY, "fetched_at", "full_name", "payload")
 
 
@@ -98,9 +118,42 @@ def extract_run_summary(spark: SparkSession, source: str) -> DataFrame:
     return run_summary(pages, read_input(spark, source, "sync_runs"))
 
 
-def _with_body(responses: DataFrame) -> DataFrame:
-    """Add the ``document`` of each successful response."""
-    return json.with_document(responses, F.when(F.col("status") == STATUS_OK, F.col("body")))
+def _successful_body() -> Column:
+    return F.when(F.col("status") == STATUS_OK, F.col("body"))
+
+
+def _unpacked(responses: DataFrame) -> DataFrame:
+    """Replace ``status`` and ``body`` with ``outcome``, ``record_count`` and ``records``."""
+    kept = [name for name in responses.columns if name not in ("status", "body")]
+    boxed = json.computed_once(responses, text=json.box_numbers(_successful_body()))
+    pages = json.with_document(boxed, F.col("text")).withColumns(
+        {"objects": _records("struct<full_name: variant>"), "copied": _copied_texts(F.col("text"))}
+    )
+    # Copying text is much faster than serialising variants, but it unquotes a bare string.
+    is_intact = F.isnull("copied.error") & F.forall("objects", F.isnotnull)
+    payloads = F.coalesce(
+        F.when(is_intact, F.coalesce("copied.items", "copied.data")),
+        F.transform(_records("variant"), lambda record: F.to_json(record)),
+    )
+
+    def record(members: Column, payload: Column) -> Column:
+        full_name = json.as_string(members["full_name"]).alias("full_name")
+        return F.struct(full_name, json.unbox_numbers(payload).alias("payload"))
+
+    records = F.zip_with("objects", payloads, record).alias("records")
+    return _with_outcome(pages, F.col("objects")).select(*kept, "outcome", "record_count", records)
+
+
+def _each_record(pages: DataFrame) -> DataFrame:
+    kept = [name for name in pages.columns if name not in ("outcome", "record_count", "records")]
+    numbered = pages.select(*kept, F.posexplode("records").alias("pos", "record"))
+    return numbered.select(*kept, "pos", "record.*")
+
+
+def _with_outcome(pages: DataFrame, records: Column) -> DataFrame:
+    outcome = F.when(F.isnull("document"), "failed").when(F.col("record_count") > 0, "read")
+    counted = pages.withColumn("record_count", F.array_size(records))
+    return counted.withColumn("outcome", outcome.otherwise("empty"))
 
 
 def _records(element_type: str) -> Column:
@@ -110,19 +163,17 @@ def _records(element_type: str) -> Column:
     return F.coalesce(json.part(array), json.part(array, "items"), data)
 
 
-def _copied_texts() -> Column:
-    """The texts in a body's ``items`` and ``data``; null where copying might round a number."""
-    body = F.col("body")
+def _copied_texts(body: Column) -> Column:
+    """The texts in a body's ``items`` and ``data``."""
     enclosed = F.when(body.startswith("["), F.concat(F.lit('{"items":'), body, F.lit("}")))
-    members = F.from_json(
+    return F.from_json(
         enclosed.otherwise(body),
         "items array<string>, data array<string>, error string",
         {"columnNameOfCorruptRecord": "error"},
     )
-    return F.when(~body.rlike(_LONG_FRACTION), members)
 
 
-def _page_outcomes(pages: DataFrame) -> DataFrame:
+def _page_outcomes(responses: DataFrame) -> DataFrame:
     """The ``outcome`` and ``record_count`` of every page at which a run could stop.
 
     Each response also stands in for page 1 and for the page after its own. Where no real response
@@ -134,35 +185,32 @@ def _page_outcomes(pages: DataFrame) -> DataFrame:
         values = (page, F.lit(None), F.lit("missing"), F.lit(0))
         return F.struct(*(value.alias(name) for name, value in zip(columns, values)))
 
-    parsed = _with_body(spread_if_small(pages))
-    # Read as booleans, the records are counted without being copied.
-    counted = parsed.withColumn("record_count", F.array_size(_records("boolean")))
-    outcome = F.when(F.isnull("document"), "failed").when(F.col("record_count") > 0, "read")
-    judged = counted.withColumn("outcome", outcome.otherwise("empty"))
     next_page = F.try_add("page", F.lit(1))
     entries = F.array(F.struct(*columns), placeholder(F.lit(1)), placeholder(next_page))
-    candidates = judged.select("run_id", F.inline(entries)).where(F.col("page") >= 1)
-    return latest(candidates, ["run_id", "page"], ["response_id"], ["outcome", "record_count"])
+    candidates = responses.select("run_id", F.inline(entries)).where(F.col("page") >= 1)
+    return latest(candidates, _PAGE, ["response_id"], ["outcome", "record_count"])
 
 
 def _run_stops(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
-    unread = outcomes.where(F.col("outcome") != "read")
-    stops = unread.groupBy("run_id").agg(F.min(F.struct("page", "outcome")).alias("stop"))
+    is_read = F.col("outcome") == "read"
+    stops = outcomes.groupBy("run_id").agg(
+        F.min(F.when(~is_read, F.struct("page", "outcome"))).alias("stop"),
+        F.max(F.when(is_read, F.col("page"))).alias("last_with_records"),
+    )
     is_capped = is_search() & (F.col("stop.page") > SEARCH_PAGE_CAP)
     pages_read = F.when(is_capped, SEARCH_PAGE_CAP).otherwise(F.col("stop.page") - 1)
     return stops.join(runs, "run_id").select(
-        "run_id",
-        "feed",
-        "endpoint",
+        *runs.columns,
         pages_read.cast("bigint").alias("pages_read"),
         F.when(is_capped, "page_cap").otherwise(F.col("stop.outcome")).alias("stop_reason"),
+        "last_with_records",
     )
 
 
 def _each_page(stops: DataFrame, last: Column) -> DataFrame:
     """Repeat each run for its pages 1 to ``last``, in blocks so that a long run is shared out."""
     starts = F.sequence(F.lit(1), last, F.lit(_PAGES_PER_BLOCK))
-    blocks = stops.where(last > 0).withColumn("first", F.explode(starts))
+    blocks = stops.withColumn("first", F.explode(starts))
     spread = blocks.repartition(shuffle_partitions(stops.sparkSession), "run_id", "first")
     numbers = F.sequence("first", F.least(F.col("first") + (_PAGES_PER_BLOCK - 1), last))
     # The planner does not see that exploding multiplies rows, and might broadcast the result.

@@ -1,21 +1,26 @@
 """The nightly ingest: API pages in, a checked repository table out.
 
-Every step is a merge by key, and a run always filters by the watermarks from before its own
-``as_of``. So a retry ends with the same table, wherever the first attempt stopped.
+The warehouse remembers which responses each run had when it was loaded, and which record each
+repository last got. So a night reads only runs with new responses, and a page that lands late is
+loaded without putting an older record over a newer one.
+
+Every step is a merge by key, progress is saved after the rows that it describes, and a night always
+filters by the watermarks from before its own ``as_of``. So a retry ends with the same table, wherever
+the first attempt stopped.
 """
 
 import logging
 from collections.abc import Mapping
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.clock import DEFAULT_AS_OF, epoch_micros
 from starmill.functions.times import format_time
+from starmill.operators.joins import key_filter
 from starmill.operators.latest import latest
-from starmill.plans.ingest.extraction import page_records, run_summary
+from starmill.plans.ingest.extraction import extract, is_cut_short
 from starmill.plans.ingest.fetch import FetchError, fetch_feeds
 from starmill.plans.ingest.validation import check_records, is_valid, rejects
 from starmill.plans.ingest.watermarks import is_new, with_since
@@ -23,6 +28,7 @@ from starmill.plans.quality.checks import enforce, run_checks
 from starmill.schemas import PAGE_RECORD_ARRIVAL, PAGE_RECORD_KEY, REPO_FIELDS
 from starmill.sources.api import Api
 from starmill.sources.commits import Batch
+from starmill.sources.database import DatabaseTable
 from starmill.sources.files import Tally, materialize, temporary_scratch
 from starmill.sources.inputs import read_input
 from starmill.sources.warehouse import Warehouse
@@ -30,61 +36,109 @@ from starmill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class LoadCounts(NamedTuple):
-    """``loaded`` counts the valid records that passed their watermark."""
-
-    loaded: int
-    valid: int
-    invalid: int
-
-
 class Ingest:
-    """The steps of one night's run. Tables that the warehouse lacks start as the source's."""
-
-    def __init__(self, source: str, warehouse: Warehouse, as_of: datetime):
+    """One night's run. Tables that the warehouse lacks start as the source's."""
+
+    def __init__(
+        self,
+        source: str,
+        warehouse: Warehouse,
+        as_of: datetime,
+        full_refresh: bool = False,
+        database: DatabaseTable | None = None,
+    ):
         self._warehouse = warehouse
         self._as_of = as_of
-        self._run = Batch("ingest", epoch_micros(as_of))
+        self._full_refresh = full_refresh
+        self._database = database
+        self._night = Batch("ingest", epoch_micros(as_of))
         self._repos = warehouse.stored_copy(source, "repos")
         self._state = warehouse.stored_copy(source, "sync_state")
+        self._loaded_runs = warehouse.table("ingest/runs")
+        self._arrivals = warehouse.table("ingest/arrivals")
 
-    def load(self, pages: DataFrame, runs: DataFrame, full_refresh: bool = False) -> LoadCounts:
-        """Keep the pages' records in bronze, quarantine the invalid and upsert the new ones."""
-        records = self._warehouse.table("bronze/page_records").merge(page_records(pages, runs))
-        is_loaded = is_valid()
-        if not full_refresh:
-            watermarks = self._state.read(self._state.version_before(self._run))
-            records = with_since(records, watermarks, PAGE_RECORD_KEY)
-            is_loaded &= is_new()
-        tally = Tally()
-        watched = tally.watch(check_records(records), valid=is_valid(), loaded=is_loaded)
-
+    def run(self, pages: DataFrame, runs: DataFrame, strict: bool) -> DataFrame:
+        """Load the pages, save the watermarks, run all checks, and return the stored table."""
         with temporary_scratch(self._warehouse.spark):
-            checked = materialize(watched, "checked-records")
-            quarantine = self._warehouse.table("quarantine/page_records")
-            quarantine.merge(rejects(checked, PAGE_RECORD_KEY))
-            taken = checked.where(is_loaded)
-            self._repos.merge(latest(taken, ["id"], PAGE_RECORD_ARRIVAL, REPO_FIELDS))
-
-        counts = LoadCounts(tally["loaded"], tally["valid"], tally["rows"] - tally["valid"])
-        log.info("ingest: %d loaded, %d valid, %d invalid", *counts)
-        return counts
+            due = materialize(self._due_runs(pages, runs), "due-runs")
+            records, stops = extract(pages.where(key_filter(due, "run_id")), due)
+            self._load(records)
+            tally = Tally()
+            self._loaded_runs.merge(tally.watch(stops, cut_short=is_cut_short()))
+            stopped = tally["cut_short"], tally["rows"]
+            log.info("ingest: %d of %d runs stopped at a failed or missing page", *stopped)
+            failure = self._save_watermarks(runs)
 
-    def save_watermarks(self, runs: DataFrame) -> None:
-        """Mark the feeds of some runs as loaded up to this run's time."""
-        feeds = runs.select("feed").distinct()
-        synced = feeds.withColumn("synced_to", format_time(F.lit(self._as_of)))
-        # A retry saves again, since it may have finished feeds that the first attempt did not.
-        self._state.merge(synced, None if self._state.includes(self._run) else self._run)
-
-    def checked_table(self, strict: bool) -> DataFrame:
-        """The stored table, once all quality checks have run on it."""
         stored = self._repos.read().select(*REPO_FIELDS)
         results = run_checks({"repos": stored}, self._as_of)
         if strict:
             enforce(results)
+            if failure:
+                raise failure
         return stored
 
+    def _due_runs(self, pages: DataFrame, runs: DataFrame) -> DataFrame:
+        """The runs to read, each with ``since`` and a hash of its deciding ``responses``.
+
+        A run that is read again keeps its first ``since``, or the watermark would hide its late pages.
+        """
+        deciding = pages.groupBy("run_id", "page").agg(F.max("response_id").alias("response_id"))
+        responses = F.bit_xor(F.xxhash64("page", "response_id")).alias("responses")
+        landed = deciding.groupBy("run_id").agg(responses)
+        watermarks = self._state.read(self._state.version_before(self._night))
+        known = with_since(runs.select("run_id", "feed", "endpoint"), watermarks, ["run_id"])
+        due = known.join(landed, "run_id")
+        if not self._loaded_runs.exists():
+            return due
+
+        earlier = F.struct("responses", "since").alias("earlier")
+        compared = due.join(self._loaded_runs.read().select("run_id", earlier), "run_id", "left")
+        if not self._full_refresh:
+            compared = compared.where(~F.col("responses").eqNullSafe(F.col("earlier.responses")))
+        since = F.when(F.isnull("earlier"), F.col("since")).otherwise(F.col("earlier.since"))
+        return compared.withColumn("since", since).drop("earlier")
+
+    def _load(self, records: DataFrame) -> None:
+        """Keep the records in bronze, quarantine the invalid and upsert the new ones."""
+        self._warehouse.table("bronze/page_records").merge(records.drop("since", "responses"))
+        tally, is_loaded = Tally(), is_valid() if self._full_refresh else is_valid() & is_new()
+        watched = tally.watch(check_records(records), valid=is_valid(), loaded=is_loaded)
+        checked = materialize(watched, "checked-records")
+        self._warehouse.table("quarantine/page_records").merge(rejects(checked, PAGE_RECORD_KEY))
+
+        taken = checked.where(is_loaded).withColumn("arrival", F.struct(*PAGE_RECORD_ARRIVAL))
+        self._upsert(latest(taken, ["id"], ["arrival"], [*REPO_FIELDS, "arrival"]))
+        counts = tally["loaded"], tally["valid"], tally["rows"] - tally["valid"]
+        log.info("ingest: %d loaded, %d valid, %d invalid", *counts)
+
+    def _upsert(self, winners: DataFrame) -> None:
+        if self._arrivals.exists() and not self._full_refresh:
+            known = self._arrivals.read().withColumnRenamed("arrival", "known")
+            is_later = F.isnull("known") | (F.col("arrival") > F.col("known"))
+            winners = winners.join(known, "id", "left").where(is_later).drop("known")
+        winners = materialize(winners, "winners")
+        self._repos.merge(winners.drop("arrival"))
+        if self._database:
+            self._database.create_if_absent()
+            self._database.upsert(winners)
+        self._arrivals.merge(winners.select("id", "arrival"))
+
+    def _save_watermarks(self, runs: DataFrame) -> FetchError | None:
+        """Mark every feed as loaded up to now, unless its last run was cut short."""
+        stops = self._loaded_runs.read().select("run_id", "stop_reason")
+        start = F.when(F.isnotnull("stop_reason"), F.struct("started_at", "run_id"))
+        cut_short = F.max_by(is_cut_short(), start).eqNullSafe(True).alias("cut_short")
+        tally, feeds = Tally(), runs.join(stops, "run_id", "left").groupBy("feed").agg(cut_short)
+        complete = tally.watch(feeds, cut_short=F.col("cut_short")).where(~F.col("cut_short"))
+        synced = complete.select("feed", format_time(F.lit(self._as_of)).alias("synced_to"))
+        # A retry saves again, since it may have finished feeds that the first attempt did not.
+        self._state.merge(synced, None if self._state.includes(self._night) else self._night)
+        if not tally["cut_short"]:
+            return None
+        failure = FetchError(f"{tally['cut_short']} of {tally['rows']} feeds were cut short")
+        log.warning("%s and keep their watermarks", failure)
+        return failure
+
 
 def nightly_ingest(
     spark: SparkSession,
@@ -94,21 +148,21 @@ def nightly_ingest(
     as_of: datetime = DEFAULT_AS_OF,
     after_run: int | None = None,
     full_refresh: bool = False,
+    database: DatabaseTable | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Load what is new in the landed pages, save the watermarks, and return the checked table.
 
-    ``after_run`` skips the runs up to that id, and with them the files of earlier nights. A failed
-    quality check undoes nothing; with ``strict`` it raises ``QualityError`` at the end.
+    A feed whose last run stopped at a failed or missing page keeps its watermark. That and failed
+    quality checks undo nothing; with ``strict`` they raise ``FetchError`` or ``QualityError`` at the
+    end. ``after_run`` closes the runs up to that id, so that their files are not searched for late
+    pages. A ``database`` gets the same upserts as the warehouse, before any watermark moves.
     """
     is_wanted = F.lit(True) if after_run is None else F.col("run_id") > after_run
     pages = read_input(spark, source, "api_pages").where(is_wanted)
     runs = read_input(spark, source, "sync_runs").where(is_wanted)
-
-    ingest = Ingest(source, Warehouse(spark, warehouse), as_of)
-    ingest.load(pages, runs, full_refresh)
-    ingest.save_watermarks(runs)
-    return ingest.checked_table(strict)
+    ingest = Ingest(source, Warehouse(spark, warehouse), as_of, full_refresh, database)
+    return ingest.run(pages, runs, strict)
 
 
 def full_refresh_ingest(
@@ -132,6 +186,7 @@ def sync_from_api(
     feeds: Mapping[str, str] | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     full_refresh: bool = False,
+    database: DatabaseTable | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Fetch every feed from the live API and ingest just those pages: the whole night in one job.
@@ -140,17 +195,5 @@ def sync_from_api(
     With ``strict`` that raises ``FetchError``, after all that did arrive is loaded and checked.
     """
     store = Warehouse(spark, warehouse)
-    ingest = Ingest(source, store, as_of)
-    pages, runs = fetch_feeds(source, store, api, feeds or {}, as_of, full_refresh)
-    ingest.load(pages, runs, full_refresh)
-
-    tally, is_cut_short = Tally(), F.col("stop_reason").isin("missing", "failed")
-    summary = materialize(tally.watch(run_summary(pages, runs), cut_short=is_cut_short), "runs")
-    ingest.save_watermarks(summary.where(~is_cut_short))
-    if cut_short := tally["cut_short"]:
-        log.warning("%d of %d feeds were cut short", cut_short, tally["rows"])
-
-    stored = ingest.checked_table(strict)
-    if strict and cut_short:
-        raise FetchError(f"{cut_short} of {tally['rows']} feeds were cut short")
-    return stored
+    ingest = Ingest(source, store, as_of, full_refresh, database)
+    return ingest.run(*fetch_feeds(source, store, api, feeds or {}, as_of, full_refresh), strict)

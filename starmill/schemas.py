@@ -46,6 +46,8 @@ PAGE_RECORD_KEY = ("run_id", "page", "pos")
 TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "repos": ("id",),
     "sync_state": ("feed",),
+    "ingest/runs": ("run_id",),
+    "ingest/arrivals": ("id",),
     "bronze/page_records": PAGE_RECORD_KEY,
     "bronze/raw_records": (),
     "bronze/response_records": (),
@@ -62,6 +64,7 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "live/language_stats_input": ("id",),
     "live/top_repos": ("id",),
     "live/top_repos_input": ("id",),
+    "live/star_baseline": ("id",),
     "live/star_milestones": ("id", "milestone"),
     "live/weekly_activity": ("window_start", "window_end", "language"),
     "live/hourly_quality": ("feed", "hour_start"),

@@ -3,7 +3,7 @@
 import json
 from decimal import Decimal
 
-from starmill.plans.ingest.extraction import explode_records, page_records, run_summary
+from starmill.plans.ingest.extraction import explode_records, extract, run_summary
 from tests.compare import tuples
 from tests.rows import frame, response, run
 
@@ -19,6 +19,12 @@ BODIES = {
     '[null, "{}", 7, true, [1], {}]': '[null, "{}", 7, true, [1], {}]',
     '[{"id": 9007199254740993.0}]': '[{"id": 9007199254740993}]',
     '[{"score": 0.12345678901234567890123}]': '[{"score": 0.12345678901234567890123}]',
+    '[{"a": 1e999, "b": [-1E-400 ]}]': '[{"a": 1e999, "b": [-1e-400]}]',
+    '{"data": [{"id": 9007199254740993e0}, 2e2]}': '[{"id": 9007199254740993}, 200]',
+    f'[{{"a": {10**44 + 1}}}, null]': f'[{{"a": {10**44 + 1}}}, null]',
+    '[{"1e5,": "\\" 1e999]", "b": 1e999}]': '[{"1e5,": "\\" 1e999]", "b": 1e999}]',
+    "[01e5]": "[]",
+    "[{1e5, 2}]": "[]",
     '{"items": null, "data": [{}]}': "[]",
     '{"items": {"a": 1}, "data": [{}]}': "[]",
     '{"Items": [{}], "nested": {"items": [{}]}}': "[]",
@@ -74,11 +80,19 @@ def test_runs_stop_at_the_first_page_that_cannot_be_read(spark):
         (5, 0, 0, "missing"),
         (6, 0, 0, "failed"),
     ]
-    counts = page_records(pages, runs).groupBy("run_id").count()
-    assert tuples(counts) == [(1, 20), (2, 24), (3, 2), (4, 2)]
+    records, stops = extract(pages, runs)
+    assert tuples(records.groupBy("run_id").count()) == [(1, 20), (2, 24), (3, 2), (4, 2)]
+    columns = "run_id", "pages_read", "stop_reason"
+    assert tuples(stops, *columns) == tuples(run_summary(pages, runs), *columns)
 
 
 def test_a_very_long_run_is_read_to_its_gap(spark):
     numbers = [*range(1, 25_001), 25_002, 2**31 - 1]
     pages = frame(spark, "api_pages", [response(page, 1, page, "[{}]") for page in numbers])
-    assert page_records(pages, frame(spark, "sync_runs", [run(1)])).count() == 25_000
+    assert extract(pages, frame(spark, "sync_runs", [run(1)])).records.count() == 25_000
+
+
+def test_a_record_beyond_the_parsers_limits_shows_as_a_failed_page(spark):
+    pages = frame(spark, "api_pages", [response(1, 1, 1, "[" * 1_100 + "]" * 1_100)])
+    stops = extract(pages, frame(spark, "sync_runs", [run(1)])).stops
+    assert tuples(stops, "pages_read", "stop_reason") == [(0, "failed")]

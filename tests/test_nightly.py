@@ -4,9 +4,11 @@ import logging
 
 import pytest
 
+from starmill.plans.ingest.fetch import FetchError
 from starmill.plans.ingest.nightly import full_refresh_ingest, nightly_ingest
 from starmill.plans.quality.checks import QualityError
 from starmill.plans.upkeep import read_table
+from starmill.sources.database import Database, DatabaseTable
 from starmill.sources.table import Table
 from tests.compare import tuples
 from tests.rows import land, listing, march, payload, repo, response, run, utc, write_source
@@ -17,6 +19,11 @@ NEW_STATE = [("catalog", CLOCK), ("retired", "junk"), ("top", CLOCK)]
 LOADED = [(1, "at the watermark"), (2, "repo-2"), (3, "repo-3"), (4, "searched")]
 
 
+def whole_run(run_id, body, **fields):
+    """The responses of a run with one page of records."""
+    return [response(10 * run_id + n, run_id, n, text, **fields) for n, text in ((1, body), (2, "[]"))]
+
+
 @pytest.fixture
 def source(tmp_path):
     catalog = listing(
@@ -28,7 +35,7 @@ def source(tmp_path):
     return write_source(
         tmp_path,
         repos=[repo(1), repo(2), repo(3)],
-        api_pages=[response(1, 1, 1, catalog), response(2, 2, 1, search)],
+        api_pages=[*whole_run(1, catalog), *whole_run(2, search)],
         sync_runs=[run(1), run(2, "top", "/search/repositories")],
         sync_state=[{"feed": feed, "synced_to": text} for feed, text in OLD_STATE],
     )
@@ -84,10 +91,64 @@ def test_a_full_refresh_takes_old_records_and_deletes_nothing(spark, source, war
 def test_the_next_night_takes_only_its_own_runs_and_the_new_watermarks(spark, source, warehouse):
     nightly_ingest(spark, source, warehouse)
     records = listing(payload(5, updated_at=march(31)), payload(6, updated_at=march(32.5)))
-    land(source, "api_pages", [response(3, 3, 1, records)])
+    land(source, "api_pages", whole_run(3, records))
     land(source, "sync_runs", [run(3)])
 
     repos = nightly_ingest(spark, source, warehouse, as_of=utc(2025, 4, 2), after_run=2)
     assert tuples(repos, "id", "name") == [*LOADED, (6, "repo-6")]
     state = dict(stored(spark, warehouse, "sync_state"))
     assert state == dict(NEW_STATE) | {"catalog": "2025-04-02T00:00:00.000000Z"}
+
+
+def test_a_night_without_new_pages_reads_no_run_and_changes_no_row(
+    spark, medium_source, warehouse, caplog
+):
+    caplog.set_level(logging.INFO, "starmill")
+    first = tuples(nightly_ingest(spark, medium_source, warehouse))
+    assert "0 of 0 runs" not in caplog.text
+    assert tuples(nightly_ingest(spark, medium_source, warehouse, as_of=utc(2025, 4, 2))) == first
+    assert "0 loaded, 0 valid, 0 invalid" in caplog.text and "0 of 0 runs" in caplog.text
+
+
+def test_late_pages_are_loaded_but_never_put_back_older_records(spark, tmp_path, warehouse):
+    def page(run_id, number, name, *ids):
+        body = listing(*(payload(repo_id, name=name) for repo_id in ids))
+        return response(10 * run_id + number, run_id, number, body, fetched_at=march(run_id))
+
+    pages = [page(1, 1, "old search", 1), page(2, 2, "behind a gap", 3)]
+    pages += whole_run(3, listing(payload(1, name="newest")))
+    runs = [run(1, "top", "/search"), run(2), run(3)]
+    source = write_source(tmp_path, api_pages=pages, sync_runs=runs)
+
+    def names_after(day):
+        repos = nightly_ingest(spark, source, warehouse, as_of=utc(2025, 4, day))
+        return dict(tuples(repos, "id", "name"))
+
+    assert names_after(1) == names_after(2) == {1: "newest"}
+    land(source, "api_pages", [page(1, 2, "late search", 1, 4), page(2, 1, "late", 1, 2)])
+    assert names_after(3) == {1: "newest", 2: "late", 3: "behind a gap", 4: "late search"}
+
+
+def test_only_feeds_whose_last_run_was_cut_short_keep_their_watermark(
+    spark, tmp_path, warehouse, caplog
+):
+    caplog.set_level(logging.INFO, "starmill")
+    pages = [*whole_run(1, listing(*map(payload, range(100)))), *whole_run(3, "[{}]")]
+    pages += [response(2, 2, 1, None, status=502), response(4, 4, 1, "[{}]")]
+    runs = [run(1, "mended", started_at=march(16)), run(2, "mended")]
+    runs += [run(3, "broken"), run(4, "broken"), run(5, "broken"), run(6, "silent")]
+    state = [{"feed": "broken", "synced_to": "2025-03-01"}]
+    source = write_source(tmp_path, api_pages=pages, sync_runs=runs, sync_state=state)
+
+    for job in (nightly_ingest, full_refresh_ingest):
+        with pytest.raises(FetchError, match="1 of 3 feeds"):
+            job(spark, source, warehouse, strict=True)
+        saved = dict(stored(spark, warehouse, "sync_state"))
+        assert saved == {"broken": "2025-03-01", "mended": CLOCK, "silent": CLOCK}
+    assert caplog.text.count("2 of 4 runs stopped at a failed or missing page") == 2
+
+
+def test_a_database_gets_only_the_nights_winners(spark, source, warehouse):
+    database = DatabaseTable(spark, Database.embedded(spark))
+    nightly_ingest(spark, source, warehouse, database=database)
+    assert tuples(database.read(), "id", "name") == [(1, "at the watermark"), (4, "searched")]
