@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.operators.sizing import estimated_bytes
 from starmill.schemas import SCHEMAS, TABLE_KEYS
 from starmill.sources.database import DatabaseTable
 from starmill.sources.files import Folder
@@ -48,6 +49,13 @@ def read_optional_input(spark: SparkSession, source: Source, name: str) -> DataF
     return no_rows(spark, SCHEMAS[name])
 
 
+def input_bytes(spark: SparkSession, source: Source, name: str) -> int:
+    """The size of an input table's files; 0 if it is absent or lies in a database."""
+    if isinstance(source, DatabaseTable):
+        return 0
+    return estimated_bytes(read_optional_input(spark, source, name))
+
+
 def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its files, including those that land later."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -6,8 +6,8 @@ version it was made from. A table has one writer at a time.
 
 A merge writes only the changed rows, and readers lay them over the oldest folder, the base, with an
 anti-join. A folder is rewritten only when as much again has been written after it, so over time a
-load costs in proportion to its own size and not to the table's. Rewriting a large base also buckets
-it by the key, after which that join no longer shuffles it.
+load costs in proportion to its own size and not to the table's. A large base is bucketed by
+the key, so that join does not shuffle it.
 """
 
 import dataclasses
@@ -87,12 +87,19 @@ class Table:
         added = [list(commit.folders)[-1] for commit in commits if commit.operation == "add"]
         return self._changes(read_commit(self._root, new).schema, added)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, batch: Batch | None = None, expected_bytes: int = 0) -> None:
+        """Make ``rows`` the whole table.
+
+        With ``expected_bytes`` a large table is bucketed as it is written, instead of right after.
+        """
         commit = read_commit(self._root)
-        if not commit.includes(batch):
-            columns, folders = _columns(rows.schema), self._write(commit, [rows])
-            self._publish(commit, "replace", batch, columns=columns, folders=folders, buckets=1)
+        if commit.includes(batch):
+            return
+        buckets = bucket_count(expected_bytes) if self.key else 1
+        columns, folders = _columns(rows.schema), self._write(commit, [rows], buckets)
+        self._publish(commit, "replace", batch, columns=columns, folders=folders, buckets=buckets)
+        if buckets == 1:
+            self.compact()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to a table without a key, creating it if it is absent."""
@@ -146,7 +153,7 @@ class Table:
         commit = self._publish(parent, "add", batch, columns=columns, folders=folders)
         due = due_for_compaction(folders)
         kept = {name: size for name, size in folders.items() if name not in due}
-        if not kept:
+        if not kept or not parent.version:
             self.compact()
         elif due:
             read = self._last_changes if self.key else self._scan

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.schemas import TABLE_KEYS
 from starmill.sources.files import scratch_path
-from starmill.sources.inputs import Source, read_optional_input
+from starmill.sources.inputs import Source, input_bytes, read_optional_input
 from starmill.sources.table import Table
 
 
@@ -27,7 +27,8 @@ class Warehouse:
         """The maintained form of an input table, which starts as the source's table or empty."""
         table = self.table(name)
         if not table.exists():
-            table.replace(read_optional_input(self.spark, source, name))
+            rows = read_optional_input(self.spark, source, name)
+            table.replace(rows, expected_bytes=input_bytes(self.spark, source, name))
         return table
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:

@@ -147,6 +147,18 @@ def test_a_large_base_is_bucketed_and_then_never_shuffled(
     assert spark.catalog.listTables() == []
 
 
+def test_a_base_that_turns_out_large_is_bucketed_at_once(
+    table, rows, without_broadcasts, monkeypatch, capsys
+):
+    monkeypatch.setattr(table_module, "bucket_count", lambda size: 4 if size else 1)
+    for write_base in (table.merge, table.replace):
+        write_base(rows({1: "a", 2: "b"}))
+        table.merge(rows({1: "c"}))
+        table.read().explain()
+        assert "Bucketed: true" in capsys.readouterr().out
+        assert tuples(table.read()) == [(1, "c"), (2, "b")]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(spark):
     kept = folder_of(materialize(spark.range(3), "kept"))
     with temporary_scratch(spark):
