@@ -1,15 +1,18 @@
-"""Guessing a repository's language from the words of its name and description."""
+"""Guessing a repository's language from the words of its name and description.
+
+The model is multinomial naive Bayes, kept as a table, so it knows every word and every language.
+Each language's word frequencies are mixed with those of all repositories. A word then costs the same
+in every language that never had it, and only the pairs that occur need a row.
+"""
 
 import logging
 from datetime import datetime, timezone
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.repos import UNKNOWN_LANGUAGE
+from starmill.operators.joins import lookup
 from starmill.sources.files import Tally, materialize
 from starmill.sources.inputs import Source, read_input
 
@@ -18,38 +21,38 @@ log = logging.getLogger(__name__)
 # Labelled repositories created from this time on test the model and do not train it.
 DEFAULT_HOLDOUT_FROM = datetime(2023, 1, 1, tzinfo=timezone.utc)
 
-# The model, which every task gets, has one weight per language and word. It knows the commonest
-# languages and as many of the commonest words as keep it within 32 MB.
-_MAX_LANGUAGES = 1000
-_MAX_WEIGHTS = 4_000_000
-_MAX_WORDS = 1 << 18
-
-_SMOOTHING = 0.3
+# The weight of a language's own word frequencies, where that of all repositories is 1.
+_OWN_WEIGHT = 1.0
 
 _CAMEL_CASE_JOINT = r"(?<=\p{Ll})(?=\p{Lu})"
 _WORD = r"[\p{L}\p{N}]+"
 
-# Part of every text, so that the vocabulary is never empty.
-_COMMON_WORD = "repository"
-
 
 def with_predicted_language(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to ``rows`` the ``predicted_language`` of a naive Bayes model fitted on ``training``."""
-    counts = training.groupBy("language").count().orderBy(F.desc("count"), "language")
-    languages = [row.language for row in counts.take(_MAX_LANGUAGES)]
-    if not languages:
-        return rows.withColumn("predicted_language", F.lit(None).cast("string"))
-
-    vocabulary_size = min(_MAX_WORDS, _MAX_WEIGHTS // len(languages))
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size),
-        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-    ]
-    indexer = StringIndexerModel.from_labels(languages, "language", "label", handleInvalid="skip")
-    model = Pipeline(stages=stages).fit(indexer.transform(_with_text(training)))
-    predicted = F.lit(languages)[F.col("prediction").cast("int")].alias("predicted_language")
-    return model.transform(_with_text(rows)).select(*rows.columns, predicted)
+    """Add to ``rows`` the ``predicted_language`` of a model fitted on ``training``.
+
+    ``id`` must be unique in ``rows``. A row without a known word gets the commonest language, and a
+    tie goes to the language that sorts last.
+    """
+    sizes = F.count("*").alias("repos"), F.sum(F.size(_words())).alias("words")
+    languages = materialize(training.groupBy("language").agg(*sizes), "language-sizes")
+    commonest, all_words = languages.agg(F.max(F.struct("repos", "language")), F.sum("words")).first()
+    if not all_words:
+        guess = F.lit(commonest and commonest.language).cast("string")
+        return rows.withColumn("predicted_language", guess)
+
+    words = rows.select("id", F.explode(_words()).alias("word"))
+    weights = materialize(_word_weights(training, languages, all_words), "word-weights")
+    votes = lookup(words, weights, ["word"], spread_by=["id"]).select("id", F.inline("votes"))
+    score = (_log(F.col("repos")) + F.sum("weight")).alias("score")
+    scores = votes.groupBy("id", "language", "repos").agg(score)
+    best = scores.groupBy("id").agg(F.max(F.struct("score", "language")).alias("best"))
+
+    # No other language without a vote can beat the commonest one.
+    prior, name = _log(F.lit(commonest.repos)), F.lit(commonest.language)
+    winner = F.greatest("best", F.struct(prior.alias("score"), name.alias("language")))
+    guessed = rows.join(best, "id", "left").withColumn("predicted_language", winner["language"])
+    return guessed.drop("best")
 
 
 def predict_missing_language(
@@ -75,6 +78,28 @@ def predict_missing_language(
     return stored
 
 
-def _with_text(repos: DataFrame) -> DataFrame:
-    name = F.regexp_replace("name", _CAMEL_CASE_JOINT, " ")
-    return repos.withColumn("text", F.concat_ws(" ", F.lit(_COMMON_WORD), name, "description"))
+def _words() -> Column:
+    text = F.concat_ws(" ", F.regexp_replace("name", _CAMEL_CASE_JOINT, " "), "description")
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def _word_weights(training: DataFrame, languages: DataFrame, all_words: int) -> DataFrame:
+    """Each word's ``votes``: per language that has it, by how much that raises the log odds."""
+    counts = training.select("language", F.explode(_words()).alias("word"))
+    counts = counts.groupBy("word", "language").count()
+    sized = lookup(counts, languages, ["language"], spread_by=["word"])
+    use = F.struct("language", "repos", (F.col("count") / F.col("words")).alias("frequency"))
+    by_word = sized.groupBy("word").agg(
+        F.collect_list(use).alias("uses"), (F.sum("count") / all_words).alias("overall")
+    )
+
+    def vote(use: Column) -> Column:
+        weight = _log(1 + _OWN_WEIGHT * use["frequency"] / F.col("overall"))
+        return use.dropFields("frequency").withField("weight", weight)
+
+    return by_word.select("word", F.transform("uses", vote).alias("votes"))
+
+
+def _log(value: Column) -> Column:
+    """A logarithm in whole billionths, so that sums do not depend on the order of rows."""
+    return (F.log(value) * 1e9).cast("bigint")

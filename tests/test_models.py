@@ -1,5 +1,6 @@
 """The learned models: their accuracy on held-out data, and what they must not depend on."""
 
+import logging
 import math
 from datetime import timedelta
 
@@ -31,11 +32,14 @@ def test_model_answers_for_exactly_the_right_rows(spark, request, model, tables)
     assert (None,) not in tuples(result, learned)
 
 
-def test_the_forecast_beats_the_last_known_count(spark, large_source):
+def test_the_forecast_beats_the_last_known_count(spark, large_source, caplog):
+    caplog.set_level(logging.INFO, "starmill")
     forecast = forecast_stars(spark, large_source)
     rows = tuples(forecast, "actual_stars", "known_stars", "predicted_stars")
     actual, known, predicted = np.array(rows).T
-    assert np.abs(predicted - actual).mean() <= 0.7 * np.abs(known - actual).mean()
+    errors = np.abs(predicted - actual).mean(), np.abs(known - actual).mean()
+    assert errors[0] <= 0.7 * errors[1]
+    assert caplog.records[-1].args == pytest.approx(errors)
 
 
 def test_the_forecast_follows_the_past_and_never_sees_future_counts(spark, tmp_path):
@@ -52,12 +56,23 @@ def test_the_forecast_follows_the_past_and_never_sees_future_counts(spark, tmp_p
     assert forecasts(0) == forecasts(10**9) == {1: pytest.approx(400, rel=0.1), 2: 0, 3: 0}
 
 
-def test_language_guesses_beat_the_commonest_language(spark, large_source):
+def test_language_guesses_beat_the_commonest_language(spark, large_source, caplog):
+    caplog.set_level(logging.INFO, "starmill")
     guesses = records(predict_missing_language(spark, large_source).where("row_role = 'holdout'"))
     languages = [row["language"] for row in guesses]
     best_constant = max(map(languages.count, set(languages))) / len(guesses)
     accuracy = np.mean([row["predicted_language"] == row["language"] for row in guesses])
     assert accuracy >= best_constant + 0.3
+    assert f"accuracy {accuracy:.3f} on {len(guesses)} held-out rows" in caplog.text
+
+
+def test_the_rarest_of_many_languages_is_learned_from_a_word_seen_once(spark, tmp_path):
+    taught = [*range(1200), *range(1199)]
+    repos = [repo(n, name=f"w{label}", language=f"L{label}") for n, label in enumerate(taught)]
+    repos += [repo(-1 - label, name=f"w{label}", language=None) for label in range(1200)]
+    guesses = predict_missing_language(spark, write_source(tmp_path, repos=repos))
+    expected = {-1 - label: f"L{label}" for label in range(1200)}
+    assert dict(tuples(guesses, "id", "predicted_language")) == expected
 
 
 def test_held_out_labels_teach_the_model_nothing(spark, tmp_path):
@@ -75,7 +90,8 @@ def test_held_out_labels_teach_the_model_nothing(spark, tmp_path):
     assert tuples(untrained, "predicted_language") == [(None,)] * 6
 
 
-def test_segments_are_tight_and_rows_are_nearest_to_their_own(spark, large_source):
+def test_segments_are_tight_and_rows_are_nearest_to_their_own(spark, large_source, caplog):
+    caplog.set_level(logging.INFO, "starmill")
     rows = np.array(tuples(cluster_repos(spark, large_source), "segment", *FEATURES))
     labels, segments = np.unique(rows[:, 0], return_inverse=True)
     points = rows[:, 1:] / rows[:, 1:].std(axis=0)
@@ -83,6 +99,7 @@ def test_segments_are_tight_and_rows_are_nearest_to_their_own(spark, large_sourc
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
 
     assert set(labels) <= set(range(8))
+    assert [entry.args["repo_count"] for entry in caplog.records] == list(np.bincount(segments))
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert ((points - means[segments]) ** 2).sum() <= 0.2 * len(points) * len(FEATURES)
 

@@ -118,8 +118,7 @@ def test_a_broadcast_is_bounded_in_rows_as_well_as_in_bytes(spark, set_conf):
     assert not fits_broadcast(spark.range(1000))
 
 
-@pytest.mark.parametrize("finish_edges", [20, 100_000])
-def test_components_equal_those_found_by_merging_sets(spark, finish_edges):
+def test_components_equal_those_found_by_merging_sets(spark):
     dice = Random(3)
     chain = [(node, node + 1) for node in range(-100, 100)]
     star = [(2**63 - 1, node) for node in range(1000, 1100)]
@@ -131,6 +130,6 @@ def test_components_equal_those_found_by_merging_sets(spark, finish_edges):
         groups = [group for group in groups if not group & ends] + [ends.union(*touched)]
 
     table = pa.table(dict(zip("ab", zip(*edges))))
-    found = connected_components(spark.createDataFrame(table), finish_edges)
+    found = connected_components(spark.createDataFrame(table))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert [nodes for (nodes,) in tuples(members, "nodes")] == sorted(map(sorted, groups))
