@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starmill.functions.numbers import rounded_quotient, sums_of, unscaled, wide_sum
 from starmill.functions.repos import FORK_RATIO_DIGITS, filled_language, fork_ratio_units
 from starmill.operators.ranking import ranked, top_ranked
+from starmill.sources.database import DatabaseTable
+from starmill.sources.files import materialize, temporary_scratch
 from starmill.sources.inputs import Source, read_input
 from starmill.sources.warehouse import Warehouse
 
@@ -20,6 +22,9 @@ log = logging.getLogger(__name__)
 STATS_FOLDER = "gold/lang_stats"
 TOP_FOLDER = "gold/top_repos_by_language"
 
+# The rows of ``TOP_FOLDER`` with their ids, for joining them to other layers.
+LEADERS_FOLDER = "gold/language_leaders"
+
 TOP_RANKS = 3
 
 STATS_COLUMNS = ("language", "repo_count", "avg_stars", "max_stars", "avg_fork_ratio")
@@ -69,18 +74,27 @@ def top_repos(repos: DataFrame, top: int = TOP_RANKS) -> DataFrame:
     return top_ranked(entries, ["language"], "stargazers_count", "rank_in_language", top)
 
 
+def in_report_order(stats: DataFrame) -> DataFrame:
+    """Language statistics, largest language first."""
+    return stats.orderBy(F.desc("repo_count"), "language")
+
+
+def top_list(leaders: DataFrame) -> DataFrame:
+    """The rows of ``top_repos`` as they are published: sorted, and without ids."""
+    # A sort samples its input first. Behind a shuffle that reads the leaders, not the table again.
+    return leaders.hint("rebalance").orderBy("language", "rank_in_language", "id").drop("id")
+
+
 def language_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Report each language's repositories, mean and highest stars, and mean fork ratio."""
-    return stats_of(read_input(spark, source, "repos")).orderBy(F.desc("repo_count"), "language")
+    return in_report_order(stats_of(read_input(spark, source, "repos")))
 
 
 def top_repos_by_language(
     spark: SparkSession, source: Source, *, top: int = TOP_RANKS
 ) -> DataFrame:
     """Report each language's most-starred repositories, ties included."""
-    leaders = top_repos(read_input(spark, source, "repos"), top)
-    # A sort samples its input first. Behind a shuffle that reads the leaders, not the table again.
-    return leaders.hint("rebalance").orderBy("language", "rank_in_language", "id").drop("id")
+    return top_list(top_repos(read_input(spark, source, "repos"), top))
 
 
 def rank_in_language(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,8 +107,13 @@ def build_gold_tables(
     spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild both gold tables as plain Parquet, and return the statistics as read back."""
-    store = Warehouse(spark, warehouse)
-    stats = store.overwrite(STATS_FOLDER, language_stats(spark, source))
-    store.overwrite(TOP_FOLDER, top_repos_by_language(spark, source))
+    store, repos = Warehouse(spark, warehouse), read_input(spark, source, "repos")
+    with temporary_scratch(spark):
+        if isinstance(source, DatabaseTable):
+            # One scan spares the database, and both tables show the same state of it.
+            needed = repos.select("id", "name", "language", "stargazers_count", "forks_count")
+            repos = materialize(needed, "repos")
+        stats = store.overwrite(STATS_FOLDER, in_report_order(stats_of(repos)))
+        store.overwrite(TOP_FOLDER, top_list(top_repos(repos)))
     log.info("gold tables built from %d rows", stats.agg(F.sum("repo_count")).first()[0] or 0)
     return stats

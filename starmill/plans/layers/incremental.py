@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from starmill.clock import DEFAULT_AS_OF
 from starmill.functions.repos import filled_language
+from starmill.operators.joins import key_filter, lookup
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.plans.layers import gold
 from starmill.plans.layers.silver import enrich
 from starmill.sources.commits import Batch
 from starmill.sources.files import Tally, materialize
-from starmill.sources.inputs import read_input
+from starmill.sources.inputs import input_bytes, read_input
 from starmill.sources.table import DELETED, Changes, Table
 from starmill.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ _WRITER = "repository table version"
 def refresh_totals(repos: Table, totals: Table) -> None:
     """Bring the language totals up to date: withdraw the replaced rows and add their successors.
 
-    A maximum cannot be withdrawn. It is searched for again only if a language lost its top row.
+    A maximum cannot be withdrawn. It is searched for again only in a language that lost its top row.
     """
     batch, seen = Batch(_WRITER, repos.version()), totals.last_batch(_WRITER) or 0
     if seen == batch.number:
@@ -37,28 +38,35 @@ def refresh_totals(repos: Table, totals: Table) -> None:
         return
 
     tally = Tally()
-    adjusted = _adjusted_totals(totals.read(), repos.read(seen, changes.keys), changes.rows)
+    replaced = repos.read(seen, changes.keys).where(key_filter(changes.keys, "id"))
+    adjusted = _adjusted_totals(totals.read(), replaced, changes.rows)
     adjusted = materialize(tally.watch(adjusted, lost_top=F.col("lost_top")), "totals")
     if tally["lost_top"]:
-        by_language = repos.read(batch.number).groupBy(filled_language())
-        maxima = by_language.agg(F.max("stargazers_count").alias("max_stars"))
-        adjusted = adjusted.drop("max_stars").join(maxima, "language", "left")
-    refreshed = gold.with_means(adjusted.drop("lost_top"))
+        rows = _of_languages(repos.read(batch.number), adjusted.where("lost_top"))
+        maxima = rows.groupBy("language").agg(F.max("stargazers_count").alias("found"))
+        top = F.when(F.col("lost_top"), F.col("found")).otherwise(F.col("max_stars"))
+        adjusted = adjusted.join(maxima, "language", "left").withColumn("max_stars", top)
+    refreshed = gold.with_means(adjusted.drop("lost_top", "found"))
     totals.merge(refreshed.withColumn(DELETED, F.col("repo_count") == 0), batch)
 
 
 def refresh_top_repos(repos: Table, ranking: Table, top: int = gold.TOP_RANKS) -> None:
     """Bring the ranking up to date from its own rows and the changed ones.
 
-    The whole table is searched again only if leaders fell or left without being replaced.
+    A language is searched again only if its leaders fell or left without being replaced.
     """
     batch, seen = Batch(_WRITER, repos.version()), ranking.last_batch(_WRITER) or 0
     if seen == batch.number:
         return
     changes = repos.changes_between(seen, batch.number)
-    leaders = None if changes is None else _leaders_after(ranking.read(), changes, top)
-    if leaders is None:
-        leaders = gold.top_repos(repos.read(batch.number), top)
+    if changes is None:
+        ranking.replace(gold.top_repos(repos.read(batch.number), top), batch)
+        return
+
+    leaders, unsure = _leaders_after(ranking.read(), changes, top)
+    if not unsure.isEmpty():
+        searched = gold.top_repos(_of_languages(repos.read(batch.number), unsure), top)
+        leaders = leaders.join(unsure, "language", "left_anti").unionByName(searched)
     ranking.replace(leaders, batch)
 
 
@@ -77,7 +85,8 @@ def incremental_gold_refresh(
     store = Warehouse(spark, warehouse)
     silver, totals = store.table("silver/repos"), store.table("gold/language_totals")
     if not silver.exists():
-        silver.replace(enrich(read_input(spark, source, "repos"), as_of))
+        size = input_bytes(spark, source, "repos")
+        silver.replace(enrich(read_input(spark, source, "repos"), as_of), expected_bytes=size)
         refresh_totals(silver, totals)
 
     silver.merge(enrich(last_arrivals(read_input(spark, source, "repo_updates")), as_of))
@@ -85,6 +94,13 @@ def incremental_gold_refresh(
     return totals.read().select(*gold.STATS_COLUMNS)
 
 
+def _of_languages(repos: DataFrame, languages: DataFrame) -> DataFrame:
+    """The repositories of some languages, with the language filled."""
+    candidates = repos.where(key_filter(languages, "language") | F.isnull("language"))
+    filled = candidates.withColumn("language", filled_language())
+    return lookup(filled, languages.select("language"), ["language"], spread_by=["id"])
+
+
 def _adjusted_totals(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """The new totals of the affected languages. Where ``lost_top``, the maximum may be too high."""
     withdrawn = gold.language_totals(removed).select(
@@ -106,8 +122,8 @@ def _adjusted_totals(stored: DataFrame, removed: DataFrame, added: DataFrame) ->
     )
 
 
-def _leaders_after(leaders: DataFrame, changes: Changes, top: int) -> DataFrame | None:
-    """The new ranking if it can be told without the unranked rows, else None.
+def _leaders_after(leaders: DataFrame, changes: Changes, top: int) -> tuple[DataFrame, DataFrame]:
+    """The new ranking without the unranked rows, and the languages in which those might matter.
 
     Those rows all have fewer stars than their language's last leader had. They stay out as long
     as the new ranking is full and its last leader is no lower.
@@ -125,4 +141,4 @@ def _leaders_after(leaders: DataFrame, changes: Changes, top: int) -> DataFrame
 
     bars = lowest_of_full(leaders, "old").join(lowest_of_full(ranking, "new"), "language", "left")
     lowered = bars.where(F.isnull("new") | (F.col("new") < F.col("old")))
-    return ranking if lowered.isEmpty() else None
+    return ranking, materialize(lowered.select("language"), "unsure-languages")

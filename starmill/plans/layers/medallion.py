@@ -31,8 +31,7 @@ def medallion_refresh(
 ) -> DataFrame:
     """Build every layer from the raw records, and return the leaders with their language's figures.
 
-    With ``strict``, a failed quality check stops the run before silver and gold are replaced. The
-    stored leaders also keep their ``id``, which ``build_gold_tables`` leaves out.
+    With ``strict``, a failed quality check stops the run before silver and gold are replaced.
     """
     store = Warehouse(spark, warehouse)
     repos = _load_raw_records(read_input(spark, source, "raw_records"), store)
@@ -44,7 +43,8 @@ def medallion_refresh(
     silver.replace(enrich(repos, as_of))
     enriched = silver.read()
     stats = store.overwrite(gold.STATS_FOLDER, gold.stats_of(enriched))
-    leaders = store.overwrite(gold.TOP_FOLDER, gold.top_repos(enriched))
+    leaders = store.overwrite(gold.LEADERS_FOLDER, gold.top_repos(enriched))
+    store.overwrite(gold.TOP_FOLDER, gold.top_list(leaders))
     return lookup(leaders, stats, ["language"], spread_by=["id"])
 
 

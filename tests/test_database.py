@@ -6,12 +6,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from starmill.plans.layers import sql as layers_sql
-from starmill.plans.layers.gold import build_gold_tables
+from starmill.plans.layers.gold import TOP_FOLDER, build_gold_tables
 from starmill.plans.quality.checks import quality_gate
 from starmill.plans.upkeep import import_repos
 from starmill.sources import database as database_module
 from starmill.sources.database import Database, DatabaseTable
 from starmill.sources.inputs import read_input
+from starmill.sources.warehouse import Warehouse
 from tests.compare import assert_matches, duck, tuples
 from tests.rows import frame, repo, utc
 
@@ -72,6 +73,19 @@ def test_several_writers_cover_all_batches(spark, table, monkeypatch):
     assert tuples(table.read(), "id") == [(number,) for number in range(50)]
 
 
+def test_both_gold_tables_come_from_one_scan(spark, database, table, warehouse, monkeypatch):
+    table.upsert(frame(spark, "repos", [repo(1), repo(2)]))
+    overwrite = Warehouse.overwrite
+
+    def empty_the_database_first(*arguments):
+        execute(spark, database, f"DELETE FROM {table.name}")
+        return overwrite(*arguments)
+
+    monkeypatch.setattr(Warehouse, "overwrite", empty_the_database_first)
+    assert tuples(build_gold_tables(spark, table, warehouse), "repo_count") == [(2,)]
+    assert spark.read.parquet(f"{warehouse}/{TOP_FOLDER}").count() == 2
+
+
 def test_readers_get_equal_shares_however_the_ids_lie(spark, table):
     ids = [-(2**63), *range(8000), 2**63 - 1]
     table.upsert(frame(spark, "repos", [repo(number) for number in ids]))
