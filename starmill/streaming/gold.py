@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.repos import STAR_TIERS
+from starmill.operators.joins import key_filter
+from starmill.operators.sizing import estimated_bytes
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.plans.layers.gold import STATS_COLUMNS
 from starmill.plans.layers.incremental import refresh_top_repos, refresh_totals
@@ -41,16 +43,18 @@ def stream_star_milestones(
 ) -> DataFrame:
     """Record when a stored repository first reaches a star tier above its stored one.
 
-    "First" goes by the source's change time, so a late update can move ``reached_at`` back.
+    "First" goes by the source's change time, so a late update can move ``reached_at`` back. The
+    stored counts are those at the stream's first start. They are kept in a narrow table by id, of
+    which a batch reads only the parts that can hold its repositories.
     """
     store = Warehouse(spark, warehouse)
-    milestones = store.table("live/star_milestones")
-    stored = read_input(spark, source, "repos").select("id", F.col("stargazers_count").alias("had"))
+    milestones, baseline = store.table("live/star_milestones"), _baseline(source, store)
 
     def store_batch(firsts: DataFrame, batch: Batch) -> None:
         # Joined after the aggregate, when an id has one row per milestone however busy it is.
         was_below = F.isnull("had") | (F.col("had") < F.col("milestone"))
-        gained = materialize(firsts, "batch").join(stored, "id").where(was_below)
+        firsts = materialize(firsts, "batch")
+        gained = firsts.join(baseline.where(key_filter(firsts, "id")), "id").where(was_below)
         reached_at = F.col("first.updated_at").alias("reached_at")
         rows = gained.select("id", "milestone", reached_at, "first.stargazers_count")
         milestones.merge(rows, batch)
@@ -66,6 +70,18 @@ def stream_star_milestones(
     return milestones.read()
 
 
+def _baseline(source: str, store: Warehouse) -> DataFrame:
+    """The stars that each stored repository ``had``, if it has a milestone left to reach."""
+    table = store.table("live/star_baseline")
+    if not table.exists():
+        stars = F.col("stargazers_count")
+        repos = read_input(store.spark, source, "repos")
+        below = repos.where(stars.isNull() | (stars < MILESTONES[-1]))
+        rows = below.select("id", stars.alias("had"))
+        table.replace(rows, expected_bytes=estimated_bytes(rows))
+    return table.read()
+
+
 def _follow(
     source: str,
     store: Warehouse,

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
@@ -10,12 +10,12 @@ from starmill.operators.sizing import fits_broadcast
 from starmill.plans.ingest.extraction import STATUS_OK, explode_records
 from starmill.plans.ingest.loading import last_arrivals
 from starmill.plans.ingest.validation import check_records, is_valid, rejects
-from starmill.schemas import RECORD_ARRIVAL, REPO_FIELDS
+from starmill.schemas import RECORD_ARRIVAL, REPO_FIELDS, TIME_FIELDS
 from starmill.sources.commits import Batch
 from starmill.sources.files import Tally, materialize
-from starmill.sources.inputs import read_input, stream_input
+from starmill.sources.inputs import read_input, stream_input, with_origin
 from starmill.sources.warehouse import Warehouse
-from starmill.streaming.repeats import distinct_rows, first_copies, first_in_batch, with_batch_time
+from starmill.streaming.repeats import first_copies
 from starmill.streaming.runner import Pace, run_stream
 
 log = logging.getLogger(__name__)
@@ -41,22 +41,30 @@ def stream_upsert_repos(
 def stream_ingest_records(
     spark: SparkSession, source: str, warehouse: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Validate the stream of raw records, quarantine the bad ones and upsert the rest."""
+    """Validate the stream of raw records, quarantine the bad ones and upsert the rest.
+
+    State holds only the ids of the records seen, and each repository's last arrival. The price is
+    that a batch is validated twice, once on the way to each.
+    """
     store = Warehouse(spark, warehouse)
     repos, quarantine = store.stored_copy(source, "repos"), store.table("quarantine/raw_records")
 
     def store_batch(changed: DataFrame, batch: Batch) -> None:
-        tally = Tally()
-        is_new_record = ~F.col("is_repo") & F.col("is_new")
-        counted = {"valid": is_new_record & is_valid(), "invalid": is_new_record & ~is_valid()}
+        tally, is_record = Tally(), F.isnotnull("record_id")
+        counted = {"valid": is_record & is_valid(), "invalid": ~is_valid()}
         entries = materialize(tally.watch(changed, **counted), "batch")
-        quarantine.merge(rejects(entries.where(is_new_record)), batch)
-        last_record_id = F.col("record_id").alias("last_record_id")
-        repos.merge(entries.where("is_repo").select(*REPO_FIELDS, last_record_id), batch)
+        quarantine.merge(rejects(entries), batch)
+        new = entries.where(is_record).withColumn("last_record_id", F.col("record_id"))
+        winners = new.join(entries.select("last_record_id"), "last_record_id", "left_semi")
+        repos.merge(winners.select(*REPO_FIELDS, "last_record_id"), batch)
         log.info("batch %d: %d valid, %d invalid", batch.number, tally["valid"], tally["invalid"])
 
-    checked = check_records(stream_input(spark, source, "raw_records", pace.files_per_batch))
-    run_stream(_track_records_and_repos(checked), "ingest_records", store, pace, repos, store_batch)
+    records = with_origin(stream_input(spark, source, "raw_records", pace.files_per_batch))
+    last = F.max_by("record_id", F.struct(*RECORD_ARRIVAL)).alias("last_record_id")
+    leading = check_records(records).where(is_valid()).groupBy("id").agg(last)
+    unseen = check_records(first_copies(records, "record_id"))
+    both = unseen.unionByName(leading, allowMissingColumns=True)
+    run_stream(both, "ingest_records", store, pace, repos, store_batch)
     return repos.read().select(*REPO_FIELDS, "last_record_id")
 
 
@@ -77,7 +85,7 @@ def stream_page_records(
         columns = "response_id", "pos", "run_id", "page", "feed", "full_name", "payload"
         bronze.append(explode_records(tagged).select(*columns), batch)
 
-    pages = stream_input(spark, source, "api_pages", pace.files_per_batch)
+    pages = with_origin(stream_input(spark, source, "api_pages", pace.files_per_batch))
     responses = first_copies(pages.where(F.col("status") == STATUS_OK), "response_id")
     run_stream(responses, "page_records", store, pace, bronze, store_batch)
     return bronze.read()
@@ -89,24 +97,14 @@ def stream_distinct_versions(
     """Append each version of a repository once, however often pages and runs deliver it."""
     store = Warehouse(spark, warehouse)
     versions = store.table("silver/repo_versions")
-    updates = stream_input(spark, source, "repo_updates", pace.files_per_batch)
-    new_versions = distinct_rows(updates.select(*REPO_FIELDS))
+    updates = with_origin(stream_input(spark, source, "repo_updates", pace.files_per_batch))
+    hashed = updates.select(*REPO_FIELDS, "origin", _version_digest().alias("digest"))
+    new_versions = first_copies(hashed, "digest").drop("digest")
     run_stream(new_versions, "distinct_versions", store, pace, versions)
     return versions.read()
 
 
-def _track_records_and_repos(checked: DataFrame) -> DataFrame:
-    """One state for two questions: is a record new, and which is a repository's last valid one?
-
-    Every record is entered under its own id, and a valid one also under its repository's
-    (``is_repo``). The ``record`` is kept only where it is needed: as a winner or as a reject.
-    """
-    is_repo = F.col("is_repo")
-    roles = F.when(is_valid(), F.lit([False, True])).otherwise(F.lit([False]))
-    key = F.when(is_repo, F.col("id")).otherwise(F.col("record_id"))
-    entries = checked.withColumn("is_repo", F.explode(roles)).withColumn("key", key)
-    kept = F.when(is_repo | ~is_valid(), F.struct(*checked.columns))
-    last = F.max_by(kept, F.struct(*RECORD_ARRIVAL)).alias("record")
-    is_new = first_in_batch().alias("is_new")
-    tracked = with_batch_time(entries).groupBy("is_repo", "key").agg(is_new, last)
-    return tracked.select("is_repo", "is_new", "record.*")
+def _version_digest() -> Column:
+    """A SHA-256 of the ten fields. JSON tells null from any text, but would cut the times short."""
+    values = (F.unix_micros(name) if name in TIME_FIELDS else F.col(name) for name in REPO_FIELDS)
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

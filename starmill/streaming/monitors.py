@@ -14,10 +14,10 @@ from starmill.functions.times import utc_date, utc_hour, utc_midnight
 from starmill.plans.ingest.validation import check_records, is_valid
 from starmill.plans.quality.feeds import with_feed
 from starmill.sources.commits import Batch
-from starmill.sources.inputs import read_input, stream_input
+from starmill.sources.inputs import read_input, stream_input, with_origin
 from starmill.sources.table import Table
 from starmill.sources.warehouse import Warehouse
-from starmill.streaming.repeats import distinct_rows, first_in_batch, with_batch_time
+from starmill.streaming.repeats import first_copies, thinned
 from starmill.streaming.runner import Pace, run_stream
 
 WINDOW_DAYS = 7
@@ -43,7 +43,7 @@ def stream_weekly_activity(
     def store_batch(sightings: DataFrame, batch: Batch) -> None:
         windows.merge(plus_stored(_window_counts(sightings), windows), batch)
 
-    updates = stream_input(spark, source, "repo_updates", pace.files_per_batch)
+    updates = with_origin(stream_input(spark, source, "repo_updates", pace.files_per_batch))
     run_stream(_first_sightings(updates), "weekly_activity", store, pace, windows, store_batch)
     return windows.read()
 
@@ -72,45 +72,46 @@ def stream_quality_monitor(
         share = F.col("invalid_count") / F.col("record_count")
         hours.merge(counts.withColumn("invalid_share", share).select(*hours.key, *figures), batch)
 
-    records = stream_input(spark, source, "raw_records", pace.files_per_batch)
+    records = with_origin(stream_input(spark, source, "raw_records", pace.files_per_batch))
     verdicts = check_records(records).select(
         "record_id",
+        "origin",
         "run_id",
         utc_hour(F.col("fetched_at")).alias("hour_start"),
         *(holds.alias(name) for name, holds in findings.items()),
     )
-    run_stream(distinct_rows(verdicts), "quality_monitor", store, pace, hours, store_batch)
+    unseen = first_copies(verdicts, "record_id")
+    run_stream(unseen, "quality_monitor", store, pace, hours, store_batch)
     return hours.read()
 
 
 def _first_sightings(updates: DataFrame) -> DataFrame:
-    """Tell for each update and each repository (``is_repo``) which windows see it first now.
+    """The updates, and the repositories (``is_repo``), that some windows see for the first time.
 
-    One state row covers the seven windows that begin from day ``start`` on, and ``is_new`` has a
-    flag for each. An update needs one such row. A repository's rows begin at whole weeks, so that
-    its changes on different days meet in them.
+    Those windows begin on the days ``first_start`` to ``last_start``. An update is new to all of its
+    seven at once. A repository is followed in each window, where its changes of several days meet.
     """
-    is_repo, day, start = F.col("is_repo"), F.col("day"), F.col("start")
-    earliest = day - (WINDOW_DAYS - 1)
-    weeks = F.array(*(end - F.pmod(end, F.lit(WINDOW_DAYS)) for end in (earliest, day)))
-    entries = (
-        updates.withColumn("day", F.unix_date(utc_date(F.col("updated_at"))))
-        .withColumn("is_repo", F.explode(F.lit([False, True])))
-        .withColumn("start", F.explode(F.when(is_repo, weeks).otherwise(F.array(earliest))))
-        .withColumn("subject", F.when(is_repo, F.col("id")).otherwise(F.col("update_id")))
+    is_repo, day = F.col("is_repo"), F.col("day")
+    entries = updates.withColumn("is_repo", F.explode(F.lit([False, True]))).select(
+        "origin",
+        is_repo,
+        F.when(is_repo, F.col("id")).otherwise(F.col("update_id")).alias("subject"),
+        filled_language(),
+        F.unix_date(utc_date(F.col("updated_at"))).alias("day"),
     )
-    flags = (first_in_batch((start + step).between(earliest, day)) for step in range(WINDOW_DAYS))
-    by_subject = with_batch_time(entries).groupBy("is_repo", "subject", filled_language(), "start")
-    return by_subject.agg(F.array(*flags).alias("is_new"))
+    subject, earliest = ["is_repo", "subject", "language"], day - (WINDOW_DAYS - 1)
+    starts = F.sequence(earliest, F.when(is_repo, day).otherwise(earliest))
+    windows = thinned(entries, *subject, "day").withColumn("first_start", F.explode(starts))
+    unseen = windows.dropDuplicates([*subject, "first_start"])
+    return unseen.withColumn("last_start", F.when(is_repo, F.col("first_start")).otherwise(day))
 
 
 def _window_counts(sightings: DataFrame) -> DataFrame:
-    first_day = F.date_from_unix_date(F.col("start") + F.col("step"))
+    first_day = F.date_from_unix_date("start")
     window_start = utc_midnight(first_day).alias("window_start")
     window_end = utc_midnight(F.date_add(first_day, WINDOW_DAYS)).alias("window_end")
     return (
-        sightings.select("*", F.posexplode("is_new").alias("step", "is_counted"))
-        .where("is_counted")
+        sightings.withColumn("start", F.explode(F.sequence("first_start", "last_start")))
         .groupBy(window_start, window_end, "language")
         .agg(
             F.count_if(~F.col("is_repo")).alias("update_count"),

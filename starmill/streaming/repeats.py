@@ -3,38 +3,18 @@
 A plain streaming ``dropDuplicates`` sends every copy of a row to the same task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.sources.inputs import with_origin
-
 _SALTS = 256
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Stamp each row with its batch's start time, which stays the same in a replay."""
-    return stream.withColumn("_batch_time", F.current_timestamp())
-
-
-def first_in_batch(condition: Column | None = None) -> Column:
-    """Aggregate over stamped rows: whether the current batch brought the group's first row.
-
-    With a ``condition``, only rows that meet it can be the first.
-    """
-    stamp = F.col("_batch_time")
-    return F.min(stamp if condition is None else F.when(condition, stamp)).eqNullSafe(F.max(stamp))
-
-
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each different row once. Copies are combined before the shuffle; state holds whole rows."""
-    tracked = with_batch_time(stream).groupBy(stream.columns).agg(first_in_batch().alias("is_new"))
-    return tracked.where("is_new").drop("is_new")
-
+def thinned(rows: DataFrame, *key: str) -> DataFrame:
+    """At most 256 rows per key, chosen in many tasks by the rows' ``origin``, which is dropped."""
+    salted = rows.withColumn("origin", F.pmod("origin", F.lit(_SALTS)))
+    return salted.dropDuplicates([*key, "origin"]).drop("origin")
 
-def first_copies(files: DataFrame, key: str) -> DataFrame:
-    """One row per key from a file stream whose rows are too wide to be kept as state.
 
-    Copies are first thinned out in many tasks, by their place in the files. State holds only keys.
-    """
-    salted = with_origin(files).withColumn("salt", F.pmod("origin", F.lit(_SALTS)))
-    return salted.dropDuplicates([key, "salt"]).select(files.columns).dropDuplicates([key])
+def first_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """The first row of each key among rows with an ``origin``. State holds only the keys."""
+    return thinned(rows, *key).dropDuplicates(list(key))

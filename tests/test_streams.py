@@ -1,19 +1,22 @@
 """Streams give the same result whatever the batches are and wherever they are stopped."""
 
+import logging
 from contextlib import contextmanager
+from datetime import timedelta
 from shutil import copytree
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmill.plans.ingest import sql as ingest_sql
+from starmill.plans.layers import incremental
 from starmill.plans.upkeep import read_table
 from starmill.sources.files import Folder
 from starmill.streaming import gold, ingest, monitors
 from starmill.streaming.runner import Pace
 from tests.catalogue import odd_catalogue
 from tests.compare import assert_matches, duck, tuples
-from tests.rows import land, update, write_source
+from tests.rows import land, march, payload, raw_record, repo, update, write_source
 from tests.statements import STATEMENTS
 
 STREAMED_TABLES = {
@@ -94,6 +97,57 @@ def test_maxima_fall_and_emptied_languages_go(spark, tmp_path, warehouse):
     assert stats_after(update(0, 1, language="Late")) == [("Alpha", 3, 5, 10, 0.175)]
 
 
+@pytest.mark.parametrize("job", [gold.stream_language_stats, gold.stream_top_repos])
+def test_a_fallen_leader_is_replaced_from_its_own_language_only(
+    spark, tmp_path, warehouse, monkeypatch, job
+):
+    first = [update(n, n, stargazers_count=n, language=[None, "Beta"][n % 2]) for n in range(10)]
+    source = write_source(tmp_path, repo_updates=first)
+    job(spark, source, warehouse)
+
+    select, searched = incremental._of_languages, []
+
+    def watching(repos, languages):
+        searched.extend(tuples(select(repos, languages), "language"))
+        return select(repos, languages)
+
+    monkeypatch.setattr(incremental, "_of_languages", watching)
+    rising = update(11, 1, stargazers_count=99, language="Beta")
+    land(source, "repo_updates", [update(10, 8, stargazers_count=0, language=None), rising])
+    assert_matches(job(spark, source, warehouse), duck(source, STATEMENTS[job]))
+    assert searched == [("Unknown",)] * 5
+
+
+def test_milestones_look_only_at_a_narrow_copy_of_the_stored_counts(spark, tmp_path, warehouse):
+    repos = [repo(1), repo(2, stargazers_count=None), repo(3, stargazers_count=100_000)]
+    source = write_source(tmp_path, repos=repos)
+    gold.stream_star_milestones(spark, source, warehouse)
+    assert tuples(read_table(spark, warehouse, table="live/star_baseline")) == [(1, 10), (2, None)]
+
+    # This file is corrupt on purpose: reading the table again would fail.
+    (tmp_path / "repos.parquet" / "broken.parquet").write_text("no Parquet")
+    land(source, "repo_updates", [update(n, n, stargazers_count=10_000) for n in range(1, 5)])
+    reached = gold.stream_star_milestones(spark, source, warehouse)
+    assert tuples(reached, "id", "milestone") == [(1, 10_000), (2, 10_000)]
+
+
+def test_versions_differ_by_a_microsecond_or_by_where_a_null_is(spark, tmp_path):
+    changes = [{}, {"updated_at": march(30) + timedelta(microseconds=1)}, {"description": "null"}]
+    changes += [{"description": ""}, {"description": "Alpha", "language": None}]
+    updates = [update(number, 1, **fields) for number, fields in enumerate(changes * 2)]
+    source = write_source(tmp_path, repo_updates=updates)
+    assert ingest.stream_distinct_versions(spark, source).count() == 5
+
+
+def test_each_batch_reports_only_its_new_records(spark, tmp_path, warehouse, caplog):
+    caplog.set_level(logging.INFO, "starmill")
+    records = [raw_record(1, payload(1)), raw_record(2, payload(1)), raw_record(3, None)]
+    for landed in (records * 2, [*records, raw_record(4, "{}")]):
+        land(tmp_path, "raw_records", landed)
+        ingest.stream_ingest_records(spark, str(tmp_path), warehouse)
+    assert caplog.messages == ["batch 0: 2 valid, 1 invalid", "batch 1: 0 valid, 1 invalid"]
+
+
 def test_a_stream_can_start_before_any_file_has_landed(spark, tmp_path, warehouse):
     (tmp_path / "repo_updates.parquet").mkdir()
     assert gold.stream_language_stats(spark, str(tmp_path), warehouse).isEmpty()
