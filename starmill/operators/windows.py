@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmill.session import shuffle_partitions
+from starmill.sources.files import materialize
 
 # The column that numbers a cut group's slices. It is null in all other groups.
 SLICE = "_slice"
@@ -79,6 +80,10 @@ class SlicedWindow:
         self._position = F.array(self._group_hash, *order)
         self._cuts = self._choose_cuts(like)
 
+    def ready_to_scan(self, rows: DataFrame) -> DataFrame:
+        """Costly ``rows`` as input for ``scan``, which reads them twice if any group is cut."""
+        return materialize(rows, "window-input") if self._cuts else rows
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``rows``.
 

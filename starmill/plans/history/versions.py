@@ -27,7 +27,9 @@ def repo_history(spark: SparkSession, source: str, warehouse: str | None = None)
     compared = by_arrival.scan(rows, before=previous(values))
     openers = compared.where(~values.eqNullSafe(F.col("before"))).drop("before")
     versions = by_arrival.scan(
-        openers, earlier=sum_before(F.lit(1)), valid_to=following(F.col("fetched_at"))
+        by_arrival.ready_to_scan(openers),
+        earlier=sum_before(F.lit(1)),
+        valid_to=following(F.col("fetched_at")),
     )
     history = versions.select(
         *REPO_FIELDS,

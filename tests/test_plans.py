@@ -4,13 +4,18 @@ import re
 
 import pytest
 
+from starmill.operators import windows
+from starmill.operators.joins import key_filter
 from starmill.plans.history import versions
 from starmill.plans.ingest import extraction, loading, validation, watermarks
 from starmill.plans.layers import gold
 from starmill.plans.quality import checks, dumps, feeds
 from starmill.plans.reports import breakdowns, leaders
+from starmill.sources import buckets
 from starmill.sources.inputs import read_input
-from tests.compare import records
+from starmill.sources.table import Table
+from tests.compare import assert_matches, duck, records
+from tests.statements import STATEMENTS
 
 
 @pytest.fixture
@@ -54,6 +59,42 @@ def test_validation_parses_each_record_once(plan_of):
     assert steps(plan, "Exchange") == 1
 
 
+def test_page_bodies_are_scanned_parsed_and_shuffled_once(plan_of, without_broadcasts):
+    def parse(*source):
+        return extraction.parse_pages(*(read_input(*source, t) for t in ("api_pages", "sync_runs")))
+
+    plan = plan_of(parse)
+    assert len(re.findall(r"ReadSchema: .*body", plan)) == plan.count("parseJson") == 1
+    assert len(re.findall(r"\) Exchange\nInput .*(?:body|valueWith)", plan)) == 1
+
+
+def test_a_large_table_is_bucketed_from_the_start(spark, plan_of, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 4_000)
+    monkeypatch.setattr(Table, "compact", None)
+    wanted = key_filter(spark.range(1), "id")
+    plan = plan_of(lambda *source: loading.upsert_repos(*source).where(wanted))
+    assert "SelectedBucketsCount: 1 out of" in plan and steps(plan, "Exchange") == 1
+
+
+def test_history_reads_the_updates_twice_at_most_if_an_id_is_hot(
+    spark, odd_source, set_conf, monkeypatch, capsys
+):
+    def explaining(write, position):
+        def explain_and_write(*arguments):
+            arguments[position].explain("formatted")
+            return write(*arguments)
+
+        return explain_and_write
+
+    set_conf("spark.sql.shuffle.partitions", 64)
+    monkeypatch.setattr(windows, "materialize", explaining(windows.materialize, 0))
+    monkeypatch.setattr(Table, "replace", explaining(Table.replace, 1))
+    history = versions.repo_history(spark, odd_source)
+    plans = capsys.readouterr().out
+    assert windows.SLICE in plans and len(re.findall("Location: .*repo_updates", plans)) == 2
+    assert_matches(history, duck(odd_source, STATEMENTS[versions.repo_history]))
+
+
 def test_statistics_read_three_columns_and_sum_before_the_shuffle(plan_of):
     plan = plan_of(gold.language_stats)
     assert columns_read(plan) == {"language", "stargazers_count", "forks_count"}
