@@ -24,11 +24,6 @@ COLUMNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def medium_source(small_source):
-    return small_source.replace("sf0.001", "sf0.01")
-
-
 def test_empty_tables_give_empty_results(spark, tmp_path):
     source = write_corpus(tmp_path)
 
