@@ -76,9 +76,8 @@ def repeated_fragments(
     shared = docs.sparkSession.sparkContext.broadcast(pd.Index(common))
 
     def deal(texts: list[bytes], doc_ids: pa.Array, keys: pa.Array) -> list:
-        order = np.lexsort((keys, doc_ids))
-        hashes, minimizers, counts = _edges_of([texts[row] for row in order], k)
-        text_of, positions = order[owners(counts)], ranges(np.zeros_like(counts), counts)
+        hashes, minimizers, counts = _edges_of(texts, k)
+        text_of, positions = owners(counts), ranges(np.zeros_like(counts), counts)
         edges = _Edges(hashes, doc_ids.to_numpy()[text_of], keys.to_numpy()[text_of], positions)
         starts, lengths = runs(minimizers)
         is_common = np.repeat(shared.value.get_indexer(minimizers[starts]) >= 0, lengths)
@@ -86,8 +85,10 @@ def repeated_fragments(
         return _parcels(edges, routes.view(np.int64))
 
     parcel = "bucket bigint, runs binary, hashes binary, fragments binary"
-    identity = F.col("doc_id").cast("bigint"), row_key().alias("key")
-    parcels = map_texts(docs, deal, parcel, *identity, chunk_bytes=_CHUNK_BYTES)
+    keyed = docs.select(F.col("doc_id").cast("bigint"), row_key().alias("key"), "text")
+    # The order also makes a task that runs again cut the same chunks and send the same parcels.
+    in_order = keyed.sortWithinPartitions("doc_id", "key")
+    parcels = map_texts(in_order, deal, parcel, "doc_id", "key", chunk_bytes=_CHUNK_BYTES)
     fragment = "key bigint, source bigint, shift int, start int, end int"
     return parcels.groupBy("bucket").applyInArrow(_solve_bucket, fragment)
 

@@ -22,7 +22,8 @@ from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
 from starmill.sources.files import materialize
 
-# A cell with more fingerprints than this is split again by variants of its remaining bits.
+# A cell with more fingerprints than this is split again by variants of its remaining bits. At
+# a distance of 3 that leaves 18 bits open, so no group can have over 262,144 members.
 CROWDED_CELL = 4_096
 
 _HASH_SEED = 42
@@ -109,14 +110,16 @@ def near_links(
     splits = F.when(F.col("size") > crowded_cell, F.array(finer)[F.col("segment")])
     members = members.withColumn("mask", F.explode(splits.otherwise(_longs([0]))))
     cell = "segment", "wildcard", "variant", "mask", _under("fingerprint", "mask")
-    lists = members.groupBy(*cell).agg(F.collect_list("fingerprint").alias("members"))
+    lists = members.groupBy(*cell).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _spanning_forest(batch["members"], max_distance)
 
     share_package(fingerprints.sparkSession)
-    return lists.select("members").mapInArrow(verify, "a bigint, b bigint")
+    # Sorted, overlapping cells meet in a batch, and a task that runs again gives the same edges.
+    in_order = lists.select("members").sortWithinPartitions("members")
+    return in_order.mapInArrow(verify, "a bigint, b bigint")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
