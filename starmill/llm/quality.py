@@ -89,7 +89,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(
-    labelled: DataFrame, *, pooling: float = 0.02, shrinkage: float = 0.05
+    labelled: DataFrame, *, pooling: float = 0.3, shrinkage: float = 0.05
 ) -> QualityModel:
     """Learn from ``statistics`` and ``quality`` (0 or 1); rows with a null in either are ignored.
 
