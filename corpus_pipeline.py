@@ -4,6 +4,8 @@ Every stage takes the documents that the one before it kept. All but the last re
 the documents table and drop any others. An empty table passes through all of them.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from starmill.llm.queries import SEQUENCE_TOKENS, training_pieces
 from starmill.llm.simhash import drop_near_duplicates
 from starmill.llm.substrings import remove_repeated_spans
 from starmill.operators.sizing import spread_if_small
-from starmill.sources.files import materialize
+from starmill.sources.files import Folder, scratch_path, temporary_scratch
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -23,12 +25,12 @@ _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are mostly in no one learned language.
 
-    The languages are learned from ``lang``, and a null ``lang`` is filled with the prediction. If no
-    document has a language, none can be identified and all go.
+    The languages are learned from ``lang``, and a row where that is null is treated like any
+    other. If no document has a language, none can be identified and all go.
     """
     model = fit_languages(docs.where(~in_fold(0, 5)))
     kept = identify_languages(spread_if_small(docs), model).where(is_identified())
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(_COLUMNS)
+    return kept.select(_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +69,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in a folder, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, and return the last one's result.
+
+    Each stage writes Parquet below ``folder``, by default a new one in the scratch space, and then
+    names it in the file ``<stage>.done``. Given the same folder, a stopped run goes on from there.
+    """
+    stored = Folder(spark, folder or scratch_path(spark, "corpus"))
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        marker, attempt = f"{name}.done", f"{name}-{uuid.uuid4().hex}"
+        if not stored.exists(marker):
+            with temporary_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(stored / attempt)
+            stored.publish_text(marker, attempt)
+        docs = spark.read.parquet(stored / stored.read_text(marker))
     return docs
