@@ -130,5 +130,21 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_id,
+        quality_scores,
+        toxicity_scores,
+        url_verdicts,
+        license_scan,
+        simhash_groups,
+        substring_dedup,
+        benchmark_contamination,
+        sequence_packing,
+    )
+}
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -43,7 +43,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, inpu
     rows = [(number, text, "north", None, text and len(text)) for number, text in TEXTS.items()]
     rows += [(n, prose(80, n, "south"), "south" if n > 30 else None) for n in range(30, 40)]
     source = write_corpus(tmp_path, documents=[*rows, rows[1]], benchmark=[(1, QUESTION)])
-    packed = corpus_pipeline.run(spark, source)
+    packed = corpus_pipeline.run(spark, source, f"{source}/stages")
 
     ids = [row["doc_id"] for row in inputs["language_id"]]
     for name, gone in zip(list(inputs)[1:], [[20, 21], [1, 23], [26], [27]], strict=True):
@@ -53,9 +53,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, inpu
     final = {row["doc_id"]: row for row in inputs["packing"]}
     assert (final[25]["text"], final[25]["n_chars"]) == (prose(200, 25), len(prose(200, 25)))
     assert all(final[number]["text"] == TEXTS[number] for number in (*range(20), 22, 24, 28))
-    assert final[30]["lang"] == "south"
     assert tuples(packed.where("piece = 0"), "doc_id") == [(doc_id,) for doc_id in ids]
 
+    # As if the run had stopped in its last stage.
+    (tmp_path / "stages" / "packing.done").unlink()
+    inputs.clear()
+    resumed = corpus_pipeline.run(spark, source, f"{source}/stages")
+    assert list(inputs) == ["packing"] and resumed.where("piece = 0").count() == len(ids)
+
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

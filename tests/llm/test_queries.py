@@ -7,6 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from starmill.llm import __main__ as command
 from starmill.llm import queries, sql
 from tests.compare import assert_matches, tuples
 from tests.llm.texts import prose, write_corpus
@@ -32,7 +33,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         assert result.columns == COLUMNS[job].split() and not result.collect()
 
     with ThreadPoolExecutor(3) as pool:
-        list(pool.map(check, COLUMNS))
+        list(pool.map(check, queries.JOBS.values()))
 
 
 @pytest.mark.parametrize(
@@ -80,10 +81,12 @@ def test_held_out_rows_are_predicted_well_and_teach_nothing(
     assert list(misled.score) == pytest.approx(list(result.score), abs=1e-5)
 
 
-def test_the_licence_report_sums_up_names_and_notices(spark, tmp_path):
+def test_the_licence_report_sums_up_names_and_notices(spark, tmp_path, monkeypatch):
     texts = ["See the MIT license. Licensed under CC BY-NC 4.0, or MIT License", None]
     source = write_corpus(tmp_path, documents=[*enumerate(texts), (2, prose(5, 0))])
-    assert tuples(queries.license_scan(spark, source)) == [
+    monkeypatch.setattr(command, "build_session", lambda name: spark)
+    command.main(["license_scan", "--source", source, "--output", f"{source}/report"])
+    assert tuples(spark.read.parquet(f"{source}/report")) == [
         (0, 14, 3, 2, 12, "cc-by,mit", "cc-by,cc-by-nc,mit", 1),
         (1, 0, 0, None, None, "", "", 0),
         (2, 5, 0, None, None, "", "", 0),
