@@ -122,11 +122,8 @@ def _size_buckets(
     return buckets, heaviest["minimizer"].drop_null().to_numpy().view(np.uint64)
 
 
-def _settle(edges: _Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Match edges to their first occurrence among ``edges``.
-
-    Returns the fragments, the index of each one's first edge, and the edges that stay unmatched.
-    """
+def _settle(edges: _Edges) -> tuple[np.ndarray, np.ndarray]:
+    """Match edges to their first occurrence among ``edges``: the fragments, and the edges left."""
     numbers, firsts = first_occurrences(edges.hashes)
     first = firsts[numbers]
     is_repeat = edges.doc_ids[first] < edges.doc_ids
@@ -136,22 +133,19 @@ def _settle(edges: _Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     heads, lengths = runs(keys, sources, shifts, positions - np.arange(len(repeats)))
     columns = keys[heads], sources[heads], shifts[heads], positions[heads]
     fragments = np.rec.fromarrays([*columns, positions[heads] + lengths], _FRAGMENT)
-    return fragments, repeats[heads], np.flatnonzero(~is_repeat)
+    return fragments, np.flatnonzero(~is_repeat)
 
 
 def _parcels(edges: _Edges, routes: np.ndarray) -> list:
-    """One row per bucket: its unmatched edges, and its share of the fragments already found."""
-    fragments, fragment_edges, unmatched = _settle(edges)
+    """One row per bucket: its unmatched edges, and an even share of the fragments already found."""
+    fragments, unmatched = _settle(edges)
     text_starts = unmatched - edges.positions[unmatched]
     skipped = unmatched - np.arange(len(unmatched))
     starts, lengths = runs(routes[unmatched], text_starts, skipped)
     order = np.argsort(routes[unmatched[starts]], kind="stable")
     heads, lengths = unmatched[starts[order]], lengths[order]
     coordinates = [edges.doc_ids[heads], edges.keys[heads], edges.positions[heads], lengths]
-
-    buckets = np.union1d(routes[heads], routes[fragment_edges])
-    run_rows = np.searchsorted(buckets, routes[heads])
-    fragment_rows = np.searchsorted(buckets, routes[fragment_edges])
+    buckets, run_rows = np.unique(routes[heads], return_inverse=True)
 
     def blobs(values: np.ndarray, rows: np.ndarray) -> pa.Array:
         return as_blobs(values, np.bincount(rows, minlength=len(buckets)))
@@ -160,7 +154,7 @@ def _parcels(edges: _Edges, routes: np.ndarray) -> list:
         buckets,
         blobs(np.rec.fromarrays(coordinates, _RUN), run_rows),
         blobs(edges.hashes[ranges(heads, lengths)], np.repeat(run_rows, lengths)),
-        blobs(fragments[np.argsort(fragment_rows)], fragment_rows),
+        blobs(fragments, np.arange(len(fragments)) % len(buckets)),
     ]
 
 
