@@ -45,8 +45,8 @@ def remove_repeated_spans(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     Rows with the same id never remove words from each other, nor does a text from itself. A row with
     a null id neither loses words nor makes others lose any.
     """
-    walks = materialize(compact_walks(repeated_fragments(docs, min_words)), "walks")
-    return remove_verified(docs, walks, min_words)
+    fragments = materialize(repeated_fragments(docs, min_words), "fragments")
+    return remove_verified(docs, materialize(compact_walks(fragments), "walks"), min_words)
 
 
 def compact_walks(fragments: DataFrame) -> DataFrame:
