@@ -46,7 +46,7 @@ def row_key() -> Column:
 
 
 def annotate(
-    rows: DataFrame, kernel: TextKernel, schema: str, *more: str, text: str = "text"
+    rows: DataFrame, kernel: TextKernel, schema: str, *more: str | Column, text: str = "text"
 ) -> DataFrame:
     """Add the columns of ``schema``, for which ``kernel`` gives one value per text.
 

@@ -97,7 +97,7 @@ def _unitigs(rows: DataFrame, walks: DataFrame, k: int) -> DataFrame:
     nodes = walks.select(F.col("source").alias("key"), F.explode(ends).alias("node"))
     junctions = nodes.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("junctions"))
 
-    def spell(texts: list[bytes], lists: pa.Array) -> list:
+    def spell(texts: list[bytes], lists: pa.Array, _: pa.Array) -> list:
         sources = (Words.split([text], BETWEEN_BLANKS).single_spaced() for text in texts)
         digests = [
             b"".join(_digest(words, start, end, k) for start, end in pairwise(row))
@@ -105,8 +105,10 @@ def _unitigs(rows: DataFrame, walks: DataFrame, k: int) -> DataFrame:
         ]
         return [digests]
 
+    # Were the other columns pruned here, this join could not share the removal's shuffle of the texts.
+    unpruned = F.hash(F.col("row").cast("string"))
     sources = rows.join(junctions.hint("merge"), "key")
-    spelled = annotate(sources, spell, "digests binary", "junctions", text="row.text")
+    spelled = annotate(sources, spell, "digests binary", "junctions", unpruned, text="row.text")
     return spelled.select(F.col("key").alias("source"), "junctions", "digests").distinct()
 
 
