@@ -42,12 +42,9 @@ def segment_names(names: DataFrame, word_counts: DataFrame, max_letters: int = 2
     word_counts = materialize(word_counts, "unigrams")
     total = (word_counts.agg(F.sum("count")).first()[0] or 0) + 2
     names = names.select("name").where(F.length("name") > 0).distinct()
-    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
-    tails = starts.select(
-        F.xxhash64("name").alias("name_hash"),
-        (F.col("start") - 1).alias("start"),
-        F.substring("name", F.col("start"), max_letters).alias("tail"),
-    )
+    from_every_letter = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{max_letters}}}))"), 1)
+    hashed = names.withColumn("name_hash", F.xxhash64("name"))
+    tails = hashed.select("name_hash", F.posexplode(from_every_letter).alias("start", "tail"))
     sizes = F.sequence(F.lit(1), F.length("tail"))
     word = F.explode(F.transform(sizes, lambda size: F.left("tail", size))).alias("word")
     substrings = tails.select("name_hash", "start", word)
@@ -62,7 +59,6 @@ def segment_names(names: DataFrame, word_counts: DataFrame, max_letters: int = 2
         ]
         return [paths]
 
-    hashed = names.withColumn("name_hash", F.xxhash64("name"))
     joined = hashed.join(lattices.hint("merge"), "name_hash", "left")
     done = annotate(joined, split, "words array<string>", "arcs", text="name")
     return done.select("name", "words")

@@ -44,9 +44,10 @@ def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         widths = np.minimum(words.counts, shingle_words)
         shingles = np.where(widths > 0, words.counts - widths + 1, 0)
         firsts, text_of = ranges(words.bounds[:-1], shingles), owners(shingles)
-        spans = zip(words.starts[firsts].tolist(), words.ends[firsts + widths[text_of] - 1].tolist())
         data = words.data
-        hashes = np.array([xxh64_intdigest(data[a:b], _HASH_SEED) for a, b in spans], "<u8")
+        starts, ends = words.starts[firsts], words.ends[firsts + widths[text_of] - 1]
+        digests = (xxh64_intdigest(data[a:b], _HASH_SEED) for a, b in zip(starts.data, ends.data))
+        hashes = np.fromiter(digests, "<u8", len(firsts))
 
         rows = text_of * 256
         ones = [
