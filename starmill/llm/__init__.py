@@ -1,6 +1,7 @@
 """Operators that turn a raw text corpus into training data.
 
-Documents are rows with a bigint ``doc_id`` and a string ``text``. Unless an operator says otherwise:
+Documents are rows with a bigint ``doc_id`` and a string ``text``. Unless an operator says
+otherwise:
 
 - it returns one row for each input row, so a repeated row comes back as often as it went in, and an
   empty table gives an empty result with the usual columns;

@@ -22,9 +22,9 @@ def find_benchmark_overlap(
 ) -> DataFrame:
     """Mark the words of each document that lie in ``window`` consecutive words of any item.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and characters
-    beyond ASCII, with A to Z in lower case. An item with fewer words than ``window`` is searched for
-    whole, and one without words is ignored. Added to ``docs`` are:
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and
+    characters beyond ASCII, with A to Z in lower case. An item with fewer words than ``window`` is
+    searched for whole, and one without words is ignored. Added to ``docs`` are:
 
     - ``n_words`` and ``n_hit``: all words, and those inside any occurrence;
     - ``spans``: the hit stretches as word positions from 0, the end excluded;

@@ -1,9 +1,9 @@
 """Bottom-k sketches of word shingles, in built-in expressions only.
 
-A sketch is the sorted array of the ``k`` smallest different shingle hashes of a text. It is a uniform
-sample of the shingles, and the sketch of a union follows from the sketches of its parts (Broder, "On
-the resemblance and containment of documents", 1997). A sketch with fewer than ``k`` hashes is the
-whole set, and estimates from such sketches are exact. Use the same ``k`` throughout.
+A sketch is the sorted array of the ``k`` smallest different shingle hashes of a text. It is a
+uniform sample of the shingles, and the sketch of a union follows from the sketches of its parts
+(Broder, "On the resemblance and containment of documents", 1997). A sketch with fewer than ``k``
+hashes is the whole set, and estimates from such sketches are exact. Use the same ``k`` throughout.
 """
 
 from collections.abc import Callable, Sequence
@@ -106,9 +106,10 @@ def fingerprint_texts(
 ) -> DataFrame:
     """Add the hexadecimal ``fingerprint`` of ``text``, and its estimated ``n_shingles``.
 
-    Each text column ``NAME`` in ``others`` is compared with ``text``. That adds ``NAME_fingerprint``,
-    ``NAME_resemblance`` and ``NAME_containment``, the share of ``text`` that is found in it. Equal
-    texts have equal fingerprints; that of a null text or of one without words is empty.
+    Each text column ``NAME`` in ``others`` is compared with ``text``. That adds
+    ``NAME_fingerprint``, ``NAME_resemblance`` and ``NAME_containment``, the share of ``text`` that
+    is found in it. Equal texts have equal fingerprints; that of a null text or of one without words
+    is empty.
     """
     compared = {f"sketch_{number}": name for number, name in enumerate(others)}
     sketches = {holder: sketch(name, k, shingle_words) for holder, name in compared.items()}

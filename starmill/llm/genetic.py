@@ -99,6 +99,6 @@ class Island:
 
 
 def packing_cost(packing: np.ndarray, lengths: np.ndarray) -> tuple[int, float]:
-    """Fewer bins are better, and then fills that are less even, which brings a bin near to empty."""
+    """Fewer bins are better, and then less even fills, which bring a bin near to empty."""
     fills = np.bincount(packing, lengths)
     return len(fills), -float(np.square(fills).sum())

@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network that gives every byte of a window class probabilities.
 
-Windows are the columns of a ``(steps, windows)`` array of bytes. Both directions advance in the same
-NumPy calls: the backward one reads the reversed window and has its own weights. A gate is
+Windows are the columns of a ``(steps, windows)`` array of bytes. Both directions advance in the
+same NumPy calls: the backward one reads the reversed window and has its own weights. A gate is
 ``(1 + tanh(a)) / 2``, which is the logistic function of ``2a`` and the cheapest way to compute one.
 """
 

@@ -1,13 +1,13 @@
 """The repeated edges of a corpus's De Bruijn graph, whose edges are runs of ``k`` words.
 
 Edges are shuffled by their minimizer, the least hash of the short phrases inside them. Neighbouring
-edges mostly share it, so a run of them travels with one set of coordinates and eight bytes per edge,
-and comes out of its bucket as one fragment of a path (Chikhi, Limasset and Medvedev, "Compacting de
-Bruijn graphs from sequencing data quickly and in low memory", 2016).
+edges mostly share it, so a run of them travels with one set of coordinates and eight bytes per
+edge, and comes out of its bucket as one fragment of a path (Chikhi, Limasset and Medvedev,
+"Compacting de Bruijn graphs from sequencing data quickly and in low memory", 2016).
 
-Two things keep buckets even. A task settles the repeats within each chunk of its own texts first, so
-a chunk sends an edge from one document only. And edges around a phrase so common that its minimizer
-would fill a bucket are dealt out by their own hashes.
+Two things keep buckets even. A task settles the repeats within each chunk of its own texts first,
+so a chunk sends an edge from one document only. And edges around a phrase so common that its
+minimizer would fill a bucket are dealt out by their own hashes.
 """
 
 from typing import NamedTuple
@@ -67,9 +67,9 @@ def repeated_fragments(
 ) -> DataFrame:
     """Cover every edge that also occurs under a smaller ``doc_id`` with fragments of paths.
 
-    A fragment says that the edges from word ``start`` up to word ``end`` of the document ``key`` have
-    the same hashes as those ``shift`` words further on in the earlier document ``source``. Both are
-    values of ``row_key``. Rows with a null id take no part.
+    A fragment says that the edges from word ``start`` up to word ``end`` of the document ``key``
+    have the same hashes as those ``shift`` words further on in the earlier document ``source``.
+    Both are values of ``row_key``. Rows with a null id take no part.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     buckets, common = _size_buckets(docs, k, edges_per_bucket, probed_share)

@@ -55,15 +55,16 @@ def fit_languages(
     """Learn the values of ``lang`` from ``text``, by backpropagation through time.
 
     At most ``max_examples`` documents are learned from, shared evenly among the languages, and each
-    gives four windows from anywhere in its text. Rows with a null ``lang`` or without a letter teach
-    nothing. ``units`` is the size of the state in each direction; raise it and ``steps`` for dozens
-    of languages.
+    gives four windows from anywhere in its text. Rows with a null ``lang`` or without a letter
+    teach nothing. ``units`` is the size of the state in each direction; raise it and ``steps`` for
+    dozens of languages.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", F.col("text").cast("binary").alias("utf8"), F.xxhash64("text").alias("hash")
     )
     # Some windows run past the end of their text, as the last one of every text does later.
-    starts = (F.pmod(F.hash("hash", F.lit(n)), F.length("utf8")) for n in range(_WINDOWS_PER_EXAMPLE))
+    tickets = (F.hash("hash", F.lit(number)) for number in range(_WINDOWS_PER_EXAMPLE))
+    starts = (F.pmod(ticket, F.length("utf8")) for ticket in tickets)
     excerpts = [F.substring("utf8", start + 1, _WINDOW_BYTES) for start in starts]
     examples = labelled.select("lang", F.array(excerpts).alias("excerpts"))
     sample = balanced_sample(examples, "lang", max_examples).collect()
@@ -81,8 +82,8 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of ``text``, and its probability as ``score``.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. A tie goes to the language that sorts first.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
+    no language. A tie goes to the language that sorts first.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:

@@ -75,11 +75,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``n_words``, and ``matches`` with every place where a template stands in ``text``.
 
-    Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. A
-    match has the ``start`` of its first mandatory word (from 0), the ``template``'s number, its
-    ``label``, and a ``score`` of at least ``min_score``: the share of the template's words, weighted
-    by their rarity, that stand in their places. Matches may overlap, and are sorted by start and
-    template. A null text has no words and no matches.
+    Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
+    A match has the ``start`` of its first mandatory word (from 0), the ``template``'s number, its
+    ``label``, and a ``score`` of at least ``min_score``: the share of the template's words,
+    weighted by their rarity, that stand in their places. Matches may overlap, and are sorted by
+    start and template. A null text has no words and no matches.
     """
     wordings = [template.words() for template in templates]
     if not wordings or not all(any(needed for _, needed in words) for words in wordings):

@@ -1,9 +1,9 @@
 """Exact nearest neighbours of sparse vectors, through a block-max inverted index.
 
-The examples are numbered so that similar ones are close, and cut into blocks. Each posting list keeps
-its largest weight per block, which bounds a query's similarity to everything in the block. Blocks are
-scored in the order of their bounds, and skipped once the bound falls below the ``k``-th best result
-(Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
+The examples are numbered so that similar ones are close, and cut into blocks. Each posting list
+keeps its largest weight per block, which bounds a query's similarity to everything in the block.
+Blocks are scored in the order of their bounds, and skipped once the bound falls below the ``k``-th
+best result (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
 """
 
 from itertools import pairwise
@@ -21,7 +21,7 @@ _WORK_AT_ONCE = 2_000_000
 
 
 class Vectors(NamedTuple):
-    """Sparse rows: row ``r`` has the next ``lengths[r]`` of ``terms``, with positive ``weights``."""
+    """Sparse rows: row ``r`` has the next ``lengths[r]`` terms, with positive weights."""
 
     lengths: np.ndarray
     terms: np.ndarray

@@ -1,8 +1,9 @@
 """Packing pieces of documents into training sequences, with an island-model genetic algorithm.
 
 The pieces are dealt at random into shards of bounded size, so every shard has the corpus's mix of
-lengths and wastes about half a sequence at its end. Several islands evolve packings of each shard as
-separate Spark groups. The shuffle between two epochs carries each island's elite to the next island.
+lengths and wastes about half a sequence at its end. Several islands evolve packings of each shard
+as separate Spark groups. The shuffle between two epochs carries each island's elite to the next
+island.
 """
 
 from collections.abc import Callable
@@ -38,8 +39,8 @@ class Evolution:
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset``, using as few sequences as can be found.
 
-    The values of ``length`` in a sequence add up to at most ``capacity``, and its offsets run from 0
-    without gaps. Every row is placed once, repeated rows each on their own. A row whose length is
+    The values of ``length`` in a sequence add up to at most ``capacity``, and its offsets run from
+    0 without gaps. Every row is placed once, repeated rows each on their own. A row whose length is
     null, below 1 or above ``capacity`` cannot be placed, and gets nulls.
     """
     length, tally = F.col("length"), Tally()

@@ -1,8 +1,8 @@
 """Quality scores by regularised quadratic discriminant analysis of document statistics.
 
-Each class is a Gaussian with its own covariance, shrunk towards the pooled one and towards a diagonal
-(Friedman, "Regularized discriminant analysis", 1989). That suits quality well: good texts are alike,
-while bad ones stray in many directions. Spark sums the moments over all labelled rows.
+Each class is a Gaussian with its own covariance, shrunk towards the pooled one and towards a
+diagonal (Friedman, "Regularized discriminant analysis", 1989). That suits quality well: good texts
+are alike, while bad ones stray in many directions. Spark sums the moments over all labelled rows.
 """
 
 from collections.abc import Iterator
@@ -82,8 +82,8 @@ class QualityModel:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add ``statistics``, an array of the measures of ``text`` that ``STATISTICS`` names.
 
-    Sizes are logarithms and shares are arcsines of square roots, which brings both nearer to normal.
-    All are 0 for a null or empty text.
+    Sizes are logarithms and shares are arcsines of square roots, which brings both nearer to
+    normal. All are 0 for a null or empty text.
     """
     return annotate(docs, _measure, "statistics array<double>")
 
@@ -157,7 +157,7 @@ def _repeats(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> tuple[np.nd
 
 
 def _moments(labelled: DataFrame) -> np.ndarray:
-    """For each label, the sum of ``x xᵀ`` over its rows, where ``x`` is 1 and then the statistics."""
+    """Per label, the sum of the outer products of its rows: each a 1 and then the statistics."""
     shape = (2, len(STATISTICS) + 1, len(STATISTICS) + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

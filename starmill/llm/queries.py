@@ -1,4 +1,4 @@
-"""Each operator as a job over the corpus tables in a folder, with the settings used in production."""
+"""The operators as jobs over the corpus tables in a folder, with their production settings."""
 
 import os
 from pathlib import Path

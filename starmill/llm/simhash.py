@@ -1,10 +1,10 @@
 """Near duplicates by SimHash, found through one-wildcard variants of fingerprint segments.
 
-Two fingerprints within ``d`` bits differ by at most one bit in one of ``d // 2 + 1`` segments. Every
-different segment value is indexed under its variants with one bit deleted. A variant has at most two
-values, so the equality join on variants has no hot key. The fingerprints behind a matched variant,
-or behind one and the same value, form a cell. Cells are verified bit by bit, and only a spanning
-forest of the true links leaves a task, however many near copies there are.
+Two fingerprints within ``d`` bits differ by at most one bit in one of ``d // 2 + 1`` segments.
+Every different segment value is indexed under its variants with one bit deleted. A variant has at
+most two values, so the equality join on variants has no hot key. The fingerprints behind a matched
+variant, or behind one and the same value, form a cell. Cells are verified bit by bit, and only a
+spanning forest of the true links leaves a task, however many near copies there are.
 """
 
 from collections.abc import Iterator, Sequence
@@ -34,9 +34,10 @@ _BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add the 64-bit ``fingerprint`` of ``text``, as a signed bigint.
 
-    Words lie between ASCII blanks and have A to Z in lower case. Each run of ``shingle_words`` words,
-    or all words of a shorter text, is joined by spaces and hashed with XXH64. A bit is set if it is
-    set in over half of those hashes, so a tie gives 0, and a text without words has fingerprint 0.
+    Words lie between ASCII blanks and have A to Z in lower case. Each run of ``shingle_words``
+    words, or all words of a shorter text, is joined by spaces and hashed with XXH64. A bit is set
+    if it is set in over half of those hashes, so a tie gives 0, and a text without words has
+    fingerprint 0.
     """
 
     def fingerprint(texts: list[bytes]) -> list[np.ndarray]:
@@ -66,8 +67,9 @@ def near_duplicate_groups(
     """For each row, only its ``doc_id``, its ``fingerprint`` and its ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
-    ``component_id`` is the smallest id that can be reached over links. Texts without words are linked
-    like any others. Rows with null ids link too, and a group of only such rows has a null id.
+    ``component_id`` is the smallest id that can be reached over links. Texts without words are
+    linked like any others. Rows with null ids link too, and a group of only such rows has a null
+    id.
     """
     members, leaders = _groups(docs, shingle_words, max_distance)
     names = leaders.select("group", F.col("doc_id").alias("component_id"))

@@ -6,7 +6,7 @@ each of its nodes, is named by its coordinates in an earlier document, its sourc
 1. ``repeated_fragments`` finds the repeated edges, in short fragments of paths;
 2. a join of the fragments' ends with their starts removes the nodes that a document only passes
    through, which leaves its long walks and the junctions where the graph branches;
-3. the paths between neighbouring junctions are the unitigs, and each is spelled once from its source;
+3. the paths between neighbouring junctions are the unitigs, each spelled once from its source;
 4. a document drops the words of a unitig only if they have the SHA-256 digest of that spelling.
 
 So a collision of edge hashes can never remove a word.
@@ -42,8 +42,8 @@ def remove_repeated_spans(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     text included. Added are ``n_words``, ``n_removed``, and the ``removed`` stretches as word
     positions from 0, the end excluded.
 
-    Rows with the same id never remove words from each other, nor does a text from itself. A row with
-    a null id neither loses words nor makes others lose any.
+    Rows with the same id never remove words from each other, nor does a text from itself. A row
+    with a null id neither loses words nor makes others lose any.
     """
     fragments = materialize(repeated_fragments(docs, min_words), "fragments")
     return remove_verified(docs, materialize(compact_walks(fragments), "walks"), min_words)
@@ -77,7 +77,8 @@ def remove_verified(docs: DataFrame, walks: DataFrame, k: int) -> DataFrame:
         for end in ("start", "end")
     )
     nodes = F.slice("junctions", first, last - first + 1)
-    digests = F.substring("digests", (first - 1) * _DIGEST_BYTES + 1, (last - first) * _DIGEST_BYTES)
+    skipped, taken = (first - 1) * _DIGEST_BYTES, (last - first) * _DIGEST_BYTES
+    digests = F.substring("digests", skipped + 1, taken)
     claim = F.struct("shift", nodes.alias("junctions"), digests.alias("digests"))
     claims = threaded.groupBy("key").agg(F.collect_list(claim).alias("claims"))
 
@@ -105,7 +106,7 @@ def _unitigs(rows: DataFrame, walks: DataFrame, k: int) -> DataFrame:
         ]
         return [digests]
 
-    # Were the other columns pruned here, this join could not share the removal's shuffle of the texts.
+    # With columns pruned, this join could not share the removal's shuffle of the texts.
     unpruned = F.hash(F.col("row").cast("string"))
     sources = rows.join(junctions.hint("merge"), "key")
     spelled = annotate(sources, spell, "digests binary", "junctions", unpruned, text="row.text")

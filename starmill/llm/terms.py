@@ -1,10 +1,10 @@
 """The terms that tell one class of texts from another, and texts as counts of them.
 
-A term is a word or the beginning of one, which lets unseen inflections count. It is telling if it is
-significantly more common in the positive class (Yang and Pedersen, "A comparative study on feature
-selection in text categorization", 1997). Every different word of a text counts once, for the most
-telling of its terms. All words without one count for a single background term, so that a vector also
-shows how dense the telling words are.
+A term is a word or the beginning of one, which lets unseen inflections count. It is telling if it
+is significantly more common in the positive class (Yang and Pedersen, "A comparative study on
+feature selection in text categorization", 1997). Every different word of a text counts once, for
+the most telling of its terms. All words without one count for a single background term, so that a
+vector also shows how dense the telling words are.
 """
 
 import math
@@ -105,7 +105,7 @@ def _different_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     words = Words.split(texts, LOWER_ALPHANUMERIC)
     numbers, firsts = first_occurrences(words.hashes())
     lengths, heads = words.ends[firsts] - words.starts[firsts], words.heads(firsts)
-    stems = [mix(heads & np.uint64((1 << 8 * size) - 1)) * (lengths >= size) for size in _STEM_BYTES]
+    stems = [mix(heads & np.uint64((1 << 8 * n) - 1)) * (lengths >= n) for n in _STEM_BYTES]
     text_of, word_of, _ = _tally(owners(words.counts), numbers)
     return np.stack([words.hashes(firsts), *stems]).view(np.int64), word_of, text_of
 

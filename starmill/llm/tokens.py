@@ -30,10 +30,10 @@ def token_pieces(
     """One row per piece of each document: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     ``tokenizer_path`` names a JSON file of the ``tokenizers`` library; it is read here and sent to
-    the executors. A document is its ids without special tokens, followed by ``end_id``, so a null or
-    empty text is one piece of length 1. Only a document of over ``max_tokens`` ids is cut, into full
-    pieces and a rest. ``piece`` counts from 0, ``start`` is the number of ids before it, and ``ids``
-    holds little-endian unsigned 32-bit numbers. Other columns are dropped.
+    the executors. A document is its ids without special tokens, followed by ``end_id``, so a null
+    or empty text is one piece of length 1. Only a document of over ``max_tokens`` ids is cut, into
+    full pieces and a rest. ``piece`` counts from 0, ``start`` is the number of ids before it, and
+    ``ids`` holds little-endian unsigned 32-bit numbers. Other columns are dropped.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 

@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 A few words make a long text toxic, and over all words two texts would be near for their topic or
-language instead. So the vectors span the terms that tell toxic examples from clean ones, and one term
-for all other words. The examples are indexed and broadcast, and no document is shuffled.
+language instead. So the vectors span the terms that tell toxic examples from clean ones, and one
+term for all other words. The examples are indexed and broadcast, and no document is shuffled.
 """
 
 import math
@@ -57,10 +57,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks by ``doc_id`` with ``toxic`` 0 or 1.
 
-    At most ``max_examples`` labelled rows are used, shared evenly between the two labels; that bounds
-    the model, which every executor gets. Of each family of near copies one example stays. Null labels
-    and ids are ignored, and an id with both labels is toxic. Document frequencies come from all of
-    ``docs``. Votes are calibrated by leaving each example out, to the toxic share of ``labels``.
+    At most ``max_examples`` labelled rows are used, shared evenly between the two labels; that
+    bounds the model, which every executor gets. Of each family of near copies one example stays.
+    Null labels and ids are ignored, and an id with both labels is toxic. Document frequencies come
+    from all of ``docs``. Votes are calibrated by leaving each example out, to the toxic share of
+    ``labels``.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))

@@ -1,7 +1,8 @@
 """Allowing or blocking URLs by explicit rules, and otherwise by naive Bayes over their words.
 
-Names in hosts and paths are split into words first, so ``bestcasinobonus`` counts as ``casino`` while
-``essex`` does not count as ``sex``. Vocabulary and model are tables and are joined, never collected.
+Names in hosts and paths are split into words first, so ``bestcasinobonus`` counts as ``casino``
+while ``essex`` does not count as ``sex``. Vocabulary and model are tables and are joined, never
+collected.
 """
 
 import math
@@ -89,8 +90,8 @@ def label_by_words(words: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORD
 def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
     """Multinomial naive Bayes from all rows of ``words`` and ``blocked``; null labels are ignored.
 
-    Each word gets ``smoothing`` extra occurrences, shared between the classes by their sizes, so that
-    a word is not suspect just for being rare.
+    Each word gets ``smoothing`` extra occurrences, shared between the classes by their sizes, so
+    that a word is not suspect just for being rare.
     """
     blocked, size = F.col("blocked"), F.size("words")
     classes = blocked, ~blocked
@@ -110,10 +111,10 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to pages with their ``url_words``.
 
-    ``rule`` is the host and path of the longest rule that fits, or null; of two as long, the earlier
-    wins. ``score`` is the model's probability of being blocked, to which unknown words add nothing.
-    The verdict is the rule's, and otherwise ``block`` if the score is above one half. A URL without
-    letters in host and path, such as a null one, scores 0.
+    ``rule`` is the host and path of the longest rule that fits, or null; of two as long, the
+    earlier wins. ``score`` is the model's probability of being blocked, to which unknown words add
+    nothing. The verdict is the rule's, and otherwise ``block`` if the score is above one half. A
+    URL without letters in host and path, such as a null one, scores 0.
     """
     occurrences = words.select("address", F.explode("words").alias("word"))
     weighted = lookup(occurrences, model.weights, ["word"], "left", spread_by=["address"])
@@ -132,11 +133,11 @@ def judge_urls(
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     dotted = F.concat(F.lit("."), "host")
-    fitting = [
-        F.when(
-            dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
+
+    def if_it_fits(rule: Rule) -> Column:
+        fits = dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+        name = F.lit(rule.host + rule.path).alias("name")
+        return F.when(fits, F.struct(name, F.lit(rule.verdict).alias("verdict")))
+
+    fitting = map(if_it_fits, sorted(rules, key=lambda rule: -len(rule.host + rule.path)))
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))

@@ -35,13 +35,15 @@ def network():
 
 def test_backpropagation_matches_finite_differences(network):
     dice = np.random.default_rng(1)
-    windows, classes, weights = dice.integers(0, 4, (7, 3)), np.array([0, 1, 1]), dice.random((7, 3))
+    windows, weights = dice.integers(0, 4, (7, 3)), dice.random((7, 3))
+    classes = np.array([0, 1, 1])
 
     def loss(**changed):
         right = network._replace(**changed).label(windows)[:, classes, range(3)]
         return -(weights * np.log(right)).sum()
 
-    for name, part, slope in zip(Network._fields, network, network.gradient(windows, classes, weights)):
+    gradient = network.gradient(windows, classes, weights)
+    for name, part, slope in zip(Network._fields, network, gradient):
         step = 1e-6 * dice.standard_normal(part.shape)
         difference = (loss(**{name: part + step}) - loss(**{name: part - step})) / 2
         assert (slope * step).sum() == pytest.approx(difference, rel=1e-5), name

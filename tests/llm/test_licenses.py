@@ -20,7 +20,8 @@ PHRASES = {
 
 
 def test_every_place_of_a_name_is_found(spark):
-    dice, parts = Random(0), [*PHRASES, *" ".join(PHRASES).split(), "CC-BY", "MİT license", "cc\xa0by"]
+    dice = Random(0)
+    parts = [*PHRASES, *" ".join(PHRASES).split(), "CC-BY", "MİT license", "cc\xa0by"]
     texts = [dice.choice([" ", "_", ".\n"]).join(dice.choices(parts, k=n % 30)) for n in range(150)]
     texts += [*ODD_TEXTS * 2, f"{prose(20_000, 0)} MIT License", "cc by " * 2_000]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "matches")

@@ -7,6 +7,7 @@ from starmill.llm.quality import STATISTICS, fit_quality, score_quality, with_st
 from tests.compare import records, tuples
 from tests.llm.texts import ODD_TEXTS, assert_clashes_survive, documents, table, with_clashes, words
 
+GRADED = "text string, quality int"
 POINTS = "number int, statistics array<double>, quality int"
 
 
@@ -46,9 +47,9 @@ def test_scores_are_the_posterior_of_the_shrunk_gaussians(spark):
 
 
 def test_unseen_junk_is_told_from_prose_and_odd_rows_get_scores(spark):
-    model = fit_quality(with_statistics(table(spark, "text string, quality int", graded(range(300)))))
+    model = fit_quality(with_statistics(table(spark, GRADED, graded(range(300)))))
     unseen = [*graded(range(300, 500)), *[(odd, None) for odd in ODD_TEXTS] * 2]
-    docs = with_clashes(table(spark, "text string, quality int", unseen), "statistics", "score")
+    docs = with_clashes(table(spark, GRADED, unseen), "statistics", "score")
     rows = records(score_quality(with_statistics(docs), model))
     assert len(rows) == len(unseen) and all(0 <= row["score"] <= 1 for row in rows)
     assert sum((row["score"] >= 0.7) == row["quality"] for row in rows) >= 198

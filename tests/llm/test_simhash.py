@@ -14,7 +14,8 @@ UNSIGNED = 1 << 64
 
 def test_groups_equal_those_of_brute_force(spark):
     near = [f"{prose(300, number % 3)} {prose(number % 9, number)}" for number in range(120)]
-    texts = [*ODD_TEXTS, *near, *[prose(50, "hot")] * 60, prose(20_000, 5), prose(20_000, 5).upper()]
+    long = prose(20_000, 5)
+    texts = [*ODD_TEXTS, *near, *[prose(50, "hot")] * 60, long, long.upper()]
     rows = list(zip(Random(0).sample(range(-999, 999), len(texts)), texts))
     rows += [*rows[:20], (None, near[0]), (None, "nameless"), (rows[0][0], "shares an id")]
 

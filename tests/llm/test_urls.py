@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations, pairwise
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -34,7 +35,8 @@ CASES = [
 
 def test_viterbi_finds_the_cheapest_of_all_splits():
     dice = Random(0)
-    costs = {"".join(dice.choices("abc", k=dice.randint(1, 3))): 12 * dice.random() for _ in range(15)}
+    known = ["".join(dice.choices("abc", k=dice.randint(1, 3))) for _ in range(15)]
+    costs = {word: 12 * dice.random() for word in known}
 
     def cost(parts):
         return sum(min(costs.get(part, math.inf), 4 + len(part) * math.log(26)) for part in parts)
@@ -75,6 +77,6 @@ def test_rules_decide_first_and_the_model_decides_the_rest(spark):
     model = urls.fit_url_model(urls.label_by_words(words))
     rows = records(urls.judge_urls(pages, words, model, URL_RULES))
 
-    found = [tuple(row[name] for name in ("url", "host", "path", "rule", "verdict")) for row in rows]
+    found = map(itemgetter("url", "host", "path", "rule", "verdict"), rows)
     assert sorted(found, key=repr) == sorted(cases, key=repr)
     assert_clashes_survive(rows, "host", "verdict")
