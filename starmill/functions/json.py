@@ -17,8 +17,9 @@ _WHOLE_NUMBER = r"\A\p{IsWhite_Space}*([+-]?[0-9]+)(?:\.0+)?\p{IsWhite_Space}*\z
 
 _NUMBER_PARTS = r"(-?)(\d+)(?:\.(\d+))?(?:[eE]([-+]?\d+))?"
 
-# Spark's parsers may round a number that has an exponent or many digits. The first pattern is a quick
-# test for one. The second reaches the next one from the last match, over strings and short numbers.
+# Spark's parsers may round a number that has an exponent or many digits. The first pattern is a
+# quick test for one. The second reaches the next one from the last match, over strings and short
+# numbers.
 _HINT_OF_FRAGILE_NUMBER = r"\d(?:[eE][-+\d]|\d{18}|\d{7}\.|\.\d{8})"
 _UP_TO_FRAGILE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?(?:\d{1,7}\.\d{1,7}|\d{1,18})(?![\d.eE]))*+)'
@@ -130,7 +131,7 @@ def as_time(value: Column) -> Column:
 
 
 def _whole_number(written: Column) -> Column:
-    """The value of a JSON number's text if it is a 64-bit whole number, worked out on its digits."""
+    """A JSON number's value if it is a 64-bit whole number, worked out on its digits."""
     sign, whole, fraction, exponent = (
         F.regexp_extract(written, _NUMBER_PARTS, group) for group in range(1, 5)
     )

@@ -5,8 +5,8 @@ repository last got. So a night reads only runs with new responses, and a page t
 loaded without putting an older record over a newer one.
 
 Every step is a merge by key, progress is saved after the rows that it describes, and a night always
-filters by the watermarks from before its own ``as_of``. So a retry ends with the same table, wherever
-the first attempt stopped.
+filters by the watermarks from before its own ``as_of``. So a retry ends with the same table,
+wherever the first attempt stopped.
 """
 
 import logging
@@ -80,7 +80,7 @@ class Ingest:
     def _due_runs(self, pages: DataFrame, runs: DataFrame) -> DataFrame:
         """The runs to read, each with ``since`` and a hash of its deciding ``responses``.
 
-        A run that is read again keeps its first ``since``, or the watermark would hide its late pages.
+        A run that is read again keeps its first ``since``; a newer one would hide its late pages.
         """
         deciding = pages.groupBy("run_id", "page").agg(F.max("response_id").alias("response_id"))
         responses = F.bit_xor(F.xxhash64("page", "response_id")).alias("responses")
@@ -154,9 +154,9 @@ def nightly_ingest(
     """Load what is new in the landed pages, save the watermarks, and return the checked table.
 
     A feed whose last run stopped at a failed or missing page keeps its watermark. That and failed
-    quality checks undo nothing; with ``strict`` they raise ``FetchError`` or ``QualityError`` at the
-    end. ``after_run`` closes the runs up to that id, so that their files are not searched for late
-    pages. A ``database`` gets the same upserts as the warehouse, before any watermark moves.
+    quality checks undo nothing; with ``strict`` they raise ``FetchError`` or ``QualityError`` at
+    the end. ``after_run`` closes the runs up to that id, so that their files are not searched for
+    late pages. A ``database`` gets the same upserts as the warehouse, before any watermark moves.
     """
     is_wanted = F.lit(True) if after_run is None else F.col("run_id") > after_run
     pages = read_input(spark, source, "api_pages").where(is_wanted)

@@ -27,7 +27,7 @@ _WRITER = "repository table version"
 def refresh_totals(repos: Table, totals: Table) -> None:
     """Bring the language totals up to date: withdraw the replaced rows and add their successors.
 
-    A maximum cannot be withdrawn. It is searched for again only in a language that lost its top row.
+    A maximum cannot be withdrawn. It is sought again only in a language that lost its top row.
     """
     batch, seen = Batch(_WRITER, repos.version()), totals.last_batch(_WRITER) or 0
     if seen == batch.number:

@@ -1,8 +1,8 @@
 """Guessing a repository's language from the words of its name and description.
 
 The model is multinomial naive Bayes, kept as a table, so it knows every word and every language.
-Each language's word frequencies are mixed with those of all repositories. A word then costs the same
-in every language that never had it, and only the pairs that occur need a row.
+Each language's word frequencies are mixed with those of all repositories. A word then costs the
+same in every language that never had it, and only the pairs that occur need a row.
 """
 
 import logging
@@ -36,7 +36,8 @@ def with_predicted_language(training: DataFrame, rows: DataFrame) -> DataFrame:
     """
     sizes = F.count("*").alias("repos"), F.sum(F.size(_words())).alias("words")
     languages = materialize(training.groupBy("language").agg(*sizes), "language-sizes")
-    commonest, all_words = languages.agg(F.max(F.struct("repos", "language")), F.sum("words")).first()
+    largest = F.max(F.struct("repos", "language"))
+    commonest, all_words = languages.agg(largest, F.sum("words")).first()
     if not all_words:
         guess = F.lit(commonest and commonest.language).cast("string")
         return rows.withColumn("predicted_language", guess)

@@ -82,8 +82,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the scratch space and read them from there.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint it also keeps column
-    pruning and gives the planner the true size. The folder stays, since the result may be read at any
-    later time; call a job and use its result inside ``temporary_scratch`` to have it removed.
+    pruning and gives the planner the true size. The folder stays, since the result may be read at
+    any later time; call a job and use its result inside ``temporary_scratch`` to have it removed.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)

@@ -88,8 +88,9 @@ def stream_quality_monitor(
 def _first_sightings(updates: DataFrame) -> DataFrame:
     """The updates, and the repositories (``is_repo``), that some windows see for the first time.
 
-    Those windows begin on the days ``first_start`` to ``last_start``. An update is new to all of its
-    seven at once. A repository is followed in each window, where its changes of several days meet.
+    Those windows begin on the days ``first_start`` to ``last_start``. An update is new to all of
+    its seven at once. A repository is followed in each window, where its changes of several days
+    meet.
     """
     is_repo, day = F.col("is_repo"), F.col("day")
     entries = updates.withColumn("is_repo", F.explode(F.lit([False, True]))).select(

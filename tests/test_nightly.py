@@ -21,7 +21,8 @@ LOADED = [(1, "at the watermark"), (2, "repo-2"), (3, "repo-3"), (4, "searched")
 
 def whole_run(run_id, body, **fields):
     """The responses of a run with one page of records."""
-    return [response(10 * run_id + n, run_id, n, text, **fields) for n, text in ((1, body), (2, "[]"))]
+    pages = enumerate([body, "[]"], start=1)
+    return [response(10 * run_id + page, run_id, page, text, **fields) for page, text in pages]
 
 
 @pytest.fixture

@@ -19,7 +19,8 @@ def test_rejection_reasons(spark, tmp_path):
         raw_record(6, None),
         raw_record(7, payload(1)),
     ]
-    assert tuples(validation.rejection_reasons(spark, write_source(tmp_path, raw_records=records))) == [
+    source = write_source(tmp_path, raw_records=records)
+    assert tuples(validation.rejection_reasons(spark, source)) == [
         ("id", 2, 1, march(3), march(9), 4),
         ("name", 1, 0, march(9), march(9), 4),
         ("payload", 1, 1, march(15), march(15), 6),
@@ -88,7 +89,8 @@ def test_fetch_health(spark, tmp_path):
 def test_raw_field_drift(spark, tmp_path):
     texts = ['{"id": 1, "owner": {"id": "x"}}', '{"id": "1", "id": 2.5}', '{"id": null}', "[1]"]
     records = [raw_record(day, text, fetched_at=march(day)) for day, text in enumerate(texts, 1)]
-    assert tuples(feeds.raw_field_drift(spark, write_source(tmp_path, raw_records=records * 2))) == [
+    source = write_source(tmp_path, raw_records=records * 2)
+    assert tuples(feeds.raw_field_drift(spark, source)) == [
         ("id", "null", 1, march(3), march(3), True),
         ("id", "number", 2, march(1), march(2), True),
         ("owner", "object", 1, march(1), march(1), False),
