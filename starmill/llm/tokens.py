@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmill.llm.arrays import as_blobs, as_lists, bounds_of, owners, ranges
+from starmill.llm.arrays import as_blobs, as_lists, owners, ranges
 from starmill.llm.frames import map_texts
 
 _CHUNK_BYTES = 10 << 20

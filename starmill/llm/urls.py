@@ -49,7 +49,7 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The log odds of being blocked before any word, and a table with the ``weight`` of each word."""
+    """The log odds of being blocked before any word, and a table of each word's ``weight``."""
 
     prior: float
     weights: DataFrame
@@ -109,7 +109,7 @@ def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
 def judge_urls(
     pages: DataFrame, words: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to pages with their ``url_words``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to pages, given ``url_words``.
 
     ``rule`` is the host and path of the longest rule that fits, or null; of two as long, the
     earlier wins. ``score`` is the model's probability of being blocked, to which unknown words add
