@@ -87,21 +87,21 @@ def label_by_words(words: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORD
     return words.withColumn("blocked", F.arrays_overlap("words", listed))
 
 
-def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
+def fit_url_model(labelled: DataFrame, smoothing: float = 0.01) -> UrlModel:
     """Multinomial naive Bayes from all rows of ``words`` and ``blocked``; null labels are ignored.
 
-    Each word gets ``smoothing`` extra occurrences, shared between the classes by their sizes, so
-    that a word is not suspect just for being rare.
+    The words of a URL share a count of 1, so that one very long URL cannot outweigh the rest. Every
+    word gets ``smoothing`` more, shared between the classes by their sizes, so that it is not
+    suspect just for being rare.
     """
-    blocked, size = F.col("blocked"), F.size("words")
-    classes = blocked, ~blocked
-    urls, tokens = labelled.agg(
-        F.array([F.count_if(member) + 1 for member in classes]),
-        F.array([F.zeroifnull(F.sum(F.when(member, size))) + 1 for member in classes]),
-    ).first()
-    extra = smoothing / sum(tokens)
-    rates = [F.count_if(member) / total + extra for member, total in zip(classes, tokens)]
-    occurrences = labelled.select("blocked", F.explode("words").alias("word"))
+    classes = F.col("blocked"), ~F.col("blocked")
+    urls = labelled.agg(*(F.count_if(member) + 1 for member in classes)).first()
+    shared = labelled.withColumn("share", F.try_divide(F.lit(1), F.size("words")))
+    occurrences = shared.select("blocked", "share", F.explode("words").alias("word"))
+    rates = [
+        F.zeroifnull(F.sum(F.when(member, F.col("share")))) / size + smoothing / sum(urls)
+        for member, size in zip(classes, urls)
+    ]
     weights = occurrences.groupBy("word").agg(F.log(rates[0] / rates[1]).alias("weight"))
     return UrlModel(math.log(urls[0] / urls[1]), materialize(weights, "url-model"))
 

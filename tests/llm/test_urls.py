@@ -29,6 +29,7 @@ CASES = [
     ("http://shop.test/cheappills", "shop.test", "/cheappills", None, "block"),
     ("http://essexroads.test/\n", "essexroads.test", "/\n", None, "allow"),
     ("http://É.test/" + "q" * 3000, "É.test", "/" + "q" * 3000, None, "allow"),
+    ("http://long.org" + "/a" * 20_000, "long.org", "/a" * 20_000, None, "allow"),
     *((odd, "", "", None, "allow") for odd in (None, "", "example.com/en/", "://")),
 ]
 
@@ -62,10 +63,10 @@ def test_the_corpus_decides_how_names_are_split(spark, without_broadcasts):
 
 def test_naive_bayes_weights_worked_out_by_hand(spark):
     rows = [(["a", "a", "b"], True), (["b"], False), (["b", "c"], False), (["a"], None)]
-    model = urls.fit_url_model(table(spark, "words array<string>, blocked boolean", rows), 2)
+    model = urls.fit_url_model(table(spark, "words array<string>, blocked boolean", rows), 1)
     assert math.exp(model.prior) == pytest.approx(2 / 3)
     odds = {word: math.exp(weight) for word, weight in tuples(model.weights)}
-    assert odds == pytest.approx({"a": 3, "b": 2 / 3, "c": 1 / 2})
+    assert odds == pytest.approx({"a": 8 / 3, "b": 11 / 21, "c": 6 / 11})
 
 
 def test_rules_decide_first_and_the_model_decides_the_rest(spark):
