@@ -9,7 +9,7 @@ each of its nodes, is named by its coordinates in an earlier document, its sourc
 3. the paths between neighbouring junctions are the unitigs, each spelled once from its source;
 4. a document drops the words of a unitig only if they have the SHA-256 digest of that spelling.
 
-So a collision of edge hashes can never remove a word.
+So a collision of 64-bit edge hashes can never remove a word; at worst it hides one repeated edge.
 """
 
 from hashlib import sha256
@@ -114,7 +114,12 @@ def _unitigs(rows: DataFrame, walks: DataFrame, k: int) -> DataFrame:
 
 
 def _digest(words: Words, start: int, end: int, k: int) -> bytes:
-    """The digest of the single-spaced words on the path between two nodes."""
+    """The digest of the single-spaced words on the path between two nodes.
+
+    A text can be too short for a path if its key collides with another's. It then gives zeros.
+    """
+    if end + k - 1 > len(words):
+        return bytes(_DIGEST_BYTES)
     spelling = words.data[words.starts[start] : words.ends[end + k - 2]]
     return sha256(spelling).digest()[:_DIGEST_BYTES]
 
@@ -129,7 +134,7 @@ def _cut(text: bytes, claims: list[dict], k: int) -> tuple[bytes | None, int, in
         nodes = [node - claim["shift"] for node in claim["junctions"]]
         for number, (start, end) in enumerate(pairwise(nodes)):
             expected = claim["digests"][number * _DIGEST_BYTES : (number + 1) * _DIGEST_BYTES]
-            if end + k - 1 <= len(words) and _digest(spaced, start, end, k) == expected:
+            if any(expected) and _digest(spaced, start, end, k) == expected:
                 repeated[start : end + k - 1] = True
 
     stretches = zip(*(part.tolist() for part in runs(repeated)))
