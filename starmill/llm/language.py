@@ -67,14 +67,15 @@ def fit_languages(
     starts = (F.pmod(ticket, F.length("utf8")) for ticket in tickets)
     excerpts = [F.substring("utf8", start + 1, _WINDOW_BYTES) for start in starts]
     examples = labelled.select("lang", F.array(excerpts).alias("excerpts"))
-    sample = balanced_sample(examples, "lang", max_examples).collect()
-    if not sample:
+    # Unlike ``collect``, this merges the partitions' leading rows before any are fetched.
+    sample = balanced_sample(examples, "lang", max_examples).toArrow().to_pydict()
+    languages = tuple(sorted(set(sample["lang"])))
+    if not languages:
         return LanguageModel((), None)
 
-    languages = tuple(sorted({row.lang for row in sample}))
     numbers = {language: number for number, language in enumerate(languages)}
-    classes = np.repeat([numbers[row.lang] for row in sample], _WINDOWS_PER_EXAMPLE)
-    windows, _ = _cut([bytes(excerpt) for row in sample for excerpt in row.excerpts])
+    classes = np.repeat([numbers[language] for language in sample["lang"]], _WINDOWS_PER_EXAMPLE)
+    windows, _ = _cut([excerpt for row in sample["excerpts"] for excerpt in row])
     network = gru.train(windows, classes, _in_letters(windows), units, steps, seed)
     return LanguageModel(languages, network)
 
