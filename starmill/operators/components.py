@@ -13,33 +13,41 @@ from pyspark.sql import functions as F
 from starmill.operators.joins import lookup
 from starmill.sources.files import Tally, materialize
 
+# As the graph shrinks, a pass writes fewer files: one for this many edges, or one per core.
+_EDGES_PER_FILE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For bigint ``edges`` (a, b): each linked ``node``, with one member as its ``component``."""
-    passes = []
-    edges, edge_count = _store(edges)
+    passes, cores = [], edges.sparkSession.sparkContext.defaultParallelism
+    edges, edge_count = _store(_proper(edges))
     while edge_count:
-        representatives = materialize(_representatives(edges, seed=len(passes)), "contraction")
-        passes.append(representatives)
-        half_done = materialize(_rename_end(edges, "a", "b", representatives).distinct(), "edges")
-        edges, edge_count = _store(_rename_end(half_done, "b", "a", representatives))
+        files = max(cores, edge_count // _EDGES_PER_FILE)
+        chosen = materialize(_representatives(edges, len(passes)).coalesce(files), "contraction")
+        passes.append(chosen)
+        half_done = _rename_end(edges, "a", "b", chosen).distinct().coalesce(files)
+        renamed = _rename_end(materialize(half_done, "edges"), "b", "a", chosen)
+        edges, edge_count = _store(_proper(renamed).coalesce(files))
 
     last = passes.pop() if passes else _representatives(edges, seed=0)
     components = last.withColumnRenamed("representative", "component")
-    for representatives in reversed(passes):
+    for chosen in reversed(passes):
         known = components.withColumnRenamed("node", "representative")
-        joined = lookup(representatives, known, ["representative"], "left", spread_by=["node"])
+        joined = lookup(chosen, known, ["representative"], "left", spread_by=["node"])
         component = F.coalesce("component", "representative").alias("component")
         components = materialize(joined.select("node", component), "components")
     return components
 
 
-def _store(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The different edges between different nodes, and their number."""
+def _proper(edges: DataFrame) -> DataFrame:
+    """The different edges between different nodes."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    proper = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+
+
+def _store(edges: DataFrame) -> tuple[DataFrame, int]:
     tally = Tally()
-    stored = materialize(tally.watch(proper), "edges")
+    stored = materialize(tally.watch(edges), "edges")
     return stored, tally["rows"]
 
 
