@@ -85,11 +85,13 @@ def drop_near_duplicates(
     That is the row with the smallest id; null ids come last, and repeats of a row go as well.
     """
     _, leaders = _groups(docs, shingle_words, max_distance)
-    rows = box(docs, identity=F.struct("doc_id", row_key().alias("key")))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    # Plain keys that are never null let the window and the join share one shuffle.
+    identity, id_hash = ["id_hash", "key"], F.xxhash64("doc_id")
+    rows = box(docs, id_hash=id_hash, key=row_key())
+    copy = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
     first_copies = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    kept = leaders.select(F.struct("doc_id", "key").alias("identity"))
-    return first_copies.join(kept, "identity", "left_semi").select("row.*")
+    kept = leaders.withColumn("id_hash", id_hash)
+    return first_copies.join(kept, identity, "left_semi").select("row.*")
 
 
 def near_links(
