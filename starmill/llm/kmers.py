@@ -84,13 +84,15 @@ def repeated_fragments(
         routes = mix(np.where(is_common, hashes, minimizers)) % np.uint64(buckets)
         return _parcels(edges, routes.view(np.int64))
 
-    parcel = "bucket bigint, runs binary, hashes binary, fragments binary"
+    parcel = "bucket int, runs binary, hashes binary, fragments binary"
     keyed = docs.select(F.col("doc_id").cast("bigint"), row_key().alias("key"), "text")
     # The order also makes a task that runs again cut the same chunks and send the same parcels.
     in_order = keyed.sortWithinPartitions("doc_id", "key")
     parcels = map_texts(in_order, deal, parcel, "doc_id", "key", chunk_bytes=_CHUNK_BYTES)
     fragment = "key bigint, source bigint, shift int, start int, end int"
-    return parcels.groupBy("bucket").applyInArrow(_solve_bucket, fragment)
+    # Hashing would give some partitions twice as many buckets as others.
+    in_turn = parcels.repartitionById(shuffle_partitions(docs.sparkSession), "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(_solve_bucket, fragment)
 
 
 def _edges_of(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
