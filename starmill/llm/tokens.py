@@ -1,5 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmill.llm.arrays import as_blobs, as_lists, owners, ranges
+from starmill.llm.arrays import as_blobs, owners, ranges
 from starmill.llm.frames import map_texts
 
 _CHUNK_BYTES = 10 << 20
@@ -18,10 +19,16 @@ _CHUNK_BYTES = 10 << 20
 # A worker remembers the ids of at most this many different words, in about 40 bytes each.
 _REMEMBERED_WORDS = 900_000
 
-_WORDS_PER_CALL = 250
+_WORDS_PER_CALL = 1_000
+_ID_LISTS = pa.list_(pa.uint32())
 
-# A tokenizer that gives this text the ids of its single words is taken to ignore blanks.
-_PROBE = " Two  words,\tit's 42.\r\n\x0b(Éa)\x0ć! ? 7 8 "
+# A tokenizer is used word by word only if that gives this text the ids that it has as a whole.
+_PROBE = " Two  WORDS,\tit's 42.\r\n\x0b(Éa)\x0cé! a? b#c$d%e&f*g:h;i... 7 8 unfathomablest "
+
+_MARK_AFTER_LETTER = re.compile(rb"([!#$%&*,.:;?])(?<=[a-z].)")
+
+# The first bytes of the combining accents, some of which compose only with a lower-case letter.
+_ACCENT_BYTES = (b"\xcc", b"\xcd")
 
 
 def token_pieces(
@@ -50,31 +57,41 @@ def token_pieces(
 
 
 class Encoder:
-    """A tokenizer that, if it ignores blanks, encodes each different word only once."""
+    """A tokenizer that, if it ignores blanks and case, encodes each different word only once."""
 
     def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [number for word in _PROBE.split() for number in self._ids(word)]
-        self._ignores_blanks = by_word == self._ids(_PROBE)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._delicate = [*_ACCENT_BYTES, *(token.content.encode().lower() for token in added)]
         self._capacity = remembered_words
         self._words = pa.array([], pa.string())
-        self._spellings = pa.array([], pa.list_(pa.uint32()))
+        self._spellings = pa.array([], _ID_LISTS)
         self._uses = np.zeros(0, np.int64)
+        self.goes_by_words = self._by_words([_PROBE.encode()])[0].tolist() == self._ids(_PROBE)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        decoded = (text.decode(errors="replace") for text in texts)
-        if not self._ignores_blanks:
-            lists = pa.array([self._ids(text) for text in decoded], pa.list_(pa.uint32()))
-            return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        if self.goes_by_words:
+            return self._by_words(texts)
+        lists = pa.array([self._ids(text.decode(errors="replace")) for text in texts], _ID_LISTS)
+        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
+    def _by_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        decoded = (self._with_fewer_forms(text).decode(errors="replace") for text in texts)
         words = pc.ascii_split_whitespace(pa.array(decoded, pa.string(), size=len(texts)))
         spelled = self._look_up(words.flatten())
         bounds = spelled.offsets.to_numpy()[words.offsets.to_numpy()]
         return spelled.flatten().to_numpy(), np.diff(bounds).astype(np.int64)
 
+    def _with_fewer_forms(self, text: bytes) -> bytes:
+        """A text with the same ids, in which ``Word,`` and ``word`` need one entry."""
+        lowered = text.lower()
+        if any(part in lowered for part in self._delicate):
+            return text
+        return _MARK_AFTER_LETTER.sub(rb" \1", lowered)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
@@ -96,11 +113,17 @@ class Encoder:
         self._uses = self._uses[kept]
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of new words. Those of a to z alone need only the model, which is far quicker."""
+        texts, split = words.to_pylist(), self._tokenizer.model.tokenize
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_pylist()
+        ids = [[t.id for t in split(text)] if plain else [] for text, plain in zip(texts, is_plain)]
+        others = [number for number, plain in enumerate(is_plain) if not plain]
         encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+            [texts[number] for number in others], is_pretokenized=True, add_special_tokens=False
         )
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return as_lists(np.array(encoding.ids, np.uint32), lengths)
+        for word, token in zip(encoding.word_ids, encoding.ids):
+            ids[others[word]].append(token)
+        return pa.array(ids, _ID_LISTS)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -1,9 +1,11 @@
 """Tokenizing documents and packing their pieces."""
 
 import os
+import string
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +42,12 @@ def sequences(rows, capacity):
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     definition = tokenizer_path(name).read_text("utf-8")
     encoder, tokenizer = Encoder(definition, remembered_words=50), Tokenizer.from_str(definition)
+    assert encoder.goes_by_words == name.startswith("word")
+    parts = [*string.printable, *"ÉéİΣ\u030c\u0338\xa0", "'S", "J\u030c"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     for seed in range(3):
         texts = [odd or "" for odd in ODD_TEXTS] + [prose(400, seed, "south")]
+        texts += ["".join(Random(1_000 * seed + n).choices(parts, k=12)) for n in range(1_000)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode([text.encode() for text in texts])
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
