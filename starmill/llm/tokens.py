@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 from starmill.llm.arrays import as_blobs, owners, ranges
 from starmill.llm.frames import map_texts
 
-_CHUNK_BYTES = 10 << 20
+_CHUNK_BYTES = 4 << 20
 
 # A worker remembers the ids of at most this many different words, in about 40 bytes each.
-_REMEMBERED_WORDS = 900_000
+_REMEMBERED_WORDS = 600_000
 
 _WORDS_PER_CALL = 1_000
 _ID_LISTS = pa.list_(pa.uint32())
@@ -47,6 +47,8 @@ def token_pieces(
     def cut(texts: list[bytes], doc_ids: pa.Array) -> tuple:
         ids, counts = _encoder(definition.value).encode(texts)
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        # Arrow would keep the look-up's buffers for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         pieces = -(-counts // max_tokens)
         text_of, piece = owners(pieces), ranges(np.zeros_like(pieces), pieces)
         lengths = np.minimum(counts[text_of] - piece * max_tokens, max_tokens)
