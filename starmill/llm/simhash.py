@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from starmill.llm.arrays import bounds_of, owners, ranges
 from starmill.llm.frames import annotate, box, row_key, share_package
+from starmill.llm.slice_hashes import hash_slices
 from starmill.llm.words import LOWER_BETWEEN_BLANKS, Words
 from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
@@ -45,10 +45,8 @@ def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         widths = np.minimum(words.counts, shingle_words)
         shingles = np.where(widths > 0, words.counts - widths + 1, 0)
         firsts, text_of = ranges(words.bounds[:-1], shingles), owners(shingles)
-        data = words.data
         starts, ends = words.starts[firsts], words.ends[firsts + widths[text_of] - 1]
-        digests = (xxh64_intdigest(data[a:b], _HASH_SEED) for a, b in zip(starts.data, ends.data))
-        hashes = np.fromiter(digests, "<u8", len(firsts))
+        hashes = hash_slices(words.data, starts, ends, _HASH_SEED)
 
         rows = text_of * 256
         ones = [
