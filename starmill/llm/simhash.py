@@ -145,7 +145,8 @@ def _cells(pieces: DataFrame, segments: Sequence[Sequence[int]]) -> DataFrame:
     masks = F.array([_longs(_variant_masks([bits])) for bits in segments])[F.col("segment")]
     index = values.select("*", F.posexplode(masks).alias("wildcard", "mask"))
     index = index.withColumn("variant", _under("value", "mask"))
-    signature = ["segment", "wildcard", "variant"]
+    # The join's sort compares whole rows only on a tie in the first key, so that must vary most.
+    signature = ["variant", "wildcard", "segment"]
     bit_is_zero = F.col("variant") == F.col("value")
     zeros = index.where(bit_is_zero).select(*signature, F.col("size").alias("zeros"))
     ones = index.where(~bit_is_zero).select(*signature, F.col("size").alias("ones"))
