@@ -2,9 +2,9 @@
 
 A term is a word or the beginning of one, which lets unseen inflections count. It is telling if it
 is significantly more common in the positive class (Yang and Pedersen, "A comparative study on
-feature selection in text categorization", 1997). Every different word of a text counts once, for
-the most telling of its terms. All words without one count for a single background term, so that a
-vector also shows how dense the telling words are.
+feature selection in text categorization", 1997). Every occurrence of a word counts, for the most
+telling of its terms. All words without one count for a single background term, so that a vector
+also shows how dense the telling words are, whatever the length of the text.
 """
 
 import math
@@ -43,7 +43,7 @@ class Vocabulary:
 
     def count(self, texts: list[bytes]) -> Vectors:
         """Each text's words per term. The background gets one more, so that no vector is zero."""
-        candidates, word_of, text_of = _different_words(texts)
+        candidates, word_of, text_of = _occurrences(texts)
         numbers = self.hashes.get_indexer(candidates.ravel()).reshape(candidates.shape) + 1
         terms = np.append(numbers.max(axis=0)[word_of], np.zeros(len(texts), np.int64))
         text_of, terms, counts = _tally(np.append(text_of, np.arange(len(texts))), terms)
@@ -54,7 +54,8 @@ def select_terms(examples: DataFrame, label: str) -> Vocabulary:
     """The terms of ``text`` that go with ``label`` 1, by a test that is stricter with more rows."""
 
     def count(texts: list[bytes], labels: pa.Array) -> list[np.ndarray]:
-        candidates, word_of, text_of = _different_words(texts)
+        candidates, word_of, text_of = _occurrences(texts)
+        text_of, word_of, _ = _tally(text_of, word_of)
         numbers, terms = pd.factorize(candidates.ravel())
         numbers, real = numbers.reshape(candidates.shape)[:, word_of], candidates[:, word_of] != 0
         text_of, numbers, words = _tally(np.broadcast_to(text_of, real.shape)[real], numbers[real])
@@ -100,14 +101,16 @@ def tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:
     return counts._replace(weights=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
-def _different_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A column of term hashes per word, 0 where it is too short, and all pairs of word and text."""
+def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A column of term hashes per different word, and the column and text of every occurrence.
+
+    A hash is 0 where the word is too short for that term.
+    """
     words = Words.split(texts, LOWER_ALPHANUMERIC)
     numbers, firsts = first_occurrences(words.hashes())
     lengths, heads = words.ends[firsts] - words.starts[firsts], words.heads(firsts)
     stems = [mix(heads & np.uint64((1 << 8 * n) - 1)) * (lengths >= n) for n in _STEM_BYTES]
-    text_of, word_of, _ = _tally(owners(words.counts), numbers)
-    return np.stack([words.hashes(firsts), *stems]).view(np.int64), word_of, text_of
+    return np.stack([words.hashes(firsts), *stems]).view(np.int64), numbers, owners(words.counts)
 
 
 def _tally(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -75,6 +75,22 @@ def test_unseen_texts_get_calibrated_scores(spark, model):
     assert np.abs(errors).max() < 0.5 and np.square(errors).mean() < 0.01
 
 
+def test_every_occurrence_of_a_word_counts(model):
+    counts = model.vocabulary.count([b"snerk ka " * 7 + b"mi", b"", b"Snerk SNERK"])
+    matrix = dense(counts, len(model.vocabulary))
+    assert matrix[:, 0].tolist() == [9, 1, 1]
+    assert matrix[:, 1:].sum(axis=1).tolist() == [7, 0, 2]
+
+
+@pytest.mark.parametrize("length", [20_000, 200_000])
+def test_short_examples_tell_long_toxic_texts_from_long_clean_ones(spark, model, length):
+    clean, dice = words(length, length), Random(length)
+    toxic = [dice.choice(INSULTS) if n % 60 == 0 else word for n, word in enumerate(clean)]
+    docs = documents(spark, enumerate(map(" ".join, [clean, toxic])))
+    scores = {row["doc_id"]: row["score"] for row in records(score_toxicity(docs, model))}
+    assert scores[0] < 0.1 and scores[1] > 0.9
+
+
 def test_the_evidence_holds_the_nearest_examples_by_exact_cosine(spark, model):
     (row,) = records(score_toxicity(documents(spark, [(1, text(1005))]), model))
     texts = [text(1005), *(text(n) if n < 400 else "" for n in model.doc_ids.tolist())]
