@@ -68,18 +68,16 @@ NOTICES = (
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = (*LICENSE_NAMES, *NOTICES),
-    *,
-    min_score: float = 0.3,
+    docs: DataFrame, templates: Sequence[Template] = (*LICENSE_NAMES, *NOTICES)
 ) -> DataFrame:
     """Add ``n_words``, and ``matches`` with every place where a template stands in ``text``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
-    A match has the ``start`` of its first mandatory word (from 0), the ``template``'s number, its
-    ``label``, and a ``score`` of at least ``min_score``: the share of the template's words,
-    weighted by their rarity, that stand in their places. Matches may overlap, and are sorted by
-    start and template. A null text has no words and no matches.
+    A template matches wherever its mandatory phrases stand. A match has the ``start`` of its first
+    mandatory word (from 0), the ``template``'s number, its ``label``, and a ``score``: the share of
+    the template's words, weighted by their rarity, that stand in their places. Rarity depends on
+    the other documents, so the score never decides what matches. Matches may overlap, and are
+    sorted by start and template. A null text has no words and no matches.
     """
     wordings = [template.words() for template in templates]
     if not wordings or not all(any(needed for _, needed in words) for words in wordings):
@@ -95,7 +93,7 @@ def scan_licenses(
             return _match(words, origin, number, table[number])
 
         judged = F.transform(_candidates(words, postings, len(templates)), judge)
-        matches = F.sort_array(F.filter(judged, lambda match: match["score"] >= min_score))
+        matches = F.sort_array(F.array_compact(judged))
         return F.struct(F.size(words).cast("bigint").alias("n_words"), matches.alias("matches"))
 
     return with_fields(docs, let(_words(), scan))

@@ -54,6 +54,19 @@ def test_mandatory_phrases_must_stand_and_other_words_raise_the_score(spark, cap
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("copies", [1, 100])
+def test_a_notice_is_found_however_many_documents_have_it(spark, copies):
+    texts = ["Released under the Mozilla Public License."] * copies + ["the end"] * (300 - copies)
+    rows = records(scan_licenses(documents(spark, enumerate(texts))))
+    found = [(row["doc_id"], hit["start"], hit["label"]) for row in rows for hit in row["matches"]]
+    assert sorted(found) == [(n, 3, "mpl") for n in range(copies)]
+
+    # The phrase and one "the" are in place; the other "the" and four unseen words are not.
+    earned, missed = 3 * (1 + math.log(301 / (1 + copies))) + 1, 1 + 4 * (1 + math.log(301))
+    scores = [hit["score"] for row in rows for hit in row["matches"]]
+    assert scores == pytest.approx([earned / (earned + missed)] * copies, abs=1e-6)
+
+
 def test_rarity_counts_documents_and_not_occurrences(spark):
     docs = documents(spark, enumerate(["a a a", "A b", None]))
     expected = {"a": 1 + math.log(4 / 3), "b": 1 + math.log(2), "c": 1 + math.log(4)}
